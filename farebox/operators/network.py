@@ -141,3 +141,26 @@ def fare_revenue_by_month(t: Tables) -> DataFrame:
                  F.count(F.when(F.col("fare").isNull(), 1)).alias("unpriced"),
                  F.coalesce(F.sum("fare"), F.lit(0.0)).alias("revenue"))
             .orderBy("year", "month"))
+
+
+def network_components(t: Tables) -> DataFrame:
+    """Connected parts of the network: stations sharing a line are linked.
+
+    Each stop links its station to its line, so a line's stations are
+    connected through the line instead of through all their pairs.
+    """
+    from farebox.operators.graph import connected_components
+
+    st = t.small("station").select(F.col("id").alias("station_id"))
+    stops = stop_entries(t).select("station_id", "line_code").join(st, "station_id")
+    lines_per_station = stops.groupBy("station_id").agg(F.count_distinct("line_code").alias("lines"))
+    edges = stops.select(F.concat(F.lit("s"), F.col("station_id").cast("string")).alias("src"),
+                         F.concat(F.lit("l:"), F.col("line_code")).alias("dst"))
+    # Station nodes sort before line nodes only by their numeric id, so the
+    # component label is mapped back to the smallest station id explicitly.
+    comp = connected_components(edges).filter(F.col("node").startswith("s"))
+    comp = comp.select(F.substring("node", 2, 30).cast("bigint").alias("station_id"), "component")
+    smallest = comp.groupBy("component").agg(F.min("station_id").alias("component_min"))
+    return (comp.join(smallest, "component").join(lines_per_station, "station_id")
+            .select("station_id", F.col("component_min").alias("component"), "lines")
+            .orderBy("station_id"))
