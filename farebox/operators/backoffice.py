@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import first_failure, month_start, outcome_cols, text_length, to_numeric
+from farebox.functions.folds import EMAIL_FOLD, HIRE_FOLD, fold_emails, fold_hires
 from farebox.operators.admission import feed, order_key, resolve_emails
 from farebox.operators.billing import price_bills
 from farebox.operators.ids import assign_ids
@@ -229,3 +230,95 @@ def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
     created = assign_ids(created, "id", "seq", top).select(*t.billing.columns)
     out = _outcomes(r, outcome, reason)
     return WriteResult(out, {"billing": updated.unionByName(created)}, {})
+
+
+# -- hires -------------------------------------------------------------------
+
+def _login_prefix(login: Column) -> Column:
+    """The last-name part of a login of the form <prefix>_<one character>."""
+    n = F.length(login)
+    return F.when((n >= 2) & (F.substring(login, -2, 1) == "_"), F.expr("substring(login, 1, length(login) - 2)"))
+
+
+def hire_employees(t: Tables) -> WriteResult:
+    """Open contracts for hire requests, creating employees and logins on first hire.
+
+    Requests are folded per login prefix (the first six characters of the
+    last name), since only those can compete for the same logins; the fold
+    sees the stored logins of that prefix and the earlier hires.
+    """
+    people = t.traveler.select(F.col("id").alias("traveler_id"), "lastname", "firstname")
+    past = (t.contract.groupBy(F.col("employee_id").alias("traveler_id"))
+            .agg(F.max(F.col("date_end").isNull()).alias("has_open"), F.max("date_end").alias("max_end"),
+                 F.min("login").alias("old_login")))
+    r = (feed(t, "hire").select("seq", "ts", "email", "on_date", "service_name")
+         .join(resolve_emails(t), "email", "left"))
+    known = (r.filter(F.col("traveler_id").isNotNull()).join(people, "traveler_id", "left")
+             .join(past, "traveler_id", "left")
+             .withColumn("prefix", F.substring("lastname", 1, 6))
+             .withColumn("has_open", F.coalesce("has_open", F.lit(False)))
+             .select("seq", "ts", "traveler_id", "prefix", "firstname", "has_open", "max_end", "old_login",
+                     "on_date", "service_name"))
+    held = (t.contract.select("login").distinct()
+            .withColumn("prefix", _login_prefix(F.col("login"))).filter(F.col("prefix").isNotNull()))
+    folded = known.groupBy("prefix").cogroup(held.groupBy("prefix")).applyInPandas(fold_hires, HIRE_FOLD)
+    folded = folded.checkpoint()
+    unknown = r.filter(F.col("traveler_id").isNull()).select(
+        "seq", F.lit("rejected").alias("outcome"), F.lit("unknown_traveler").alias("reason"),
+        F.lit(None).cast("string").alias("login"))
+    decided = folded.select("seq", "outcome", "reason", "login").unionByName(unknown)
+    out = decided.select("seq", *outcome_cols(F.col("outcome"), F.col("reason")), "login")
+    applied = folded.filter(F.col("outcome") == "applied")
+    top = t.contract.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+    contracts = assign_ids(applied.select("seq", F.col("traveler_id").alias("employee_id"), "login",
+                                          "service_name", F.col("on_date").alias("date_start"),
+                                          F.lit(None).cast("date").alias("date_end")), "id", "seq", top)
+    employees = applied.filter("is_new").select(F.col("traveler_id"), "login")
+    return WriteResult(out, {}, {"contract": contracts.select(*t.contract.columns), "employee": employees})
+
+
+# -- employee email changes --------------------------------------------------
+
+def set_employee_emails(t: Tables) -> WriteResult:
+    """Change employees' emails by login, keeping addresses unique among travelers.
+
+    One request can free an address that a later one takes, so requests
+    interact through shared travelers and addresses. The requests are split
+    into the connected groups of that interaction graph, and each group is
+    folded in order on its own.
+    """
+    from farebox.operators.graph import connected_components
+
+    logins = (t.contract.groupBy("login").agg(F.count_distinct("employee_id").alias("_n"),
+                                              F.min("employee_id").alias("traveler_id"))
+              .filter(F.col("_n") == 1).drop("_n"))
+    r = feed(t, "employee_email").select("seq", "ts", "login", "email").join(logins, "login", "left")
+    known = r.filter(F.col("traveler_id").isNotNull()).cache()
+    trav = t.traveler.select(F.col("id").alias("traveler_id"), F.col("email").alias("stored"))
+    node_t = F.concat(F.lit("t"), F.col("traveler_id").cast("string"))
+    asked = known.select("traveler_id", "email").filter(F.col("email").isNotNull())
+    holders = (t.traveler.select(F.col("id").alias("traveler_id"), "email")
+               .join(asked.select("email").distinct(), "email"))
+    movers = known.select("traveler_id").distinct().join(trav, "traveler_id", "left")
+    edges = (known.select(node_t.alias("src"), node_t.alias("dst"))
+             .unionByName(asked.select(node_t.alias("src"), F.concat(F.lit("e"), "email").alias("dst")))
+             .unionByName(movers.filter(F.col("stored").isNotNull())
+                          .select(node_t.alias("src"), F.concat(F.lit("e"), "stored").alias("dst")))
+             .unionByName(holders.select(node_t.alias("src"), F.concat(F.lit("e"), "email").alias("dst"))))
+    comp = (connected_components(edges).filter(F.col("node").startswith("t"))
+            .select(F.substring("node", 2, 40).cast("bigint").alias("traveler_id"), "component")).checkpoint()
+    seeds = (movers.select("traveler_id", F.col("stored").alias("email"))
+             .unionByName(holders.select("traveler_id", "email")).distinct()
+             .join(comp, "traveler_id")).checkpoint()
+    reqs = known.join(comp, "traveler_id").select("component", "seq", "ts", "traveler_id", "email").checkpoint()
+    folded = (reqs.groupBy("component").cogroup(seeds.groupBy("component"))
+              .applyInPandas(fold_emails, EMAIL_FOLD)).checkpoint()
+    unknown = r.filter(F.col("traveler_id").isNull()).select(
+        "seq", F.lit("rejected").alias("outcome"), F.lit("unknown_login").alias("reason"))
+    decided = folded.select("seq", "outcome", "reason").unionByName(unknown)
+    final = (folded.filter(F.col("outcome") == "applied")
+             .join(r.select("seq", "ts"), "seq")
+             .groupBy("traveler_id").agg(F.max_by("email", order_key(*ORDER)).alias("_new")))
+    new = (t.traveler.join(final.withColumnRenamed("traveler_id", "id"), "id", "left")
+           .withColumn("email", F.coalesce("_new", "email")).select(*t.traveler.columns))
+    return WriteResult(decided.select("seq", *outcome_cols(F.col("outcome"), F.col("reason"))), {"traveler": new})

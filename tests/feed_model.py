@@ -195,3 +195,66 @@ def settle_model(path: str, as_of: dt.date = dt.date(2024, 4, 1)):
             out[r["seq"]] = ("applied", None)
             b["is_paid"] = True
     return out
+
+
+def hire_model(path: str):
+    travelers = load(path, "traveler")
+    resolve = emails(travelers)
+    person = {t["id"]: t for t in travelers}
+    contracts = load(path, "contract")
+    held = {c["login"] for c in contracts}
+    login_of = {}
+    for c in sorted(contracts, key=lambda c: c["login"]):
+        login_of.setdefault(c["employee_id"], c["login"])
+    out = {}
+    for r in feed(path, "hire"):
+        tid = resolve.get(r["email"])
+        if tid is None:
+            out[r["seq"]] = ("rejected", "unknown_traveler", None)
+            continue
+        mine = [c for c in contracts if c["employee_id"] == tid]
+        if any(c["date_end"] is None or (r["on_date"] is not None and c["date_end"] >= r["on_date"]) for c in mine):
+            out[r["seq"]] = ("rejected", "contract_not_ended", None)
+            continue
+        p = person[tid]
+        code = ord(p["firstname"][0]) if p["firstname"] else 0
+        cands = [f"{p['lastname'][:6]}_{chr(code + k)}" for k in range(27)]
+        if all(c in held for c in cands):
+            out[r["seq"]] = ("rejected", "login_exhausted", None)
+        elif r["on_date"] is None or r["service_name"] is None:
+            out[r["seq"]] = ("error", "missing_value", None)
+        else:
+            login = login_of.get(tid) or next(c for c in cands if c not in held)
+            held.add(login)
+            login_of[tid] = login
+            contracts.append({"employee_id": tid, "date_end": None, "login": login})
+            out[r["seq"]] = ("applied", None, login)
+    return out
+
+
+def email_model(path: str):
+    travelers = load(path, "traveler")
+    email_of = {t["id"]: t["email"] for t in travelers}
+    by_login = collections.defaultdict(set)
+    for c in load(path, "contract"):
+        by_login[c["login"]].add(c["employee_id"])
+    out = {}
+    for r in feed(path, "employee_email"):
+        emp = by_login.get(r["login"], set())
+        if len(emp) != 1:
+            out[r["seq"]] = ("rejected", "unknown_login")
+            continue
+        (tid,) = emp
+        new = r["email"]
+        if new is not None and new == email_of.get(tid):
+            out[r["seq"]] = ("noop", None)
+        elif new is not None and any(e == new and k != tid for k, e in email_of.items()):
+            out[r["seq"]] = ("rejected", "email_taken")
+        elif new is None:
+            out[r["seq"]] = ("error", "missing_email")
+        elif len(new.rstrip(" ")) > 128:
+            out[r["seq"]] = ("error", "too_long")
+        else:
+            out[r["seq"]] = ("applied", None)
+            email_of[tid] = new
+    return out, email_of
