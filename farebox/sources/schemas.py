@@ -98,3 +98,61 @@ STATUSES = ("Registered", "Pending", "Incomplete")
 def key_column(table: str) -> str:
     """The first column of a table, used as the row key in reports."""
     return SCHEMAS[table].fields[0].name
+
+# Row-level rules: name -> (table, condition that must hold). A NULL result passes.
+RULES: dict[str, tuple[str, str]] = {
+    "capacity_positive": ("transport_type", "capacity > 0"),
+    "interval_positive": ("transport_type", "avg_interval > 0"),
+    "zone_price_positive": ("fare_zone", "price > 0"),
+    "discount_range": ("department", "discount BETWEEN 0 AND 100"),
+    "end_after_start": ("contract", "date_end IS NULL OR date_end > date_start"),
+    "journey_order": ("journey", "end_time > start_time"),
+    "journey_max_24h": ("journey", "end_time - start_time <= INTERVAL 24 HOURS"),
+    "offer_price_positive": ("offer", "price > 0"),
+    "offer_months_positive": ("offer", "duration_months > 0"),
+    "offer_zone_order": ("offer", "zone_to >= zone_from"),
+    "status_valid": ("subscription", "status IN ('Registered', 'Pending', 'Incomplete')"),
+    "bill_month": ("billing", "month BETWEEN 1 AND 12"),
+    "bill_amount": ("billing", "amount >= 0"),
+    "bill_discount": ("billing", "discount_applied BETWEEN 0 AND 100"),
+}
+
+# Primary and unique keys: name -> (table, columns). Stop keys live in transit_line.stops.
+KEYS: dict[str, tuple[str, tuple[str, ...]]] = {
+    "transport_type.code": ("transport_type", ("code",)),
+    "transport_type.name": ("transport_type", ("name",)),
+    "fare_zone.id": ("fare_zone", ("id",)),
+    "fare_zone.name": ("fare_zone", ("name",)),
+    "department.id": ("department", ("id",)),
+    "department.name": ("department", ("name",)),
+    "station.id": ("station", ("id",)),
+    "transit_line.code": ("transit_line", ("code",)),
+    "line_stop.station": ("transit_line", ("code", "station_id")),
+    "line_stop.position": ("transit_line", ("code", "position")),
+    "offer.code": ("offer", ("code",)),
+    "traveler.id": ("traveler", ("id",)),
+    "traveler.email": ("traveler", ("email",)),
+    "employee.login": ("contract", ("login",)),
+    "contract.id": ("contract", ("id",)),
+    "subscription.id": ("subscription", ("id",)),
+    "journey.id": ("journey", ("id",)),
+    "billing.id": ("billing", ("id",)),
+    "billing.month": ("billing", ("traveler_id", "month", "year")),
+}
+
+# References: (table, column) -> (target table, target column).
+REFERENCES: dict[tuple[str, str], tuple[str, str]] = {
+    ("station", "zone_id"): ("fare_zone", "id"),
+    ("station", "type_code"): ("transport_type", "code"),
+    ("transit_line", "type_code"): ("transport_type", "code"),
+    ("transit_line", "stops.station_id"): ("station", "id"),
+    ("offer", "zone_from"): ("fare_zone", "id"),
+    ("offer", "zone_to"): ("fare_zone", "id"),
+    ("contract", "employee_id"): ("traveler", "id"),
+    ("subscription", "traveler_id"): ("traveler", "id"),
+    ("subscription", "offer_code"): ("offer", "code"),
+    ("journey", "traveler_id"): ("traveler", "id"),
+    ("journey", "start_station"): ("station", "id"),
+    ("journey", "end_station"): ("station", "id"),
+    ("billing", "traveler_id"): ("traveler", "id"),
+}
