@@ -206,3 +206,8 @@ def approx_station_daily_travelers(spark: SparkSession, path: str) -> DataFrame:
 def approx_journey_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Approximate p50, p90, p99 of valid journey durations, per start station type."""
     return journeys.approx_journey_duration_quantiles(load_tables(spark, path))
+
+
+def network_components(spark: SparkSession, path: str) -> DataFrame:
+    """Connected parts of the network, stations on a common line being linked."""
+    return network.network_components(load_tables(spark, path))
