@@ -69,7 +69,7 @@ def set_subscription_status(t: Tables) -> WriteResult:
     """Apply status requests; the last applied status per subscription is stored."""
     from farebox.operators.audit import status_changes
 
-    r = status_requests(t)
+    r = status_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "subscription_id", "status")
     new_subs = (t.subscription.join(final.withColumnRenamed("subscription_id", "id"), "id", "left")
                 .withColumn("status", F.coalesce("_final", "status")).select(*t.subscription.columns))
@@ -100,7 +100,7 @@ def set_offer_prices(t: Tables) -> WriteResult:
     """Apply price requests; the last applied price per offer is stored."""
     from farebox.operators.audit import price_changes
 
-    r = price_requests(t)
+    r = price_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "offer_code", "price")
     new_offers = (t.offer.join(final.withColumnRenamed("offer_code", "code"), "code", "left")
                   .withColumn("price", F.coalesce("_final", "price")).select(*t.offer.columns))
@@ -144,7 +144,7 @@ def close_contracts(t: Tables) -> WriteResult:
     bad = F.col("on_date") <= F.col("_max_start")
     tentative, _ = first_failure((unknown, "rejected", ""), (no_open, "rejected", ""),
                                  (noop, "noop", ""), (bad, "error", ""))
-    r = _first_applied(r, ["traveler_id"], tentative == "applied")
+    r = _first_applied(r, ["traveler_id"], tentative == "applied").checkpoint()
     outcome, reason = first_failure(
         (unknown, "rejected", "unknown_traveler"), (no_open | F.col("_after"), "rejected", "no_open_contract"),
         (noop, "noop", None), (bad, "error", "end_before_start"))
@@ -172,7 +172,7 @@ def ingest_subscriptions(t: Tables) -> WriteResult:
     missing = F.col("on_date").isNull()
     tentative, _ = first_failure((unknown, "rejected", ""), (bad_offer, "rejected", ""),
                                  (stored_open, "rejected", ""), (missing, "error", ""))
-    r = _first_applied(r, ["traveler_id"], tentative == "applied")
+    r = _first_applied(r, ["traveler_id"], tentative == "applied").checkpoint()
     outcome, reason = first_failure(
         (unknown, "rejected", "unknown_traveler"), (bad_offer, "rejected", "unknown_offer"),
         (stored_open | F.col("_after"), "rejected", "open_application"),
@@ -199,7 +199,7 @@ def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
     bills = (t.billing.groupBy(*key)
              .agg(F.min_by(F.struct("id", "amount", "is_paid"), "id").alias("_bill")))
     r = (feed(t, "bill_payment").select("seq", "ts", "email", "year", "month")
-         .join(resolve_emails(t), "email", "left").join(bills, key, "left"))
+         .join(resolve_emails(t), "email", "left").join(bills, key, "left")).checkpoint()
     unknown = F.col("traveler_id").isNull()
     has_bill = F.col("_bill").isNotNull()
     unfinished = ~has_bill & ((F.col("year") * 12 + F.col("month")) >= (as_of.year * 12 + as_of.month))
@@ -213,7 +213,7 @@ def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
     paid = has_bill & _fires(F.col("_bill.is_paid"))
     tentative, _ = first_failure((unknown, "rejected", ""), (unfinished, "rejected", ""), (bad_month, "error", ""),
                                  (zero_new, "noop", ""), (zero_bill, "rejected", ""), (paid, "noop", ""))
-    r = _first_applied(r, key, tentative == "applied")
+    r = _first_applied(r, key, tentative == "applied").checkpoint()
     outcome, reason = first_failure(
         (unknown, "rejected", "unknown_traveler"), (F.col("_after"), "noop", None),
         (unfinished, "rejected", "unfinished_month"), (bad_month, "error", "bad_month"),

@@ -23,6 +23,9 @@ def assign_ids(df: DataFrame, id_col: str, order_col: str, top: DataFrame | int,
     """
     if isinstance(top, DataFrame):
         top = top.first()["top"] or 0
+    # The rows are counted and then numbered; a checkpoint makes both passes
+    # see the same rows and computes the input once.
+    df = df.checkpoint()
     b = df.withColumn("_bucket", F.floor(F.col(order_col) / bucket_width))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (b.groupBy("_bucket").agg(F.count("*").alias("_n"))
