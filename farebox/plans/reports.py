@@ -211,3 +211,10 @@ def approx_journey_duration_quantiles(spark: SparkSession, path: str) -> DataFra
 def network_components(spark: SparkSession, path: str) -> DataFrame:
     """Connected parts of the network, stations on a common line being linked."""
     return network.network_components(load_tables(spark, path))
+
+
+def payment_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    """Probability of payment of every odd-id bill, learnt from even-id bills."""
+    from farebox.operators import risk
+
+    return risk.payment_risk_model(load_tables(spark, path))
