@@ -126,13 +126,13 @@ def overlapping_journeys(t: Tables) -> DataFrame:
 def top_station_pairs(t: Tables, k: int = 100) -> DataFrame:
     """The k busiest (start, end) station pairs, ties at the boundary kept.
 
-    The k-th largest count comes from a distributed top-k; every pair at or
-    above it is kept and ranked as 1 + the number of pairs with more journeys.
+    The k-th largest count comes from a distributed top-k (one number is
+    brought to the driver); every pair at or above it is kept and ranked as
+    1 + the number of pairs with more journeys, over those few rows only.
     """
     counts = t.once("journey").groupBy("start_station", "end_station").agg(F.count("*").alias("journeys"))
-    kth = counts.select("journeys").orderBy(F.desc("journeys")).limit(k) \
-        .agg(F.min("journeys").alias("kth"))
-    kept = counts.join(F.broadcast(kth), F.col("journeys") >= F.col("kth")).drop("kth")
+    top = counts.select("journeys").orderBy(F.desc("journeys")).limit(k).agg(F.min("journeys")).first()[0]
+    kept = counts.filter(F.col("journeys") >= F.lit(top if top is not None else 0))
     return (kept.withColumn("rank", F.rank().over(Window.orderBy(F.desc("journeys"))).cast("int"))
             .orderBy("rank", "start_station", "end_station"))
 

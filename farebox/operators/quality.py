@@ -148,7 +148,7 @@ def validate_tables(t: Tables) -> dict[str, tuple[DataFrame, DataFrame, DataFram
     out = {}
     for name in TABLE_NAMES:
         raw = t[name]
-        flagged = _reasons(t, name, raw.dropDuplicates()).checkpoint()
+        flagged = _reasons(t, name, raw.dropDuplicates()).persist()
         clean = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
         quarantine = flagged.filter(F.size("_reasons") > 0).select(
             F.lit(name).alias("table"), _row_key(name).alias("key"), F.col("_reasons").alias("reasons"))

@@ -37,3 +37,8 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no folder of odd rows next to the test data")
     return path
+
+
+@pytest.fixture(scope="session")
+def data_dir_01() -> str:
+    return os.path.join(data_root(), "sf0.01")
