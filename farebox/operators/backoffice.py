@@ -22,6 +22,7 @@ from farebox.operators.admission import feed, order_key, resolve_emails
 from farebox.operators.billing import price_bills
 from farebox.operators.ids import assign_ids
 from farebox.operators.result import WriteResult
+from farebox.operators.tables import fill_defaults, update_rows
 from farebox.sources.schemas import STATUSES
 from farebox.sources.tables import Tables
 
@@ -71,8 +72,8 @@ def set_subscription_status(t: Tables) -> WriteResult:
 
     r = status_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "subscription_id", "status")
-    new_subs = (t.subscription.join(final.withColumnRenamed("subscription_id", "id"), "id", "left")
-                .withColumn("status", F.coalesce("_final", "status")).select(*t.subscription.columns))
+    new_subs = update_rows(t.subscription, final.select(F.col("subscription_id").alias("id"),
+                                                        F.col("_final").alias("status")), ["id"])
     out = _outcomes(r, F.col("outcome"), F.col("reason"))
     return WriteResult(out, {"subscription": new_subs},
                        {"subscription_status_history": status_changes(t, r)})
@@ -102,8 +103,8 @@ def set_offer_prices(t: Tables) -> WriteResult:
 
     r = price_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "offer_code", "price")
-    new_offers = (t.offer.join(final.withColumnRenamed("offer_code", "code"), "code", "left")
-                  .withColumn("price", F.coalesce("_final", "price")).select(*t.offer.columns))
+    new_offers = update_rows(t.offer, final.select(F.col("offer_code").alias("code"),
+                                                   F.col("_final").alias("price")), ["code"])
     out = _outcomes(r, F.col("outcome"), F.col("reason"))
     return WriteResult(out, {"offer": new_offers}, {"offer_price_history": price_changes(t, r)})
 
@@ -121,8 +122,8 @@ def set_service_discounts(t: Tables) -> WriteResult:
         (F.col("discount").isNull(), "error", "missing_discount"))
     r = r.withColumn("outcome", outcome).withColumn("reason", reason)
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "service_name", "discount")
-    new = (t.department.join(F.broadcast(final.withColumnRenamed("service_name", "name")), "name", "left")
-           .withColumn("discount", F.coalesce("_final", "discount")).select(*t.department.columns))
+    new = update_rows(t.department, final.select(F.col("service_name").alias("name"),
+                                                 F.col("_final").alias("discount")), ["name"])
     return WriteResult(_outcomes(r, outcome, reason), {"department": new})
 
 
@@ -179,10 +180,9 @@ def ingest_subscriptions(t: Tables) -> WriteResult:
         (missing, "error", "missing_date"))
     new_rows = (r.filter("_is_first")
                 .select("seq", "traveler_id", "offer_code", F.col("on_date").alias("date_subscribed"),
-                        F.lit("Incomplete").alias("status"), F.lit(False).alias("bank_account_provided"),
-                        F.lit(False).alias("proof_of_address_provided")))
+                        F.lit("Incomplete").alias("status")))
     top = t.subscription.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-    new_rows = assign_ids(new_rows, "id", "seq", top).select(*t.subscription.columns)
+    new_rows = fill_defaults("subscription", assign_ids(new_rows, "id", "seq", top), t.subscription.columns)
     return WriteResult(_outcomes(r, outcome, reason), {}, {"subscription": new_rows})
 
 

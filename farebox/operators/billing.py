@@ -149,3 +149,47 @@ def unpaid_bills(t: Tables) -> DataFrame:
             .select("lastname", "firstname", F.col("id").alias("bill_number"),
                     F.col("amount").alias("bill_amount"))
             .orderBy(F.asc_nulls_last("lastname"), F.asc_nulls_last("firstname"), "bill_number"))
+
+
+def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01",
+              journey_price: int = JOURNEY_PRICE):
+    """Bill requests (seq, traveler_id, year, month): one outcome per request.
+
+    Checks in order: unknown traveler (rejected), a month not before the
+    month of `as_of` (rejected), a bill already stored or created by an
+    earlier request (rejected), a month outside 1..12 (error). A zero total
+    is a noop; otherwise the bill is created unpaid, with the discount
+    applied (NULL without a covering contract) and a new id.
+    """
+    from farebox.functions.columns import first_failure, outcome_cols
+    from farebox.operators.result import WriteResult
+
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    key = ["traveler_id", "year", "month"]
+    known = t.traveler.select(F.col("id").alias("traveler_id"), F.lit(True).alias("_known")).distinct()
+    stored = t.billing.select(*key).distinct().withColumn("_stored", F.lit(True))
+    r = requests.join(known, "traveler_id", "left").join(stored, key, "left")
+    unknown = F.col("_known").isNull()
+    unfinished = (F.col("year") * 12 + F.col("month")) >= (as_of.year * 12 + as_of.month)
+    exists = F.col("_stored").isNotNull()
+    bad_month = F.col("year").isNull() | ~F.coalesce(F.col("month").between(1, 12), F.lit(False))
+    valid = ~unknown & ~F.coalesce(unfinished, F.lit(False)) & ~exists & ~bad_month
+    priced = price_bills(t, r.filter(valid).select(*key), journey_price).select(
+        *key, F.col("amount").alias("_amount"), F.col("discount").alias("_discount"))
+    r = r.join(priced, key, "left")
+    zero = F.col("_amount") == 0
+    tentative, _ = first_failure((unknown, "rejected", ""), (unfinished, "rejected", ""), (exists, "rejected", ""),
+                                 (bad_month, "error", ""), (zero, "noop", ""))
+    r = r.withColumn("_ord", F.col("seq")).withColumn("_tent", tentative == "applied")
+    firsts = r.filter("_tent").groupBy(*key).agg(F.min("seq").alias("_first"))
+    r = r.join(firsts, key, "left").checkpoint()
+    later = F.coalesce(F.col("_first") < F.col("seq"), F.lit(False))
+    outcome, reason = first_failure(
+        (unknown, "rejected", "unknown_traveler"), (unfinished, "rejected", "unfinished_month"),
+        (exists | later, "rejected", "bill_exists"), (bad_month, "error", "bad_month"), (zero, "noop", None))
+    created = (r.filter(F.col("_first") == F.col("seq"))
+               .select("seq", *key, F.col("_amount").cast("double").alias("amount"),
+                       F.lit(False).alias("is_paid"), F.col("_discount").alias("discount_applied")))
+    top = t.billing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
+    created = assign_ids(created, "id", "seq", top).select(*t.billing.columns)
+    return WriteResult(r.select("seq", *outcome_cols(outcome, reason)), {}, {"billing": created})

@@ -177,3 +177,19 @@ def test_status_log_skips_unchanged(spark):
                traveler=[{"id": 1, "email": "a"}], change_request=reqs)
     log = [(r.old_status, r.new_status) for r in audit.capture_status_changes(t).collect()]
     assert log == [("Incomplete", "Pending"), ("Pending", "Registered")]
+
+
+def test_bill_requests(spark):
+    trav = [{"id": 1, "email": "a"}, {"id": 2, "email": "b"}]
+    trips = [_journey(1, 1, T(2024, 1, 31, 23, 50), T(2024, 2, 1, 0, 10)),
+             _journey(2, 2, T(2024, 1, 10, 8), T(2024, 1, 10, 9))]
+    ctr = [{"id": 1, "employee_id": 2, "login": "x", "service_name": "S", "date_start": D(2023, 1, 1)}]
+    reqs = [(1, 1, 2024, 1), (2, 1, 2024, 2), (3, 2, 2024, 1), (4, 1, 2024, 4), (5, 1, 2024, 1)]
+    t = tables(spark, traveler=trav, journey=trips, contract=ctr,
+               department=[{"id": 1, "name": "S", "discount": 100}])
+    requests = spark.createDataFrame(reqs, "seq long, traveler_id long, year int, month int")
+    res = billing.add_bills(t, requests, as_of="2024-04-01")
+    assert seqs(res.outcomes) == ["applied", "noop", "noop", "rejected", "rejected"]
+    bill = res.appends["billing"].collect()
+    assert [(b.traveler_id, b.month, b.amount, b.discount_applied, b.is_paid) for b in bill] == \
+        [(1, 1, 10.0, None, False)]
