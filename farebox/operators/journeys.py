@@ -92,14 +92,31 @@ def traveler_monthly_statement(t: Tables) -> DataFrame:
             .orderBy("traveler_id", "year", "month"))
 
 
-def _hour_buckets(df: DataFrame) -> DataFrame:
-    """Each interval once per clock hour its hull [min, max] touches."""
+LONG_SPAN_HOURS = 48
+
+
+def _hull_hours(prefix: str = "") -> tuple[F.Column, F.Column]:
     lo = F.least("start_time", "end_time")
     hi = F.greatest("start_time", "end_time")
-    first = F.timestamp_diff("HOUR", ts_lit(EPOCH), lo)
-    last = F.timestamp_diff("HOUR", ts_lit(EPOCH), hi)
-    return (df.withColumn("_first", first)
-            .withColumn("_bucket", F.explode(F.sequence(first, last))))
+    epoch = ts_lit(EPOCH)
+    return F.timestamp_diff("HOUR", epoch, lo), F.timestamp_diff("HOUR", epoch, hi)
+
+
+def is_long(df_first: str = "_first", df_last: str = "_last") -> F.Column:
+    return F.col(df_last) - F.col(df_first) > LONG_SPAN_HOURS
+
+
+def hour_buckets(df: DataFrame) -> DataFrame:
+    """Each interval with its first and last clock hour (of its hull) and `_long`.
+
+    Short intervals are exploded to one row per hour they touch (`_bucket`);
+    long ones (over 48 hours, rare) keep one row with a NULL bucket and are
+    matched by traveler instead, so no row explodes without bound.
+    """
+    first, last = _hull_hours()
+    d = df.withColumn("_first", first).withColumn("_last", last).withColumn("_long", is_long())
+    return d.withColumn("_bucket", F.explode(F.when(
+        ~F.col("_long"), F.sequence("_first", "_last")).otherwise(F.array(F.lit(None).cast("bigint")))))
 
 
 def overlapping_journeys(t: Tables) -> DataFrame:
@@ -108,18 +125,27 @@ def overlapping_journeys(t: Tables) -> DataFrame:
     Two overlapping spans share a clock hour, so the self-join is an
     equi-join on (traveler, hour) with the overlap test as a residual; a
     pair is kept only in the first hour both touch, so no distinct is needed.
-    A busy traveler is spread over many hours instead of one task.
+    A busy traveler is spread over many hours instead of one task. Journeys
+    spanning more than 48 hours are paired by traveler alone.
     """
     j = (t.once("journey").filter(F.col("end_time").isNotNull())
          .select("id", "traveler_id", "start_time", "end_time"))
-    b = _hour_buckets(j)
+    b = hour_buckets(j)
     a = b.select(*[F.col(c).alias(f"a_{c}") for c in b.columns])
-    pairs = a.join(b, (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a__bucket") == F.col("_bucket"))
-                   & (F.col("a_id") < F.col("id")))
-    hit = ((F.col("a_start_time") <= F.col("end_time")) & (F.col("a_end_time") >= F.col("start_time"))
-           & (F.col("_bucket") == F.greatest("a__first", "_first")))
-    return (pairs.filter(hit)
-            .select(F.col("traveler_id"), F.col("a_id").alias("id_a"), F.col("id").alias("id_b"))
+    overlap = (F.col("a_start_time") <= F.col("end_time")) & (F.col("a_end_time") >= F.col("start_time"))
+    short = (a.filter(~F.col("a__long")).join(
+        b.filter(~F.col("_long")),
+        (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a__bucket") == F.col("_bucket"))
+        & (F.col("a_id") < F.col("id")))
+        .filter(overlap & (F.col("_bucket") == F.greatest("a__first", "_first"))))
+    longs = a.filter(F.col("a__long"))
+    others = b.dropDuplicates(["id"])
+    long_pairs = (longs.join(others, (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a_id") != F.col("id")))
+                  .filter(overlap)
+                  .select("traveler_id", F.least("a_id", "id").alias("a_id"), F.greatest("a_id", "id").alias("id"))
+                  .distinct())
+    return (short.select("traveler_id", "a_id", "id").unionByName(long_pairs)
+            .select("traveler_id", F.col("a_id").alias("id_a"), F.col("id").alias("id_b"))
             .orderBy("traveler_id", "id_a", "id_b"))
 
 

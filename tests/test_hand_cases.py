@@ -193,3 +193,17 @@ def test_bill_requests(spark):
     bill = res.appends["billing"].collect()
     assert [(b.traveler_id, b.month, b.amount, b.discount_applied, b.is_paid) for b in bill] == \
         [(1, 1, 10.0, None, False)]
+
+
+def test_overlaps_with_long_spans(spark):
+    rows = [_journey(1, 1, T(2024, 1, 1, 8), T(2024, 1, 5, 8)),       # four days
+            _journey(2, 1, T(2024, 1, 3, 9), T(2024, 1, 3, 10)),
+            _journey(3, 1, T(2024, 1, 9, 9), T(2023, 6, 1, 9)),        # end long before start
+            _journey(4, 1, T(2024, 1, 2, 9), T(2024, 1, 2, 9, 30)),
+            _journey(5, 1, T(2024, 1, 6, 9), T(2024, 1, 6, 9, 30)),
+            _journey(6, 2, T(2024, 1, 3, 9), T(2024, 1, 3, 10))]
+    got = {tuple(r) for r in journeys.overlapping_journeys(tables(spark, journey=rows)).collect()}
+    brute = {(1, a["id"], b["id"]) for a in rows for b in rows
+             if a["traveler_id"] == b["traveler_id"] and a["id"] < b["id"]
+             and a["start_time"] <= b["end_time"] and a["end_time"] >= b["start_time"]}
+    assert got == brute and (1, 1, 2) in got
