@@ -15,28 +15,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-import farebox
 from farebox.operators import audit, backoffice, billing, ingest, quality
 from farebox.operators.result import WriteResult
-from farebox.sources.store import TableStore, scratch_path
+from farebox.sources.store import TableStore, code_digest, scratch_path
 from farebox.sources.tables import Tables, load_tables
 
 
-def _code_digest() -> str:
-    h = hashlib.sha256()
-    root = os.path.dirname(farebox.__file__)
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
 def job_store(spark: SparkSession, path: str) -> TableStore:
     """The store for jobs reading `path`, under spark.checkpoint.dir."""
     key = hashlib.sha256(os.path.abspath(path).encode()).hexdigest()[:12]
-    return TableStore(spark, scratch_path(spark, "store", f"{key}-{_code_digest()}"))
+    return TableStore(spark, scratch_path(spark, "store", f"{key}-{code_digest()}"))
 
 
 def publish(spark: SparkSession, path: str, job: str, result: WriteResult) -> DataFrame:

@@ -10,6 +10,7 @@ Readers see only committed versions.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -67,3 +68,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for outputs and stream state."""
     return os.path.join(checkpoint_root(spark), "farebox", *parts)
+
+
+def code_digest() -> str:
+    """A short hash of the package's code, so outputs of older code are not reused."""
+    h = hashlib.sha256()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()[:12]

@@ -23,7 +23,7 @@ from farebox.operators.audit import price_changes, status_changes
 from farebox.operators.backoffice import price_requests, status_requests
 from farebox.operators.ingest import admit_journeys
 from farebox.sources.schemas import SCHEMAS
-from farebox.sources.store import scratch_path
+from farebox.sources.store import code_digest, scratch_path
 from farebox.sources.tables import Tables, load_tables
 
 
@@ -37,7 +37,7 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: i
 
 def stream_home(spark: SparkSession, job: str, path: str) -> str:
     key = hashlib.sha256(os.path.abspath(path).encode()).hexdigest()[:12]
-    return scratch_path(spark, "streams", job, key)
+    return scratch_path(spark, "streams", job, f"{key}-{code_digest()}")
 
 
 def _read_or_empty(spark: SparkSession, where: str, like: DataFrame) -> DataFrame:
