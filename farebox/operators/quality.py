@@ -143,12 +143,19 @@ def _reasons(t: Tables, table: str, rows: DataFrame) -> DataFrame:
         .select(*rows.columns, "_reasons")
 
 
-def validate_tables(t: Tables) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
-    """Per table: (rows as read, clean distinct rows, quarantine rows)."""
+def validate_tables(t: Tables, cached: list[DataFrame] | None = None
+                    ) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
+    """Per table: (rows as read, clean distinct rows, quarantine rows).
+
+    The flagged rows of each table are persisted, since both outputs read
+    them; they are added to `cached` for the caller to release.
+    """
     out = {}
     for name in TABLE_NAMES:
         raw = t[name]
         flagged = _reasons(t, name, raw.dropDuplicates()).persist()
+        if cached is not None:
+            cached.append(flagged)
         clean = flagged.filter(F.size("_reasons") == 0).drop("_reasons")
         quarantine = flagged.filter(F.size("_reasons") > 0).select(
             F.lit(name).alias("table"), _row_key(name).alias("key"), F.col("_reasons").alias("reasons"))
@@ -164,11 +171,14 @@ def load_and_validate_tables(t: Tables, store: TableStore | None = None,
     the counts are read back from the published version, so a restarted
     run rewrites the same outputs and reports the same figures.
     """
-    parts = validate_tables(t)
+    held: list[DataFrame] = []
+    parts = validate_tables(t, held)
     if store is not None:
         frames = {f"clean_{n}": clean for n, (_, clean, _) in parts.items()}
         frames["quarantine"] = _union([q for (_, _, q) in parts.values()])
         store.publish(version, frames)
+        for df in held:
+            df.unpersist()
         parts = {n: (raw, store.read(version, f"clean_{n}"),
                      store.read(version, "quarantine").filter(F.col("table") == n))
                  for n, (raw, _, _) in parts.items()}

@@ -12,9 +12,17 @@ class WriteResult:
     """`outcomes` has one row per request; `tables` maps table name to its new content.
 
     `appends` maps a table name to rows to add to it (for history tables and
-    new rows when the whole table is not rewritten).
+    new rows when the whole table is not rewritten). `cached` lists persisted
+    intermediates to release after the outputs are written.
     """
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     appends: dict[str, DataFrame] = field(default_factory=dict)
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Unpersist the intermediate results kept in memory, once everything is written."""
+        for df in self.cached:
+            df.unpersist()
+        self.cached.clear()

@@ -34,6 +34,7 @@ def publish(spark: SparkSession, path: str, job: str, result: WriteResult) -> Da
     frames.update(result.tables)
     frames.update({f"{name}_appended": df for name, df in result.appends.items()})
     store.publish(job, frames)
+    result.release()
     return store.read(job, "outcomes")
 
 

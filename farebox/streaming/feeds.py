@@ -93,7 +93,10 @@ def stream_ingest_journeys(spark: SparkSession, path: str) -> DataFrame:
         new = batch.dropDuplicates(["id"]).join(seen.select("id"), "id", "left_anti").checkpoint()
         stored = _read_or_empty(spark, f"{home}/journeys", batch.select(*cols))
         stored = stored.join(new.select("traveler_id").distinct(), "traveler_id", "left_semi")
-        decided = admit_journeys(t, new, stored).checkpoint()
+        held: list[DataFrame] = []
+        decided = admit_journeys(t, new, stored, cached=held).checkpoint()
+        for df in held:
+            df.unpersist()
         decided.filter(F.col("outcome") == "applied").select(*cols).write.mode("overwrite") \
             .parquet(f"{home}/journeys/batch={batch_id}")
         decided.select("id", "outcome", "ok", "reason").write.mode("overwrite") \
