@@ -11,7 +11,7 @@ plans:
   key. Each round settles every request that is the earliest unsettled one
   on all of its keys.
 * `sequence_lag`: the value just before each request in a keyed sequence,
-  computed per (key, day) and carried across days from a per-day summary,
+  computed per (key, hour) and carried across hours from a per-hour summary,
   so a busy key is spread over many tasks instead of one.
 """
 
@@ -106,9 +106,10 @@ def conflict_rounds(df: DataFrame, keys: list[list[str]], order: str, eligible:
 def sequence_lag(df: DataFrame, key: str, order: list[str], value: str, day: Column) -> DataFrame:
     """Add `_prev` (value of the previous row of the same key) and `_has_prev`.
 
-    Rows are ordered by `order` within `key`; `day` must be monotone in that
-    order. The lag runs inside (key, day); the first row of a day takes the
-    last value of the latest earlier day from a one-row-per-day summary.
+    Rows are ordered by `order` within `key`; the bucket `day` (an hour or a
+    day) must be monotone in that order. The lag runs inside (key, bucket);
+    the first row of a bucket takes the last value of the latest earlier
+    bucket from a one-row-per-bucket summary.
     """
     d = df.withColumn("_day", day)
     w_in = Window.partitionBy(key, "_day").orderBy(*order)

@@ -18,7 +18,7 @@ ORDER = ["ts", "seq"]
 
 
 def _with_previous(applied: DataFrame, key: str, value: str) -> DataFrame:
-    lagged = sequence_lag(applied, key, ORDER, value, F.to_date("ts"))
+    lagged = sequence_lag(applied, key, ORDER, value, F.date_trunc("hour", "ts"))
     return lagged.withColumn("_before", F.when(F.col("_has_prev"), F.col("_prev")).otherwise(F.col("_stored")))
 
 

@@ -159,7 +159,13 @@ def top_station_pairs(t: Tables, k: int = 100) -> DataFrame:
     counts = t.once("journey").groupBy("start_station", "end_station").agg(F.count("*").alias("journeys"))
     top = counts.select("journeys").orderBy(F.desc("journeys")).limit(k).agg(F.min("journeys")).first()[0]
     kept = counts.filter(F.col("journeys") >= F.lit(top if top is not None else 0))
-    return (kept.withColumn("rank", F.rank().over(Window.orderBy(F.desc("journeys"))).cast("int"))
+    # Ranks come from the frequency of each kept count (at most k distinct
+    # values), so ties of any size never meet in one window partition.
+    freq = kept.groupBy("journeys").agg(F.count("*").alias("_n"))
+    above = Window.orderBy(F.desc("journeys")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = freq.select("journeys", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return (kept.join(F.broadcast(ranks), "journeys")
+            .select("start_station", "end_station", "journeys", "rank")
             .orderBy("rank", "start_station", "end_station"))
 
 
