@@ -106,17 +106,19 @@ def is_long(df_first: str = "_first", df_last: str = "_last") -> F.Column:
     return F.col(df_last) - F.col(df_first) > LONG_SPAN_HOURS
 
 
+def hull(df: DataFrame) -> DataFrame:
+    """Each interval with the first and last clock hour of its hull, and `_long`."""
+    first, last = _hull_hours()
+    return df.withColumn("_first", first).withColumn("_last", last).withColumn("_long", is_long())
+
+
 def hour_buckets(df: DataFrame) -> DataFrame:
-    """Each interval with its first and last clock hour (of its hull) and `_long`.
+    """Short intervals (see `hull`) exploded to one row per clock hour they touch.
 
-    Short intervals are exploded to one row per hour they touch (`_bucket`);
-    long ones (over 48 hours, rare) keep one row with a NULL bucket and are
-    matched by traveler instead, so no row explodes without bound.
+    Long ones (over 48 hours, rare) are left out here and matched by traveler
+    instead, so no row explodes without bound.
     """
-    first, last = _hull_hours()
-    d = df.withColumn("_first", first).withColumn("_last", last).withColumn("_long", is_long())
-    return d.withColumn("_bucket", F.explode(F.when(
-        ~F.col("_long"), F.sequence("_first", "_last")).otherwise(F.array(F.lit(None).cast("bigint")))))
+    return hull(df).filter(~F.col("_long")).withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
 
 
 def overlapping_journeys(t: Tables) -> DataFrame:
@@ -133,14 +135,12 @@ def overlapping_journeys(t: Tables) -> DataFrame:
     b = hour_buckets(j)
     a = b.select(*[F.col(c).alias(f"a_{c}") for c in b.columns])
     overlap = (F.col("a_start_time") <= F.col("end_time")) & (F.col("a_end_time") >= F.col("start_time"))
-    short = (a.filter(~F.col("a__long")).join(
-        b.filter(~F.col("_long")),
-        (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a__bucket") == F.col("_bucket"))
-        & (F.col("a_id") < F.col("id")))
-        .filter(overlap & (F.col("_bucket") == F.greatest("a__first", "_first"))))
-    longs = a.filter(F.col("a__long"))
-    others = b.dropDuplicates(["id"])
-    long_pairs = (longs.join(others, (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a_id") != F.col("id")))
+    short = (a.join(b, (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a__bucket") == F.col("_bucket"))
+                    & (F.col("a_id") < F.col("id")))
+             .filter(overlap & (F.col("_bucket") == F.greatest("a__first", "_first"))))
+    whole = hull(j)
+    longs = whole.filter("_long").select(*[F.col(c).alias(f"a_{c}") for c in j.columns])
+    long_pairs = (longs.join(whole, (F.col("a_traveler_id") == F.col("traveler_id")) & (F.col("a_id") != F.col("id")))
                   .filter(overlap)
                   .select("traveler_id", F.least("a_id", "id").alias("a_id"), F.greatest("a_id", "id").alias("id"))
                   .distinct())
@@ -156,7 +156,9 @@ def top_station_pairs(t: Tables, k: int = 100) -> DataFrame:
     brought to the driver); every pair at or above it is kept and ranked as
     1 + the number of pairs with more journeys, over those few rows only.
     """
-    counts = t.once("journey").groupBy("start_station", "end_station").agg(F.count("*").alias("journeys"))
+    # Pairs are bounded by the fixed network (stations squared), so the counts
+    # are kept for the two passes: the k-th count, then the kept pairs.
+    counts = t.once("journey").groupBy("start_station", "end_station").agg(F.count("*").alias("journeys")).persist()
     top = counts.select("journeys").orderBy(F.desc("journeys")).limit(k).agg(F.min("journeys")).first()[0]
     kept = counts.filter(F.col("journeys") >= F.lit(top if top is not None else 0))
     # Ranks come from the frequency of each kept count (at most k distinct
