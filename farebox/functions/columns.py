@@ -35,11 +35,6 @@ def month_start(year: Column | str, month: Column | str) -> Column:
     return F.when(m.between(1, 12), F.make_date(y, m, F.lit(1)))
 
 
-def month_index(ts: Column) -> Column:
-    """year * 12 + month - 1 of a date or timestamp, for month arithmetic."""
-    return F.year(ts) * 12 + F.month(ts) - 1
-
-
 def date_lit(value: str | dt.date) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
@@ -53,11 +48,6 @@ def ts_lit(value: str | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def code_point_char(n: Column) -> Column:
-    """The character with Unicode code point n (no wrap at 256, unlike chr)."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
-
-
 def outcome_cols(outcome: Column, reason: Column) -> list[Column]:
     """outcome, ok, reason: ok is true for applied and noop, false for rejected."""
     ok = (F.when(outcome.isin("applied", "noop"), F.lit(True))

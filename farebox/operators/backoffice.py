@@ -16,13 +16,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import first_failure, month_start, outcome_cols, text_length, to_numeric
+from farebox.functions.columns import first_failure, outcome_cols, to_numeric
 from farebox.functions.folds import EMAIL_FOLD, HIRE_FOLD, fold_emails, fold_hires
 from farebox.operators.admission import feed, order_key, resolve_emails
 from farebox.operators.billing import price_bills
 from farebox.operators.ids import assign_ids
 from farebox.operators.result import WriteResult
-from farebox.operators.tables import fill_defaults, update_rows
+from farebox.operators.tables import append_rows, fill_defaults, update_rows
 from farebox.sources.schemas import STATUSES
 from farebox.sources.tables import Tables
 
@@ -229,7 +229,7 @@ def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
     top = t.billing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
     created = assign_ids(created, "id", "seq", top).select(*t.billing.columns)
     out = _outcomes(r, outcome, reason)
-    return WriteResult(out, {"billing": updated.unionByName(created)}, {})
+    return WriteResult(out, {"billing": append_rows(updated, created)}, {})
 
 
 # -- hires -------------------------------------------------------------------

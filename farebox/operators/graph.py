@@ -19,16 +19,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = (e.select(F.col("a").alias("node")).distinct()
               .withColumn("label", F.col("node")).checkpoint())
     for _ in range(max_rounds):
-        seen = (e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
+        seen = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("m")))
         step = (labels.join(seen, "node", "left")
-                .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
-        jump = step.alias("s").join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                                    "label", "left")
-        new = jump.select("node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+                .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")))
+        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left")
+        labels = (jump.select("node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
+                  .withColumn("changed", F.col("label") != F.col("old")).drop("old")).checkpoint()
+        if labels.filter("changed").limit(1).count() == 0:
             break
+        labels = labels.drop("changed")
     return labels.select("node", F.col("label").alias("component"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import backoffice, billing, ingest
+from farebox.operators.tables import append_rows
 from farebox.plans.writes import job_store
 from farebox.sources.tables import Tables, load_tables
 
@@ -41,14 +42,14 @@ def close_month(t: Tables, year: int = 2024, month: int = 1,
             changed[table] = df.checkpoint()
         for table, rows in result.appends.items():
             base = changed.get(table, t[table] if table in _TABLES else None)
-            changed[table] = (base.unionByName(rows) if base is not None else rows).checkpoint()
+            changed[table] = (append_rows(base, rows) if base is not None else rows).checkpoint()
         t = t.replace(**{k: v for k, v in changed.items() if k in _TABLES})
 
     apply("ingest_journeys", ingest.ingest_journeys(t))
     for op in FEED_ORDER:
         apply(op.__name__, op(t))
     bills = billing.monthly_bill_run(t, year, month, as_of)
-    changed["billing"] = t.billing.unionByName(bills).checkpoint()
+    changed["billing"] = append_rows(t.billing, bills).checkpoint()
     t = t.replace(billing=changed["billing"])
     apply("settle_bills", backoffice.settle_bills(t, as_of))
     return t, changed, outcomes
