@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import text_length
-from farebox.sources.schemas import KEYS, LENGTHS, REFERENCES, REQUIRED, RULES, TABLE_NAMES, key_column
+from farebox.sources.schemas import DIMENSIONS, KEYS, LENGTHS, REFERENCES, REQUIRED, RULES, TABLE_NAMES, key_column
 from farebox.sources.store import TableStore
 from farebox.sources.tables import Tables
 
@@ -95,9 +95,15 @@ def check_unique(t: Tables) -> DataFrame:
     return _union(frames)
 
 
+def _parent_keys(t: Tables, target: str, target_col: str) -> DataFrame:
+    """Distinct key values of a referenced table; fixed network tables are broadcast."""
+    keys = t[target].select(F.col(target_col).alias("_v")).distinct()
+    return F.broadcast(keys) if target in DIMENSIONS and t.is_small(target) else keys
+
+
 def _dangling(t: Tables, table: str, column: str) -> DataFrame:
     target, target_col = REFERENCES[(table, column)]
-    parent = t[target].select(F.col(target_col).alias("_v")).distinct()
+    parent = _parent_keys(t, target, target_col)
     if column == "stops.station_id":
         child = _stops(t).select(F.col("code").cast("string").alias("row_key"), F.col("station_id").alias("_v"))
     else:
@@ -126,7 +132,7 @@ def _reasons(t: Tables, table: str, rows: DataFrame) -> DataFrame:
         if tab != table:
             continue
         flag = f"_ref_{column.replace('.', '_')}"
-        parent = t[target].select(F.col(target_col).alias("_v")).distinct().withColumn("_ok", F.lit(True))
+        parent = _parent_keys(t, target, target_col).withColumn("_ok", F.lit(True))
         if column == "stops.station_id":
             bad = (_stops(t).filter(F.col("station_id").isNotNull())
                    .join(parent.withColumnRenamed("_v", "station_id"), "station_id", "left")

@@ -59,9 +59,13 @@ class Tables:
         that has outgrown the bound falls back to a shuffled join.
         """
         df = self[name]
+        return F.broadcast(df) if self.is_small(name) else df
+
+    def is_small(self, name: str) -> bool:
+        """True when the table has at most BROADCAST_MAX_ROWS rows (counted once per bundle)."""
         if name not in self._small:
-            self._small[name] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-        return F.broadcast(df) if self._small[name] else df
+            self._small[name] = self[name].limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+        return self._small[name]
 
 
 def read_table(spark: SparkSession, path: str | None, name: str) -> DataFrame:
