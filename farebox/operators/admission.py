@@ -111,7 +111,9 @@ def sequence_lag(df: DataFrame, key: str, order: list[str], value: str, day: Col
     the first row of a bucket takes the last value of the latest earlier
     bucket from a one-row-per-bucket summary.
     """
-    d = df.withColumn("_day", day)
+    # Shuffle on (key, bucket) explicitly: an input already hashed by the key
+    # alone would otherwise satisfy the window and keep a busy key in one task.
+    d = df.withColumn("_day", day).repartition(key, "_day")
     w_in = Window.partitionBy(key, "_day").orderBy(*order)
     d = d.withColumn("_rn", F.row_number().over(w_in)).withColumn("_lag", F.lag(value).over(w_in))
     days = (d.groupBy(key, "_day").agg(F.max_by(value, order_key(*order)).alias("_last")))

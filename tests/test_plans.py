@@ -62,8 +62,11 @@ def test_windows_are_partitioned(spark, small_dir):
     from farebox.operators.ingest import _islands
 
     t = load_tables(spark, small_dir)
-    c = t.once("journey").select("id", "traveler_id", "start_time", "end_time")
+    c = t.once("journey").select("id", "traveler_id", "start_time", "end_time").repartition("traveler_id")
     plan = plan_of(_islands(c))
     for line in plan.splitlines():
         if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
             assert "windowspecdefinition(traveler_id" in line
+    # Even when the input is hashed by traveler alone, the rows are shuffled by (traveler, hour).
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert any("traveler_id" in line and "_day" in line for line in shuffles)
