@@ -76,34 +76,60 @@ def stream_station_exits(spark: SparkSession, path: str) -> DataFrame:
 
 # -- journey admission ------------------------------------------------------
 
-def stream_ingest_journeys(spark: SparkSession, path: str) -> DataFrame:
-    """Admit journeys batch by batch against the journeys accepted so far.
-
-    A batch keeps ids not seen in earlier batches (repeats add nothing),
-    rejects those overlapping a stored journey, folds the rest in id order,
-    and appends outcomes and accepted journeys under its batch id. Feeds
-    arrive in id order, so the result equals the batch admission.
+def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Admit journeys batch by batch with the same outcomes as the batch admission.
+
+    Each batch logs the ids it has not seen before (repeats add nothing).
+    For every traveler it touches, the requests from that traveler's
+    smallest new id onward are decided again, with the traveler's journeys
+    accepted below that id as blockers. When ids arrive in order, only the
+    new requests are decided; an id that arrives late is still placed in id
+    order. Decisions are written under the batch id, and the latest decision
+    per id is the current outcome; the accepted journeys are the current
+    outcomes marked applied.
     """
     home = stream_home(spark, "ingest_journeys", path)
     t = load_tables(spark, path)
     cols = SCHEMAS["journey"].fieldNames()
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        seen = _read_or_empty(spark, f"{home}/outcomes", batch.select("id"))
-        new = batch.dropDuplicates(["id"]).join(seen.select("id"), "id", "left_anti").checkpoint()
-        stored = _read_or_empty(spark, f"{home}/journeys", batch.select(*cols))
-        stored = stored.join(new.select("traveler_id").distinct(), "traveler_id", "left_semi")
+        log = _read_or_empty(spark, f"{home}/log", batch.select(*cols))
+        new = batch.select(*cols).dropDuplicates(["id"]).join(log.select("id"), "id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{home}/log/batch={batch_id}")
+        fresh = spark.read.parquet(f"{home}/log/batch={batch_id}")
+        start = fresh.groupBy("traveler_id").agg(F.min("id").alias("_from"))
+        requests = (spark.read.parquet(f"{home}/log").select(*cols).join(start, "traveler_id")
+                    .filter(F.col("id") >= F.col("_from")).select(*cols))
+        current = _latest(spark, f"{home}/state", batch.select(*cols).withColumn("outcome", F.lit("")))
+        stored = (current.filter(F.col("outcome") == "applied").join(start, "traveler_id")
+                  .filter(F.col("id") < F.col("_from")).select(*cols))
         held: list[DataFrame] = []
-        decided = admit_journeys(t, new, stored, cached=held).checkpoint()
+        decided = admit_journeys(t, requests, stored, cached=held).checkpoint()
         for df in held:
             df.unpersist()
-        decided.filter(F.col("outcome") == "applied").select(*cols).write.mode("overwrite") \
-            .parquet(f"{home}/journeys/batch={batch_id}")
-        decided.select("id", "outcome", "ok", "reason").write.mode("overwrite") \
-            .parquet(f"{home}/outcomes/batch={batch_id}")
+        decided.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .parquet(f"{home}/state/batch={batch_id}")
+
+    _run(stream_table(spark, path, "journey", files_per_trigger), home, admit)
+    return _latest(spark, f"{home}/state", None).select("id", "outcome", "ok", "reason")
 
-    _run(stream_table(spark, path, "journey"), home, admit)
-    return spark.read.parquet(f"{home}/outcomes").select("id", "outcome", "ok", "reason")
+
+def accepted_journeys(spark: SparkSession, path: str) -> DataFrame:
+    """The journey store kept by `stream_ingest_journeys`: current decisions marked applied."""
+    home = stream_home(spark, "ingest_journeys", path)
+    return (_latest(spark, f"{home}/state", None).filter(F.col("outcome") == "applied")
+            .select(*SCHEMAS["journey"].fieldNames()))
+
+
+def _latest(spark: SparkSession, where: str, like: DataFrame | None) -> DataFrame:
+    """The row of the latest batch per id from a folder of per-batch decisions."""
+    try:
+        state = spark.read.parquet(where)
+    except AnalysisException:
+        schema = like.schema if like is not None else "id bigint, outcome string, ok boolean, reason string"
+        return spark.createDataFrame([], schema)
+    return (state.groupBy("id").agg(F.max_by(F.struct(*[c for c in state.columns if c != "id"]), "batch").alias("_r"))
+            .select("id", "_r.*").drop("batch"))
 
 
 # -- keyed request feeds ----------------------------------------------------

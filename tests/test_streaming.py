@@ -49,3 +49,27 @@ def test_price_feed(spark, small_dir):
         changes[row[1]] = changes.get(row[1], 0) + 1
     exp = {(code, price, changes.get(code, 0)) for code, price in final.items()}
     assert as_set(feeds.stream_offer_prices(spark, small_dir)) == exp
+
+
+def test_journey_admission_with_late_ids(spark, small_dir, tmp_path):
+    import os
+    import shutil
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for name in ("traveler", "station"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), folder / f"{name}.parquet")
+    feed = pq.read_table(os.path.join(small_dir, "journey.parquet"))
+    middle = pc.quantile(feed["id"], q=0.5)[0].as_py()
+    # The second half of the ids arrives first, in its own micro-batch.
+    pq.write_table(feed.filter(pc.greater(feed["id"], middle)), folder / "journey_1.parquet")
+    time.sleep(1.1)
+    pq.write_table(feed.filter(pc.less_equal(feed["id"], middle)), folder / "journey_2.parquet")
+    got = as_set(feeds.stream_ingest_journeys(spark, str(folder), files_per_trigger=1))
+    assert got == as_set(ingest.ingest_journeys(load_tables(spark, small_dir)).outcomes)
+    state = os.path.join(feeds.stream_home(spark, "ingest_journeys", str(folder)), "state")
+    assert len([d for d in os.listdir(state) if d.startswith("batch=")]) == 2
