@@ -76,6 +76,13 @@ def stream_station_exits(spark: SparkSession, path: str) -> DataFrame:
 
 # -- journey admission ------------------------------------------------------
 
+LOG_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("traveler_id"), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Admit journeys batch by batch with the same outcomes as the batch admission.
 
@@ -86,29 +93,34 @@ def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: in
     new requests are decided; an id that arrives late is still placed in id
     order. Decisions are written under the batch id, and the latest decision
     per id is the current outcome; the accepted journeys are the current
-    outcomes marked applied.
+    outcomes marked applied. The log and the decisions are partitioned by a
+    hash bucket of the traveler, so a batch reads only the buckets it touches.
     """
     home = stream_home(spark, "ingest_journeys", path)
     t = load_tables(spark, path)
     cols = SCHEMAS["journey"].fieldNames()
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        log = _read_or_empty(spark, f"{home}/log", batch.select(*cols))
-        new = batch.select(*cols).dropDuplicates(["id"]).join(log.select("id"), "id", "left_anti")
-        new.write.mode("overwrite").parquet(f"{home}/log/batch={batch_id}")
+        batch = batch.select(*cols).dropDuplicates(["id"]).withColumn("tb", _bucket()).persist()
+        buckets = [r.tb for r in batch.select("tb").distinct().collect()]
+        log = _read_or_empty(spark, f"{home}/log", batch).filter(F.col("tb").isin(buckets))
+        batch.join(log.select("id"), "id", "left_anti").write.mode("overwrite").partitionBy("tb") \
+            .parquet(f"{home}/log/batch={batch_id}")
+        batch.unpersist()
         fresh = spark.read.parquet(f"{home}/log/batch={batch_id}")
         start = fresh.groupBy("traveler_id").agg(F.min("id").alias("_from"))
-        requests = (spark.read.parquet(f"{home}/log").select(*cols).join(start, "traveler_id")
-                    .filter(F.col("id") >= F.col("_from")).select(*cols))
-        current = _latest(spark, f"{home}/state", batch.select(*cols).withColumn("outcome", F.lit("")))
+        requests = (spark.read.parquet(f"{home}/log").filter(F.col("tb").isin(buckets)).select(*cols)
+                    .join(start, "traveler_id").filter(F.col("id") >= F.col("_from")).select(*cols))
+        like = fresh.select(*cols, "tb").withColumn("outcome", F.lit(""))
+        current = _latest(spark, f"{home}/state", like, buckets)
         stored = (current.filter(F.col("outcome") == "applied").join(start, "traveler_id")
                   .filter(F.col("id") < F.col("_from")).select(*cols))
         held: list[DataFrame] = []
         decided = admit_journeys(t, requests, stored, cached=held).checkpoint()
         for df in held:
             df.unpersist()
-        decided.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{home}/state/batch={batch_id}")
+        decided.withColumn("batch", F.lit(batch_id)).withColumn("tb", _bucket()).write.mode("overwrite") \
+            .partitionBy("tb").parquet(f"{home}/state/batch={batch_id}")
 
     _run(stream_table(spark, path, "journey", files_per_trigger), home, admit)
     return _latest(spark, f"{home}/state", None).select("id", "outcome", "ok", "reason")
@@ -121,14 +133,18 @@ def accepted_journeys(spark: SparkSession, path: str) -> DataFrame:
             .select(*SCHEMAS["journey"].fieldNames()))
 
 
-def _latest(spark: SparkSession, where: str, like: DataFrame | None) -> DataFrame:
+def _latest(spark: SparkSession, where: str, like: DataFrame | None,
+            buckets: list[int] | None = None) -> DataFrame:
     """The row of the latest batch per id from a folder of per-batch decisions."""
     try:
         state = spark.read.parquet(where)
     except AnalysisException:
         schema = like.schema if like is not None else "id bigint, outcome string, ok boolean, reason string"
         return spark.createDataFrame([], schema)
-    return (state.groupBy("id").agg(F.max_by(F.struct(*[c for c in state.columns if c != "id"]), "batch").alias("_r"))
+    if buckets is not None:
+        state = state.filter(F.col("tb").isin(buckets))
+    fields = [c for c in state.columns if c not in ("id", "tb")]
+    return (state.groupBy("id").agg(F.max_by(F.struct(*fields), "batch").alias("_r"))
             .select("id", "_r.*").drop("batch"))
 
 
