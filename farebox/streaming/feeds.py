@@ -104,8 +104,8 @@ def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: in
         batch = batch.select(*cols).dropDuplicates(["id"]).withColumn("tb", _bucket()).persist()
         buckets = [r.tb for r in batch.select("tb").distinct().collect()]
         log = _read_or_empty(spark, f"{home}/log", batch).filter(F.col("tb").isin(buckets))
-        batch.join(log.select("id"), "id", "left_anti").write.mode("overwrite").partitionBy("tb") \
-            .parquet(f"{home}/log/batch={batch_id}")
+        batch.join(log.select("id"), "id", "left_anti").repartition("tb").write.mode("overwrite") \
+            .partitionBy("tb").parquet(f"{home}/log/batch={batch_id}")
         batch.unpersist()
         fresh = spark.read.parquet(f"{home}/log/batch={batch_id}")
         start = fresh.groupBy("traveler_id").agg(F.min("id").alias("_from"))
@@ -119,8 +119,8 @@ def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: in
         decided = admit_journeys(t, requests, stored, cached=held).checkpoint()
         for df in held:
             df.unpersist()
-        decided.withColumn("batch", F.lit(batch_id)).withColumn("tb", _bucket()).write.mode("overwrite") \
-            .partitionBy("tb").parquet(f"{home}/state/batch={batch_id}")
+        decided.withColumn("batch", F.lit(batch_id)).withColumn("tb", _bucket()).repartition("tb") \
+            .write.mode("overwrite").partitionBy("tb").parquet(f"{home}/state/batch={batch_id}")
 
     _run(stream_table(spark, path, "journey", files_per_trigger), home, admit)
     return _latest(spark, f"{home}/state", None).select("id", "outcome", "ok", "reason")
