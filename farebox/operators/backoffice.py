@@ -115,7 +115,7 @@ def set_service_discounts(t: Tables) -> WriteResult:
     """Apply discount requests; the last applied discount per department is stored."""
     depts = t.department.select(F.col("name").alias("service_name"), F.lit(True).alias("_known"))
     r = (feed(t, "service_discount").select("seq", "ts", "service_name", "discount")
-         .join(F.broadcast(depts), "service_name", "left"))
+         .join(t.small_derived(depts, "department"), "service_name", "left"))
     outcome, reason = first_failure(
         (~F.col("discount").between(0, 100), "rejected", "bad_discount"),
         (F.col("_known").isNull(), "rejected", "unknown_service"),
@@ -166,7 +166,7 @@ def ingest_subscriptions(t: Tables) -> WriteResult:
                .select("traveler_id").distinct().withColumn("_open", F.lit(True)))
     r = (feed(t, "new_subscription").select("seq", "ts", "email", "offer_code", "on_date")
          .join(resolve_emails(t), "email", "left")
-         .join(F.broadcast(offers), "offer_code", "left").join(pending, "traveler_id", "left"))
+         .join(t.small_derived(offers, "offer"), "offer_code", "left").join(pending, "traveler_id", "left"))
     unknown = F.col("traveler_id").isNull()
     bad_offer = F.col("_offer_ok").isNull()
     stored_open = F.col("_open").isNotNull()

@@ -80,7 +80,7 @@ def price_bills(t: Tables, keys: DataFrame, journey_price: int = JOURNEY_PRICE)
     """Price arbitrary (traveler_id, year, month) keys with a valid month, decimals kept."""
     keys = keys.select("traveler_id", "year", "month").distinct() \
         .withColumn("day", month_start("year", "month"))
-    months = F.broadcast(keys.select("year", "month").distinct())
+    months = keys.select("year", "month").distinct()
     trips = (t.journey.select("id", "traveler_id", F.year("start_time").alias("year"),
                               F.month("start_time").alias("month"))
              .join(months, ["year", "month"], "left_semi")

@@ -32,6 +32,6 @@ def assign_ids(df: DataFrame, id_col: str, order_col: str, top: DataFrame | int,
                .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .select("_bucket", "_off"))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    return (b.join(F.broadcast(offsets), "_bucket")
+    return (b.join(offsets, "_bucket")
             .withColumn(id_col, (F.lit(int(top)) + F.col("_off") + rank).cast("bigint"))
             .drop("_bucket", "_off"))

@@ -166,6 +166,7 @@ def top_station_pairs(t: Tables, k: int = 100) -> DataFrame:
     freq = kept.groupBy("journeys").agg(F.count("*").alias("_n"))
     above = Window.orderBy(F.desc("journeys")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = freq.select("journeys", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    # `ranks` has one row per distinct kept count: at most k rows.
     return (kept.join(F.broadcast(ranks), "journeys")
             .select("start_station", "end_station", "journeys", "rank")
             .orderBy("rank", "start_station", "end_station"))

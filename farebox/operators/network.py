@@ -115,7 +115,8 @@ def price_trips(t: Tables, trips: DataFrame, start: str = "start_station",
     st = t.small("station").select("id", "zone_id")
     a = st.select(F.col("id").alias("_sa"), F.col("zone_id").alias("_za"))
     b = st.select(F.col("id").alias("_sb"), F.col("zone_id").alias("_zb"))
-    fares = F.broadcast(zone_range_fares(t))
+    # At most (zone ids cited by stations)^2 rows, so as small as the station table.
+    fares = t.small_derived(zone_range_fares(t), "station")
     priced = (trips.join(a, F.col(start) == F.col("_sa"), "left")
               .join(b, F.col(end) == F.col("_sb"), "left")
               .withColumn("lo", F.least("_za", "_zb"))

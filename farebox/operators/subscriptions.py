@@ -49,7 +49,7 @@ def traveler_offers(t: Tables) -> DataFrame:
 def unsold_offers(t: Tables) -> DataFrame:
     """Offers that no subscription of any status refers to; by name."""
     sold = t.subscription.select(F.col("offer_code").alias("code")).distinct()
-    return (t.offer.join(F.broadcast(sold), "code", "left_anti")
+    return (t.offer.join(sold, "code", "left_anti")
             .select("code", F.col("name").alias("offer"))
             .orderBy(F.asc_nulls_last("offer"), "code"))
 
@@ -86,7 +86,7 @@ def stations_near_travelers(t: Tables) -> DataFrame:
     """
     names = (t.station.select("town", F.lower("name").alias("station")).distinct())
     return (t.traveler.select(F.col("id").alias("traveler_id"), "town")
-            .join(F.broadcast(names), "town")
+            .join(t.small_derived(names, "station"), "town")
             .select("traveler_id", "station")
             .orderBy("traveler_id", F.asc_nulls_last("station")))
 

@@ -61,6 +61,10 @@ class Tables:
         df = self[name]
         return F.broadcast(df) if self.is_small(name) else df
 
+    def small_derived(self, df: DataFrame, name: str) -> DataFrame:
+        """`df`, derived from table `name` and no larger, marked for broadcast when that table is small."""
+        return F.broadcast(df) if self.is_small(name) else df
+
     def is_small(self, name: str) -> bool:
         """True when the table has at most BROADCAST_MAX_ROWS rows (counted once per bundle)."""
         if name not in self._small:
