@@ -55,23 +55,30 @@ def _run(stream: DataFrame, home: str, handler, mode: str = "append") -> None:
 
 # -- station exits ----------------------------------------------------------
 
-def stream_station_exits(spark: SparkSession, path: str) -> DataFrame:
+def stream_station_exits(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Running exits per (end station, start date), each journey id once.
 
-    Repeats are dropped by id in the stream's state, the counts are kept in
-    complete mode (bounded by stations x days), and each batch rewrites the
-    result table in full.
+    Repeats are dropped by id in the stream's state and the counts are kept
+    in update mode: each batch writes only the (station, day) counts it
+    changed, under its batch id, and the current count of a key is the one
+    from its latest batch. A late journey updates its own day whenever it
+    arrives.
     """
     home = stream_home(spark, "station_exits", path)
-    counts = (stream_table(spark, path, "journey").dropDuplicates(["id"])
+    counts = (stream_table(spark, path, "journey", files_per_trigger).dropDuplicates(["id"])
               .groupBy("end_station", F.to_date("start_time").alias("day"))
               .agg(F.count("*").alias("exits")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{home}/exits")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{home}/exits/batch={batch_id}")
 
-    _run(counts, home, write, mode="complete")
-    return spark.read.parquet(f"{home}/exits")
+    _run(counts, home, write, mode="update")
+    try:
+        state = spark.read.parquet(f"{home}/exits")
+    except AnalysisException:
+        return spark.createDataFrame([], "end_station bigint, day date, exits bigint")
+    latest = state.groupBy("end_station", "day").agg(F.max_by("exits", "batch").alias("exits"))
+    return latest.select("end_station", "day", "exits")
 
 
 # -- journey admission ------------------------------------------------------

@@ -73,3 +73,25 @@ def test_journey_admission_with_late_ids(spark, small_dir, tmp_path):
     assert got == as_set(ingest.ingest_journeys(load_tables(spark, small_dir)).outcomes)
     state = os.path.join(feeds.stream_home(spark, "ingest_journeys", str(folder)), "state")
     assert len([d for d in os.listdir(state) if d.startswith("batch=")]) == 2
+
+
+def test_station_exits_over_two_batches(spark, small_dir, tmp_path):
+    import os
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "exits"
+    folder.mkdir()
+    feed = pq.read_table(os.path.join(small_dir, "journey.parquet"))
+    middle = pc.quantile(feed["id"], q=0.5)[0].as_py()
+    # The later ids come first; the second batch repeats some of them and adds the earlier days.
+    pq.write_table(feed.filter(pc.greater(feed["id"], middle)), folder / "journey_1.parquet")
+    time.sleep(1.1)
+    pq.write_table(feed.filter(pc.less_equal(feed["id"], middle + 50)), folder / "journey_2.parquet")
+    got = as_set(feeds.stream_station_exits(spark, str(folder), files_per_trigger=1))
+    t = load_tables(spark, small_dir)
+    exp = t.once("journey").groupBy("end_station", F.to_date("start_time").alias("day")).agg(
+        F.count("*").alias("exits"))
+    assert got == as_set(exp)
