@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.llm.token_counts import token_count
+from farebox.llm.toxicity import ToxicityModel, labelled_sample, learn_toxicity, toxicity
 
 
 def count_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -14,3 +16,21 @@ def count_tokens(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.parquet(f"{path}/documents.parquet")
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return docs.select("doc_id", token_count("text", vocabulary).alias("n_tokens"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: one in five, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """Learn toxicity from the labelled documents that aren't held out."""
+    labels = spark.read.parquet(f"{path}/labels.parquet").filter(~held_out())
+    return learn_toxicity(labelled_sample(spark.read.parquet(f"{path}/documents.parquet"), labels))
+
+
+def score_toxicity(spark: SparkSession, path: str) -> DataFrame:
+    """Score every document for toxicity; `held_out` rows took no part in training."""
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity("text", toxicity_model(spark, path)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
