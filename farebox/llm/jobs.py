@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.mixing import mix_sources
+from farebox.llm.packing import pack_documents
 from farebox.llm.token_counts import token_count
 from farebox.llm.toxicity import ToxicityModel, labelled_sample, learn_toxicity, toxicity
 
@@ -34,3 +36,16 @@ def score_toxicity(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.parquet(f"{path}/documents.parquet")
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity("text", toxicity_model(spark, path)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def mix_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Which documents to train on, how often and in which block, with no source used more than twice."""
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    return mix_sources(docs).select("doc_id", "source", "mix_pass", "mix_block", "mix_order")
+
+
+def pack_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens; one row per piece of a document."""
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
