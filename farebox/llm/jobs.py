@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.mixing import mix_sources
+from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.packing import pack_documents
 from farebox.llm.token_counts import token_count
 from farebox.llm.toxicity import ToxicityModel, labelled_sample, learn_toxicity, toxicity
@@ -49,3 +50,8 @@ def pack_sequences(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.parquet(f"{path}/documents.parquet")
     pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def group_near_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Group documents whose runs of five words agree to 80 % or more."""
+    return near_duplicates(spark.read.parquet(f"{path}/documents.parquet"))
