@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
+from farebox.llm.neighbors import nearest
 from farebox.llm.packing import pack_documents
+from farebox.llm.repeats import remove_repeats
 from farebox.llm.token_counts import token_count
 from farebox.llm.toxicity import ToxicityModel, labelled_sample, learn_toxicity, toxicity
 
@@ -48,10 +50,21 @@ def mix_documents(spark: SparkSession, path: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, path: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; one row per piece of a document."""
     docs = spark.read.parquet(f"{path}/documents.parquet")
-    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def group_near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Group documents whose runs of five words agree to 80 % or more."""
     return near_duplicates(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def remove_repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs more than once in the documents."""
+    cut = remove_repeats(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The 20 nearest embeddings of one in twenty, by inner product."""
+    return nearest(spark.read.parquet(f"{path}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
