@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.language_model import score_documents
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.neighbors import nearest
@@ -68,3 +69,8 @@ def remove_repeated_passages(spark: SparkSession, path: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
     """The 20 nearest embeddings of one in twenty, by inner product."""
     return nearest(spark.read.parquet(f"{path}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def score_language(spark: SparkSession, path: str) -> DataFrame:
+    """Score every document by the word sequences of the whole corpus."""
+    return score_documents(spark.read.parquet(f"{path}/documents.parquet"))

@@ -8,6 +8,7 @@ into ranges of this order, and each task fills sequences with its ranges.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -15,45 +16,56 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from farebox.llm.text import slices
 
 DIMENSIONS, BITS = 4, 12
 #: Documents, chosen by a hash of their id, on which the ranges are fitted.
 SAMPLE = 10_000
-#: Encoded pieces of text a task remembers.
-_REMEMBERED = 300_000
+#: Words whose ids a task remembers.
+_REMEMBERED = 400_000
+
+#: How the byte-level vocabulary splits text before merging bytes, and its special token, the last id.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
 class PieceEncoder(dict):
-    """Token ids, as bytes, of a text's pieces, remembered while there is room.
+    """Token ids, as bytes, of words after a space, remembered while there is room.
 
     The tokenizer always begins a token at a space before a visible character,
-    so a text may be cut there and its pieces encoded one by one.
+    so a text may be cut there and its parts encoded one by one.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, ranks: bytes):
         super().__init__()
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self.vocabulary = self._tokenizer.get_vocab_size()
+        tokens = dict(line.split() for line in ranks.splitlines() if line.strip())
+        tokens = {base64.b64decode(token): int(rank) for token, rank in tokens.items()}
+        self.vocabulary = max(tokens.values()) + 2
+        self._tokenizer = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=tokens,
+                                            special_tokens={END_OF_TEXT: self.vocabulary - 1})
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, allowed_special="all"), np.uint32).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[piece] = ids
+        ids = self[word] = self._ids(" " + word)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([self[piece] for piece in re.split(r"(?= \S)", text)]), np.uint32)
+        # Only a space before white space or the end is no place to cut.
+        first, *words = re.split(r" (?=\S)", text) if re.search(r" (?!\S)", text) else text.split(" ")
+        return np.frombuffer(self._ids(first) + b"".join([self[word] for word in words]), np.uint32)
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer)
+def _encoder(ranks: bytes) -> PieceEncoder:
+    return PieceEncoder(ranks)
 
 
 @lru_cache(maxsize=1)
@@ -87,12 +99,12 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def _tokenized(docs: DataFrame, tokenizer: str, end: int, cuts: list[int]) -> DataFrame:
+def _tokenized(docs: DataFrame, ranks: bytes, end: int, cuts: list[int]) -> DataFrame:
     """doc_id, stretch (the number of the range), place (on the curve) and ids of each document."""
     cuts = np.array(cuts, np.int64)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = _encoder(ranks)
         width = np.uint16 if max(encoder.vocabulary, end + 1) <= 1 << 16 else np.uint32
         directions = _directions(max(encoder.vocabulary, end + 1))
         for batch in slices(batches):
@@ -124,10 +136,11 @@ def _fill(waiting: list[tuple], sizes: Iterable[int], number: int) -> Iterator[t
         number += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end: int = 0) -> DataFrame:
     """Pack whole documents into sequences of `length` tokens, a power of two.
 
-    `docs` has doc_id and text; `tokenizer` is the path of a tokenizer file.
+    `docs` has doc_id and text; `vocabulary` is the path of a rank
+    file of byte-level tokens: a base64 token and its id in each line.
     Each document is followed by the id `end`; a null or empty text is just
     that. Documents are cut where a sequence is full. What remains at the end
     of a task fills sequences whose lengths are smaller powers of two, so
@@ -137,17 +150,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int
     it), length, ids (little-endian 32-bit numbers), doc_tokens, sequence_id
     and offset in the sequence.
     """
-    vocabulary = Path(tokenizer).read_text(encoding="utf-8")
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranks = Path(vocabulary).read_bytes()
+    stretches = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step = max(1, docs.count() // SAMPLE)
-    sample = _tokenized(docs.filter(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(step)) == 0), vocabulary, end, [])
-    places = sample.agg(F.percentile_approx("place", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]
-    placed = _tokenized(docs, vocabulary, end, places or [])
+    sample = _tokenized(docs.filter(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(step)) == 0), ranks, end, [])
+    places = sample.agg(F.percentile_approx("place", [i / stretches for i in range(1, stretches)], 10 * stretches)).first()[0]
+    placed = _tokenized(docs, ranks, end, places or [])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        width = np.uint16 if max(_encoder(vocabulary).vocabulary, end + 1) <= 1 << 16 else np.uint32
+        width = np.uint16 if max(_encoder(ranks).vocabulary, end + 1) <= 1 << 16 else np.uint32
         waiting, number = [], None
 
         def rows(pieces: Iterable[tuple]) -> pa.RecordBatch:
@@ -166,5 +179,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int
         rest = sum(len(x[2]) for x in waiting)
         yield rows(_fill(waiting, [1 << b for b in range(length.bit_length(), -1, -1) if rest >> b & 1], number or 0))
 
-    return (placed.repartition(max(1, ranges // 4), "stretch").sortWithinPartitions("stretch", "place", "doc_id")
+    return (placed.repartition(max(1, stretches // 4), "stretch").sortWithinPartitions("stretch", "place", "doc_id")
             .mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

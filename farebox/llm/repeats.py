@@ -127,7 +127,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     anchors = _anchors(docs, length)
     again = anchors.groupBy("gram").count().filter("count > 1").select("gram")
     wanted = anchors.join(again, "gram", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
-    found = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("bytes")).join(wanted, "doc_id")
+    found = (docs.select("doc_id", "text").join(wanted.checkpoint(), "doc_id")
+             .select("doc_id", F.encode("text", "UTF-8").alias("bytes"), "anchors"))
     room = length - GRAM
     at = F.col("anchor.at")
     before = F.substr("bytes", F.greatest(at - room, F.lit(0)) + 1, F.least(at, F.lit(room)))
@@ -177,7 +178,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     another byte of any document, the same one included. All occurrences are
     removed. With `whole_characters`, characters that are only removed in part
     stay. Repeated rows are copies of each other; rows with one doc_id but
-    other texts share their spans.
+    other texts share their spans, and rows without a doc_id are left whole.
 
     Returns the rows of `docs` with `kept` (the remaining bytes), `n_bytes`,
     `n_removed` and `n_spans` (runs removed).
@@ -204,5 +205,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
             yield batch
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return (docs.join(repeated_spans(docs, length), "doc_id", "left").select(*docs.columns, "spans")
+    # With a row for every document this is an inner join, like the one that
+    # finds the spans, and both can use the same shuffle of the texts.
+    spans = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct().join(repeated_spans(docs, length), "doc_id", "left")
+    nameless = docs.filter("doc_id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (docs.join(spans, "doc_id").select(*docs.columns, "spans").unionByName(nameless)
             .mapInArrow(cut, f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long"))
