@@ -46,6 +46,8 @@ def temperature(sources: DataFrame, most_passes: float | None = None, least_entr
         got = sources.agg(F.min("share").alias("least"), F.max("share").alias("most"),
                           F.array(*map(F.sum, powers)).alias("all"),
                           F.array(*(F.sum(p * F.log("share")) for p in powers)).alias("logs")).first()
+        if got["least"] is None:  # no sources
+            return high
         if most_passes is not None:
             # Passes are budget * weight / share, so the smallest source has the most.
             budgets = [budget or a * got["most"] ** (1 - x) for x, a in zip(tried, got["all"])]
