@@ -18,9 +18,10 @@ def to_numeric(x: Column, scale: int = 2, precision: int = 20) -> Column:
 
     The double is first printed with 15 significant digits, then parsed and
     rounded half away from zero; 1.0049999999999997 becomes 1.01, not 1.00.
+    A double too large for a decimal becomes NULL.
     """
     printed = F.format_string("%.14e", x)
-    return F.round(printed.cast(f"decimal(38,18)"), scale).cast(f"decimal({precision},{scale})")
+    return F.round(printed.try_cast("decimal(38,18)"), scale).cast(f"decimal({precision},{scale})")
 
 
 def cents(x: Column) -> Column:

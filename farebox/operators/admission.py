@@ -70,8 +70,7 @@ def first_wins(df: DataFrame, key: list[str], order: list[str], eligible: Column
             .drop("_elig", "_min", "_ord"))
 
 
-def conflict_rounds(df: DataFrame, keys: list[list[str]], order: str, eligible: str,
-                    max_rounds: int = 100_000) -> DataFrame:
+def conflict_rounds(df: DataFrame, keys: list[list[str]], order: str, eligible: str) -> DataFrame:
     """Apply requests with several unique keys in `order`; adds boolean `_applied`.
 
     Only rows with `eligible` true can be applied; an applied row blocks
@@ -82,10 +81,10 @@ def conflict_rounds(df: DataFrame, keys: list[list[str]], order: str, eligible:
     """
     state = (df.withColumn("_applied", F.lit(False))
              .withColumn("_settled", ~F.coalesce(F.col(eligible), F.lit(False)))).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the earliest open row
         open_ = state.filter(~F.col("_settled"))
         if open_.limit(1).count() == 0:
-            break
+            return state.drop("_settled")
         cur, ready, blocked, tmp = state, F.lit(True), F.lit(False), []
         for i, key in enumerate(keys):
             m, tk = f"_m{i}", f"_t{i}"
@@ -100,7 +99,6 @@ def conflict_rounds(df: DataFrame, keys: list[list[str]], order: str, eligible:
         state = (cur.withColumn("_applied", F.col("_applied") | (settle & ~blocked))
                  .withColumn("_settled", F.col("_settled") | settle)
                  .drop(*tmp)).checkpoint()
-    return state.drop("_settled")
 
 
 def sequence_lag(df: DataFrame, key: str, order: list[str], value: str, day: Column) -> DataFrame:

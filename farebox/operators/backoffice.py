@@ -88,7 +88,8 @@ def price_requests(t: Tables) -> DataFrame:
     offers = t.offer.select(F.col("code").alias("offer_code"), F.col("price").alias("_stored"),
                             F.lit(True).alias("_known"))
     r = feed(t, "offer_price").select("seq", "ts", "offer_code", "price").join(offers, "offer_code", "left")
-    overflow = to_numeric(F.col("price"), 2, 38) >= PRICE_LIMIT
+    # Prices of 1e18 and more don't even fit the decimal that they are compared as.
+    overflow = (F.col("price") >= 1e18) | (to_numeric(F.col("price"), 2, 38) >= PRICE_LIMIT)
     outcome, reason = first_failure(
         (F.col("price") <= 0, "rejected", "bad_price"),
         (F.col("_known").isNull(), "rejected", "unknown_offer"),
@@ -202,7 +203,7 @@ def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
          .join(resolve_emails(t), "email", "left").join(bills, key, "left")).checkpoint()
     unknown = F.col("traveler_id").isNull()
     has_bill = F.col("_bill").isNotNull()
-    unfinished = ~has_bill & ((F.col("year") * 12 + F.col("month")) >= (as_of.year * 12 + as_of.month))
+    unfinished = ~has_bill & ((F.col("year") > as_of.year) | ((F.col("year") == as_of.year) & (F.col("month") >= as_of.month)))
     bad_month = ~has_bill & (F.col("year").isNull() | ~F.coalesce(F.col("month").between(1, 12), F.lit(False)))
     to_price = r.filter(~unknown & ~has_bill & ~_fires(unfinished) & ~_fires(bad_month)).select(*key)
     priced = price_bills(t, to_price).select(*key, F.col("amount").alias("_new_amount"),

@@ -170,7 +170,7 @@ def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01
     stored = t.billing.select(*key).distinct().withColumn("_stored", F.lit(True))
     r = requests.join(known, "traveler_id", "left").join(stored, key, "left")
     unknown = F.col("_known").isNull()
-    unfinished = (F.col("year") * 12 + F.col("month")) >= (as_of.year * 12 + as_of.month)
+    unfinished = (F.col("year") > as_of.year) | ((F.col("year") == as_of.year) & (F.col("month") >= as_of.month))
     exists = F.col("_stored").isNotNull()
     bad_month = F.col("year").isNull() | ~F.coalesce(F.col("month").between(1, 12), F.lit(False))
     valid = ~unknown & ~F.coalesce(unfinished, F.lit(False)) & ~exists & ~bad_month

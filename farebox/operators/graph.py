@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) with component = the smallest node of its part.
 
     Min-label propagation along the edges, each round followed by a pointer
     jump (a node takes its label's label), so long chains collapse in a
-    logarithmic number of rounds. Each round is checkpointed.
+    logarithmic number of rounds. Each round is checkpointed; the last one
+    changes nothing.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
     e = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = (e.select(F.col("a").alias("node")).distinct()
               .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
+    while True:
         seen = (e.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("m")))
         step = (labels.join(seen, "node", "left")
@@ -27,6 +27,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = (jump.select("node", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
                   .withColumn("changed", F.col("label") != F.col("old")).drop("old")).checkpoint()
         if labels.filter("changed").limit(1).count() == 0:
-            break
+            return labels.select("node", F.col("label").alias("component"))
         labels = labels.drop("changed")
-    return labels.select("node", F.col("label").alias("component"))

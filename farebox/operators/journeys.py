@@ -35,9 +35,11 @@ def station_daily_traffic(t: Tables) -> DataFrame:
 
 
 def hourly_station_entries(t: Tables) -> DataFrame:
-    """Journeys entering each station per clock hour."""
+    """Journeys entering each station per clock hour, whatever the session's time zone."""
+    at = F.col("start_time")
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
     return (t.once("journey")
-            .groupBy("start_station", F.date_trunc("hour", "start_time").alias("hour"))
+            .groupBy("start_station", hour.alias("hour"))
             .agg(F.count("*").alias("entries"))
             .orderBy("start_station", "hour"))
 

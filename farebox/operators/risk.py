@@ -1,10 +1,8 @@
 """Payment risk: the probability that a bill gets paid.
 
 Features per bill come from the bill itself and from its traveler's
-subscriptions, staff contracts and payment record, aggregated per traveler
-and joined on traveler_id. The payment record uses training bills only,
-leaving the bill itself out, so a bill's own label never leaks into its
-features. A logistic regression is fitted on bills with an even id and a
+subscriptions and staff contracts, aggregated per traveler and joined on
+traveler_id; whether bills were paid is only the label. A logistic regression is fitted on bills with an even id and a
 known label, and every bill with an odd id is scored.
 """
 
@@ -20,10 +18,10 @@ from pyspark.sql import functions as F
 from farebox.sources.tables import Tables
 
 FEATURES = ["amount", "month", "has_discount", "discount", "n_sub", "n_registered", "n_pending",
-            "n_incomplete", "bank_share", "proof_share", "is_staff", "paid_rate", "past_bills"]
+            "n_incomplete", "bank_share", "proof_share", "is_staff"]
 
 
-def _traveler_features(t: Tables, train: DataFrame) -> DataFrame:
+def _traveler_features(t: Tables) -> DataFrame:
     subs = (t.subscription.groupBy("traveler_id").agg(
         F.count("*").alias("n_sub"),
         F.count(F.when(F.col("status") == "Registered", 1)).alias("n_registered"),
@@ -32,8 +30,7 @@ def _traveler_features(t: Tables, train: DataFrame) -> DataFrame:
         F.avg(F.coalesce(F.col("bank_account_provided").cast("double"), F.lit(0.0))).alias("bank_share"),
         F.avg(F.coalesce(F.col("proof_of_address_provided").cast("double"), F.lit(0.0))).alias("proof_share")))
     staff = t.contract.select(F.col("employee_id").alias("traveler_id")).distinct().withColumn("is_staff", F.lit(1.0))
-    record = train.groupBy("traveler_id").agg(F.sum("label").alias("_paid"), F.count("*").alias("_n"))
-    return subs.join(staff, "traveler_id", "full").join(record, "traveler_id", "full")
+    return subs.join(staff, "traveler_id", "full")
 
 
 def bill_features(t: Tables) -> DataFrame:
@@ -41,12 +38,7 @@ def bill_features(t: Tables) -> DataFrame:
     bills = t.billing.select("id", "traveler_id", "amount", "month", "discount_applied",
                              F.col("is_paid").cast("double").alias("label"),
                              (F.col("id") % 2 == 0).alias("is_train"))
-    train = bills.filter(F.col("is_train") & F.col("label").isNotNull())
-    own = F.when(F.col("is_train") & F.col("label").isNotNull(), F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(F.col("is_train") & F.col("label").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    past_n = F.coalesce(F.col("_n"), F.lit(0)) - own_n
-    paid_rate = F.when(past_n > 0, (F.coalesce(F.col("_paid"), F.lit(0.0)) - own) / past_n).otherwise(F.lit(0.5))
-    return (bills.join(_traveler_features(t, train), "traveler_id", "left")
+    return (bills.join(_traveler_features(t), "traveler_id", "left")
             .select("id", "label", "is_train",
                     F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),
                     F.coalesce(F.col("month"), F.lit(0)).cast("double").alias("month"),
@@ -54,8 +46,7 @@ def bill_features(t: Tables) -> DataFrame:
                     F.coalesce(F.col("discount_applied"), F.lit(0)).cast("double").alias("discount"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
                       for c in ("n_sub", "n_registered", "n_pending", "n_incomplete", "bank_share",
-                                "proof_share", "is_staff")],
-                    paid_rate.alias("paid_rate"), past_n.cast("double").alias("past_bills")))
+                                "proof_share", "is_staff")]))
 
 
 def payment_risk_model(t: Tables) -> DataFrame:

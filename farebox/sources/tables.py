@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from farebox.sources.schemas import REPEATED_BY, SCHEMAS
 
@@ -73,16 +72,11 @@ class Tables:
 
 
 def read_table(spark: SparkSession, path: str | None, name: str) -> DataFrame:
-    """Scan one table with its declared schema; an absent file is an empty table."""
+    """Scan one table with its declared schema. Without a path the table is empty; a wrong path is an error."""
     schema = SCHEMAS[name]
     if path is None:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(os.path.join(path, f"{name}.parquet"))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(os.path.join(path, f"{name}.parquet"))
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
