@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,16 +63,55 @@ def find_anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     return place, np.concatenate(grams)[first]
 
 
+def _context(data: memoryview, at: int, start: int, end: int) -> int:
+    """A hash of the bytes from `start` to `end` around the anchor at `at`, as a signed integer."""
+    code = xxhash.xxh3_64_intdigest(data[start:end], at - start)
+    return code - (1 << 64) if code >> 63 else code
+
+
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The anchors of all texts: where they are, hashes of their first bytes and of all bytes a
+    window with this anchor can have, and how far these reach to the left and right."""
+    room = length - GRAM
+
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, starts = _bytes(batch.column("text"))
             place, gram = find_anchors(data, starts, length)
             row = np.searchsorted(starts, place, "right") - 1
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array((place - starts[row]).astype(np.int32)),
-                                   pa.array(gram.view(np.int64))], ["doc_id", "at", "gram"])
+            low, high = np.maximum(place - room, starts[row]), np.minimum(place + length, starts[row + 1])
+            view = memoryview(data)
+            context = [_context(view, *span) for span in zip(place.tolist(), low.tolist(), high.tolist())]
+            yield pa.record_batch(
+                [batch.column("doc_id").take(pa.array(row)), pa.array((place - starts[row]).astype(np.int32)),
+                 pa.array(gram.view(np.int64)), pa.array(context, pa.int64()),
+                 pa.array((place - low).astype(np.int32)), pa.array((high - place).astype(np.int32))],
+                ["doc_id", "at", "gram", "context", "left", "right"])
+
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, at int, gram long, context long, left int, right int")
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, at int, gram long")
+
+def _surroundings(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """The bytes before and after each of `anchors`, which has doc_id, at, gram, context and copies."""
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for text, wanted in zip(batch.column("text").to_pylist(), batch.column("anchors").to_pylist()):
+                data = (text or "").encode()
+                for anchor in wanted:
+                    at = anchor["at"]
+                    low, high = max(at - length + GRAM, 0), min(at + length, len(data))
+                    # Another text with the same doc_id has other bytes there.
+                    if at < high and _context(memoryview(data), at, low, high) == anchor["context"]:
+                        rows.append((anchor["gram"], anchor["context"], anchor["copies"], data[low:at], data[at:high]))
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                  ["gram", "context", "copies", "before", "after"])
+
+    lists = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram", "context", "copies")).alias("anchors"))
+    return (docs.select("doc_id", "text").join(lists, "doc_id").select("text", "anchors")
+            .mapInArrow(read, "gram long, context long, copies long, before binary, after binary"))
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -124,22 +164,18 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Spans of one document may overlap. Documents without repeats are left out.
     """
-    anchors = _anchors(docs, length)
-    again = anchors.groupBy("gram").count().filter("count > 1").select("gram")
-    wanted = anchors.join(again, "gram", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
-    found = (docs.select("doc_id", "text").join(wanted.checkpoint(), "doc_id")
-             .select("doc_id", F.encode("text", "UTF-8").alias("bytes"), "anchors"))
-    room = length - GRAM
-    at = F.col("anchor.at")
-    before = F.substr("bytes", F.greatest(at - room, F.lit(0)) + 1, F.least(at, F.lit(room)))
-    around = (found.select("doc_id", "bytes", F.explode("anchors").alias("anchor"))
-              .select("doc_id", at.alias("at"), F.col("anchor.gram").alias("gram"), before.alias("before"),
-                      F.substr("bytes", at + 1, F.lit(length)).alias("after"))
-              .withColumn("context", F.xxhash64("gram", "before", "after")))
-
-    # Equal surroundings are one suffix, however often they occur.
-    suffixes = (around.groupBy("gram", "context").agg(F.first("before").alias("before"), F.first("after").alias("after"),
-                                                      F.count("*").alias("copies")))
+    anchors = _anchors(docs.filter("doc_id IS NOT NULL"), length)
+    again = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
+             .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")))
+    found = anchors.join(again, "gram").checkpoint()
+
+    # Where all surroundings are equal, everything around the anchors is
+    # repeated. Bytes are compared for the others only, and equal surroundings
+    # are one suffix, however often they occur.
+    differ = (found.filter("differ").groupBy("gram", "context")
+              .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"))
+              .select("first.*", "gram", "context", "copies"))
+    suffixes = _surroundings(docs, differ, length)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def measured(rows: list[dict]) -> list[tuple]:
@@ -165,9 +201,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     reached = (suffixes.repartition("gram").sortWithinPartitions("gram", "after")
                .mapInArrow(scan, "context long, left int, right int"))
-    return (around.select("doc_id", "at", "context").join(reached, "context")
-            .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") - F.col("left")).alias("start"),
-                                                           (F.col("at") + F.col("right")).alias("end"))).alias("spans")))
+    spans = (found.filter(~F.col("differ") & (F.col("left") + F.col("right") >= length)).select("doc_id", "at", "left", "right")
+             .unionByName(found.filter("differ").select("doc_id", "at", "context").join(reached, "context").drop("context")))
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") - F.col("left")).alias("start"),
+                                                               (F.col("at") + F.col("right")).alias("end"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
