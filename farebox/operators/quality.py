@@ -169,25 +169,26 @@ def validate_tables(t: Tables, cached: list[DataFrame] | None = None
     return out
 
 
-def load_and_validate_tables(t: Tables, store: TableStore | None = None,
-                             version: str = "validated") -> DataFrame:
+def load_and_validate_tables(t: Tables, store: TableStore | None = None, inputs: str = "") -> DataFrame:
     """Validate all tables; with a store, publish clean tables and the quarantine.
 
     Returns (table, rows_read, rows_quarantined, rows_clean). With a store,
-    the counts are read back from the published version, so a restarted
-    run rewrites the same outputs and reports the same figures.
+    the counts are read back from it, and tables that were validated from the
+    same `inputs` before are not validated again.
     """
-    held: list[DataFrame] = []
-    parts = validate_tables(t, held)
-    if store is not None:
-        frames = {f"clean_{n}": clean for n, (_, clean, _) in parts.items()}
-        frames["quarantine"] = _union([q for (_, _, q) in parts.values()])
-        store.publish(version, frames)
-        for df in held:
-            df.unpersist()
-        parts = {n: (raw, store.read(version, f"clean_{n}"),
-                     store.read(version, "quarantine").filter(F.col("table") == n))
-                 for n, (raw, _, _) in parts.items()}
+    if store is None:
+        parts = validate_tables(t)
+    else:
+        if store.inputs() != inputs:
+            held: list[DataFrame] = []
+            checked = validate_tables(t, held)
+            frames = {f"clean_{n}": clean for n, (_, clean, _) in checked.items()}
+            frames["quarantine"] = _union([q for (_, _, q) in checked.values()])
+            store.publish(frames, inputs)
+            for df in held:
+                df.unpersist()
+        stored = store.tables()
+        parts = {n: (t[n], stored[f"clean_{n}"], stored["quarantine"].filter(F.col("table") == n)) for n in TABLE_NAMES}
     rows = []
     for n, (raw, clean, quarantine) in parts.items():
         ones = [F.lit(1).alias("r"), F.lit(0).alias("q"), F.lit(0).alias("c")]

@@ -1,45 +1,77 @@
 """Write jobs over a folder of transit tables.
 
-Each job takes (spark, path), runs one batch write operator, publishes the
-changed tables, appended rows and the outcomes as one version of a table
-store under the shared checkpoint folder, and returns the outcomes read
-back from that version. The version is named by the job, the input folder
-and the code, so a job restarted after a stop finds its committed version
-and neither repeats nor loses a request.
+Each job keeps its tables in a store of its own under the shared checkpoint
+folder and returns its outcomes from there. A job that finds its input
+unchanged has nothing to do. Otherwise
+
+* replays (`ingest_*`, histories, validation) are made again from the whole input;
+* request jobs (`set_*`, `settle_bills` and so on) start from the tables they left
+  last time and apply only requests that they have not applied before;
+* the bill run bills only travelers without a bill for the month.
+
+A stopped job has published nothing and can simply be run again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import audit, backoffice, billing, ingest, quality
 from farebox.operators.result import WriteResult
-from farebox.sources.store import TableStore, code_digest, scratch_path
-from farebox.sources.tables import load_tables
+from farebox.operators.tables import append_rows
+from farebox.sources.schemas import SCHEMAS
+from farebox.sources.store import TableStore, input_state, scratch_path
+from farebox.sources.tables import Tables, load_tables
 
 
-def job_store(spark: SparkSession, path: str) -> TableStore:
-    """The store for jobs reading `path`, under spark.checkpoint.dir."""
+def job_store(spark: SparkSession, path: str, job: str) -> TableStore:
+    """The store of one job over the tables in `path`, under spark.checkpoint.dir."""
     key = hashlib.sha256(os.path.abspath(path).encode()).hexdigest()[:12]
-    return TableStore(spark, scratch_path(spark, "store", f"{key}-{code_digest()}"))
+    return TableStore(spark, scratch_path(spark, "store", key, job))
+
 
+def _run(spark: SparkSession, path: str, job: str, op: Callable[[Tables], WriteResult]) -> DataFrame:
+    """Replay the whole input, unless that was done already."""
+    store, inputs = job_store(spark, path, job), input_state(spark, path)
+    if store.inputs() != inputs:
+        result = op(load_tables(spark, path))
+        store.publish({"outcomes": result.outcomes, **result.tables, **result.appends}, inputs)
+        result.release()
+    return store.read("outcomes")
 
-def publish(spark: SparkSession, path: str, job: str, result: WriteResult) -> DataFrame:
-    """Publish a write result as version `job`; return its outcomes."""
-    store = job_store(spark, path)
-    frames = {"outcomes": result.outcomes}
-    frames.update(result.tables)
-    frames.update({f"{name}_appended": df for name, df in result.appends.items()})
-    store.publish(job, frames)
-    result.release()
-    return store.read(job, "outcomes")
 
+def _with_request(requests: DataFrame) -> DataFrame:
+    """Requests with a hash of their content, by which they are known from run to run."""
+    return requests.withColumn("request", F.xxhash64(*requests.columns))
 
-def _run(spark: SparkSession, path: str, job: str, op) -> DataFrame:
-    return publish(spark, path, job, op(load_tables(spark, path)))
+
+def _apply(spark: SparkSession, path: str, job: str, op: Callable[[Tables], WriteResult]) -> DataFrame:
+    """Apply the requests not applied before to the job's current tables; return the outcomes of the whole feed."""
+    store, inputs = job_store(spark, path, job), input_state(spark, path)
+    t = load_tables(spark, path)
+    requests = _with_request(t.change_request)
+    if store.inputs() != inputs:
+        current = store.tables()
+        done = current.pop("outcomes", None)
+        new = requests if done is None else requests.join(done.select("request"), "request", "left_anti")
+        t = t.replace(change_request=new.select(*t.change_request.columns),
+                      **{name: df for name, df in current.items() if name in SCHEMAS})
+        result = op(t)
+        frames = dict(result.tables)
+        for name, rows in result.appends.items():
+            base = t[name] if name in SCHEMAS else current.get(name)
+            frames[name] = rows if base is None else append_rows(base, rows)
+        keys = new.dropDuplicates(["seq"]).select(F.col("seq").alias("_seq"), "request")
+        outcomes = result.outcomes.join(keys, F.col("seq").eqNullSafe(F.col("_seq"))).drop("_seq")
+        frames["outcomes"] = outcomes if done is None else done.unionByName(outcomes)
+        store.publish(frames, inputs)
+        result.release()
+    return store.read("outcomes").join(requests.select("request"), "request", "left_semi").drop("request")
 
 
 def ingest_transport_types(spark: SparkSession, path: str) -> DataFrame:
@@ -89,72 +121,81 @@ def ingest_journeys(spark: SparkSession, path: str) -> DataFrame:
 
 def set_subscription_status(spark: SparkSession, path: str) -> DataFrame:
     """Apply status requests; write subscriptions and status history together."""
-    return _run(spark, path, "set_subscription_status", backoffice.set_subscription_status)
+    return _apply(spark, path, "set_subscription_status", backoffice.set_subscription_status)
 
 
 def set_offer_prices(spark: SparkSession, path: str) -> DataFrame:
     """Apply price requests; write offers and price history together."""
-    return _run(spark, path, "set_offer_prices", backoffice.set_offer_prices)
+    return _apply(spark, path, "set_offer_prices", backoffice.set_offer_prices)
 
 
 def set_service_discounts(spark: SparkSession, path: str) -> DataFrame:
     """Apply department discount requests; write departments."""
-    return _run(spark, path, "set_service_discounts", backoffice.set_service_discounts)
+    return _apply(spark, path, "set_service_discounts", backoffice.set_service_discounts)
 
 
 def close_contracts(spark: SparkSession, path: str) -> DataFrame:
     """Apply contract end requests; write contracts."""
-    return _run(spark, path, "close_contracts", backoffice.close_contracts)
+    return _apply(spark, path, "close_contracts", backoffice.close_contracts)
 
 
 def ingest_subscriptions(spark: SparkSession, path: str) -> DataFrame:
     """Apply new subscription requests; append the new subscriptions."""
-    return _run(spark, path, "ingest_subscriptions", backoffice.ingest_subscriptions)
+    return _apply(spark, path, "ingest_subscriptions", backoffice.ingest_subscriptions)
 
 
 def settle_bills(spark: SparkSession, path: str) -> DataFrame:
     """Apply bill payments, creating missing bills; write billing."""
-    return _run(spark, path, "settle_bills", backoffice.settle_bills)
+    return _apply(spark, path, "settle_bills", backoffice.settle_bills)
 
 
 def hire_employees(spark: SparkSession, path: str) -> DataFrame:
     """Apply hire requests; append contracts and new employees."""
-    return _run(spark, path, "hire_employees", backoffice.hire_employees)
+    return _apply(spark, path, "hire_employees", backoffice.hire_employees)
 
 
 def set_employee_emails(spark: SparkSession, path: str) -> DataFrame:
     """Apply employee email changes; write travelers."""
-    return _run(spark, path, "set_employee_emails", backoffice.set_employee_emails)
+    return _apply(spark, path, "set_employee_emails", backoffice.set_employee_emails)
 
 
-def monthly_bill_run(spark: SparkSession, path: str) -> DataFrame:
-    """Bill January 2024 and append the new bills; a rerun adds nothing."""
-    t = load_tables(spark, path)
-    bills = billing.monthly_bill_run(t)
-    store = job_store(spark, path)
-    store.publish("monthly_bill_run", {"billing_appended": bills})
-    return store.read("monthly_bill_run", "billing_appended")
+def monthly_bill_run(spark: SparkSession, path: str, year: int = 2024, month: int = 1,
+                     as_of: str = "2024-04-01") -> DataFrame:
+    """Bill a month for all travelers not billed yet and append the new bills; returns the month's bills from this job."""
+    store, inputs = job_store(spark, path, "monthly_bill_run"), f"{year}-{month} as of {as_of}: {input_state(spark, path)}"
+    if store.inputs() != inputs:
+        t = load_tables(spark, path)
+        issued = store.tables().get("issued")
+        if issued is not None:
+            unknown = issued.join(t.billing, ["traveler_id", "year", "month"], "left_anti")
+            t = t.replace(billing=append_rows(t.billing, unknown))
+        bills = billing.monthly_bill_run(t, year, month, as_of).checkpoint()
+        store.publish({"billing": append_rows(t.billing, bills),
+                       "issued": bills if issued is None else issued.unionByName(bills)}, inputs)
+    return store.read("issued").filter((F.col("year") == year) & (F.col("month") == month))
+
+
+def _history(spark: SparkSession, path: str, name: str, op: Callable[[Tables], DataFrame]) -> DataFrame:
+    store, inputs = job_store(spark, path, name), input_state(spark, path)
+    if store.inputs() != inputs:
+        store.publish({name: op(load_tables(spark, path))}, inputs)
+    return store.read(name)
 
 
 def capture_status_changes(spark: SparkSession, path: str) -> DataFrame:
-    """The status history of the whole feed, appended to the history table."""
-    t = load_tables(spark, path)
-    store = job_store(spark, path)
-    store.publish("capture_status_changes", {"subscription_status_history_appended": audit.capture_status_changes(t)})
-    return store.read("capture_status_changes", "subscription_status_history_appended")
+    """The status history of the whole feed, kept as the history table."""
+    return _history(spark, path, "subscription_status_history", audit.capture_status_changes)
 
 
 def capture_price_changes(spark: SparkSession, path: str) -> DataFrame:
-    """The price history of the whole feed, appended to the history table."""
-    t = load_tables(spark, path)
-    store = job_store(spark, path)
-    store.publish("capture_price_changes", {"offer_price_history_appended": audit.capture_price_changes(t)})
-    return store.read("capture_price_changes", "offer_price_history_appended")
+    """The price history of the whole feed, kept as the history table."""
+    return _history(spark, path, "offer_price_history", audit.capture_price_changes)
 
 
 def load_and_validate_tables(spark: SparkSession, path: str) -> DataFrame:
     """Validate all tables; write clean tables and the quarantine; return counts."""
-    return quality.load_and_validate_tables(load_tables(spark, path), job_store(spark, path))
+    store = job_store(spark, path, "load_and_validate_tables")
+    return quality.load_and_validate_tables(load_tables(spark, path), store, input_state(spark, path))
 
 
 def offer_price_log(spark: SparkSession, path: str) -> DataFrame:

@@ -1,22 +1,32 @@
-"""A versioned table store on a shared file system.
-
-Writes never overwrite a path a plan may be reading. Each job publishes a
-named version: every changed table goes to ``<root>/<version>/<table>``,
-and a commit record is written last under ``<root>/_commits/<version>``.
-A version whose commit record exists is complete; publishing it again is
-skipped, so a job restarted after a stop neither loses nor repeats work.
-Readers see only committed versions.
+"""The lasting tables of a job on a shared file system.
+
+Every publication is a new version in a folder of its own, so no write touches
+files that a plan may be reading. A row in ``<root>/commits`` is written last:
+readers see the latest version with such a row, and what a stopped job left
+behind is ignored. The row also names the input the version was made from, so a
+job can tell whether there is anything new to do.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+_COMMITS = "number long, version string, inputs string, tables array<string>"
+
+
+def read_if_written(spark: SparkSession, where: str) -> DataFrame | None:
+    """The Parquet files under `where`, or None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(where)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class TableStore:
@@ -24,37 +34,40 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commit_path(self, version: str) -> str:
-        return f"{self.root}/_commits/{version}"
-
-    def committed(self, version: str) -> bool:
-        try:
-            self.spark.read.json(self._commit_path(version)).limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
-
-    def publish(self, version: str, frames: dict[str, DataFrame],
-                partition_by: dict[str, list[str]] | None = None) -> bool:
-        """Write all frames as one version; False when it was already committed."""
-        if self.committed(version):
-            return False
-        partition_by = partition_by or {}
+    def _latest(self) -> Row | None:
+        commits = read_if_written(self.spark, f"{self.root}/commits")
+        return None if commits is None else commits.orderBy(F.desc("number")).first()
+
+    def inputs(self) -> str | None:
+        """What the latest version was made from; None before the first one."""
+        latest = self._latest()
+        return latest and latest["inputs"]
+
+    def publish(self, frames: dict[str, DataFrame], inputs: str) -> None:
+        """Write all frames as the new current tables."""
+        latest = self._latest()
+        number = latest["number"] + 1 if latest else 1
+        version = f"{number}-{uuid.uuid4().hex}"
         for name, df in frames.items():
-            writer = df.write.mode("overwrite")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(f"{self.root}/{version}/{name}")
-        record = self.spark.createDataFrame(
-            [(version, sorted(frames))],
-            T.StructType([T.StructField("version", T.StringType()),
-                          T.StructField("tables", T.ArrayType(T.StringType()))]))
-        record.withColumn("committed_at", F.current_timestamp()) \
-            .coalesce(1).write.mode("overwrite").json(self._commit_path(version))
-        return True
-
-    def read(self, version: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{version}/{name}")
+            df.write.parquet(f"{self.root}/{version}/{name}")
+        (self.spark.createDataFrame([(number, version, inputs, sorted(frames))], _COMMITS)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The current tables by name; none before the first version."""
+        latest = self._latest()
+        return {name: self.spark.read.parquet(f"{self.root}/{latest['version']}/{name}")
+                for name in (latest["tables"] if latest else [])}
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{self._latest()['version']}/{name}")
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes whenever a file under `path` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return f"{state[0]} files, {state[1]}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,15 +81,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for outputs and stream state."""
     return os.path.join(checkpoint_root(spark), "farebox", *parts)
-
-
-def code_digest() -> str:
-    """A short hash of the package's code, so outputs of older code are not reused."""
-    h = hashlib.sha256()
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith((".py", ".sql")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(fh.read())
-    return h.hexdigest()[:12]

@@ -1,7 +1,6 @@
 """Streaming jobs over the journey feed and the back-office request feed.
 
-Each job reads its table folder as a file stream (one table's files picked
-by name), keeps its progress in a checkpoint under spark.checkpoint.dir and
+Each job reads one table, a file or a folder of files, as a stream, keeps its progress in a checkpoint under spark.checkpoint.dir and
 writes each micro-batch idempotently (a batch's output path is keyed by
 its batch id, so a replayed batch overwrites itself). Running the job
 again resumes from the checkpoint: nothing is lost and nothing repeats.
@@ -14,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,28 +21,30 @@ from farebox.operators.audit import price_changes, status_changes
 from farebox.operators.backoffice import price_requests, status_requests
 from farebox.operators.ingest import admit_journeys
 from farebox.sources.schemas import SCHEMAS
-from farebox.sources.store import code_digest, scratch_path
+from farebox.sources.store import read_if_written, scratch_path
 from farebox.sources.tables import Tables, load_tables
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the files of one table in `path`, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream over one table in `path`, with its declared schema.
+
+    The table may be a file, a folder of files, or several of them whose names begin alike.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(f"{path}/{name}*.parquet")
 
 
 def stream_home(spark: SparkSession, job: str, path: str) -> str:
     key = hashlib.sha256(os.path.abspath(path).encode()).hexdigest()[:12]
-    return scratch_path(spark, "streams", job, f"{key}-{code_digest()}")
+    return scratch_path(spark, "streams", job, key)
 
 
-def _read_or_empty(spark: SparkSession, where: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(where)
-    except AnalysisException:
-        return spark.createDataFrame([], like.schema)
+def _before(spark: SparkSession, where: str, batch_id: int) -> DataFrame | None:
+    """What earlier batches wrote. A batch that runs again after a stop must not find its own rows."""
+    written = read_if_written(spark, where)
+    return None if written is None else written.filter(F.col("batch") < batch_id)
 
 
 def _run(stream: DataFrame, home: str, handler, mode: str = "append") -> None:
@@ -70,12 +70,11 @@ def stream_station_exits(spark: SparkSession, path: str, files_per_trigger: int
               .agg(F.count("*").alias("exits")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{home}/exits/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{home}/exits/batch={batch_id}")
 
     _run(counts, home, write, mode="update")
-    try:
-        state = spark.read.parquet(f"{home}/exits")
-    except AnalysisException:
+    state = read_if_written(spark, f"{home}/exits")
+    if state is None:
         return spark.createDataFrame([], "end_station bigint, day date, exits bigint")
     latest = state.groupBy("end_station", "day").agg(F.max_by("exits", "batch").alias("exits"))
     return latest.select("end_station", "day", "exits")
@@ -110,46 +109,43 @@ def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: in
     def admit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*cols).dropDuplicates(["id"]).withColumn("tb", _bucket()).persist()
         buckets = [r.tb for r in batch.select("tb").distinct().collect()]
-        log = _read_or_empty(spark, f"{home}/log", batch).filter(F.col("tb").isin(buckets))
-        batch.join(log.select("id"), "id", "left_anti").repartition("tb").write.mode("overwrite") \
-            .partitionBy("tb").parquet(f"{home}/log/batch={batch_id}")
+        log = _before(spark, f"{home}/log", batch_id)
+        new = batch if log is None else batch.join(log.filter(F.col("tb").isin(buckets)).select("id"), "id", "left_anti")
+        new.repartition("tb").write.mode("overwrite").partitionBy("tb").parquet(f"{home}/log/batch={batch_id}")
         batch.unpersist()
-        fresh = spark.read.parquet(f"{home}/log/batch={batch_id}")
+        fresh = read_if_written(spark, f"{home}/log/batch={batch_id}")
+        if fresh is None:  # nothing but repeats
+            return
         start = fresh.groupBy("traveler_id").agg(F.min("id").alias("_from"))
         requests = (spark.read.parquet(f"{home}/log").filter(F.col("tb").isin(buckets)).select(*cols)
                     .join(start, "traveler_id").filter(F.col("id") >= F.col("_from")).select(*cols))
-        like = fresh.select(*cols, "tb").withColumn("outcome", F.lit(""))
-        current = _latest(spark, f"{home}/state", like, buckets)
-        stored = (current.filter(F.col("outcome") == "applied").join(start, "traveler_id")
-                  .filter(F.col("id") < F.col("_from")).select(*cols))
+        state = _before(spark, f"{home}/state", batch_id)
+        stored = fresh.select(*cols).limit(0) if state is None else (
+            _latest(state.filter(F.col("tb").isin(buckets))).filter(F.col("outcome") == "applied")
+            .join(start, "traveler_id").filter(F.col("id") < F.col("_from")).select(*cols))
         held: list[DataFrame] = []
         decided = admit_journeys(t, requests, stored, cached=held).checkpoint()
         for df in held:
             df.unpersist()
-        decided.withColumn("batch", F.lit(batch_id)).withColumn("tb", _bucket()).repartition("tb") \
+        decided.withColumn("tb", _bucket()).repartition("tb") \
             .write.mode("overwrite").partitionBy("tb").parquet(f"{home}/state/batch={batch_id}")
 
     _run(stream_table(spark, path, "journey", files_per_trigger), home, admit)
-    return _latest(spark, f"{home}/state", None).select("id", "outcome", "ok", "reason")
+    state = read_if_written(spark, f"{home}/state")
+    if state is None:
+        return spark.createDataFrame([], "id bigint, outcome string, ok boolean, reason string")
+    return _latest(state).select("id", "outcome", "ok", "reason")
 
 
 def accepted_journeys(spark: SparkSession, path: str) -> DataFrame:
     """The journey store kept by `stream_ingest_journeys`: current decisions marked applied."""
     home = stream_home(spark, "ingest_journeys", path)
-    return (_latest(spark, f"{home}/state", None).filter(F.col("outcome") == "applied")
+    return (_latest(spark.read.parquet(f"{home}/state")).filter(F.col("outcome") == "applied")
             .select(*SCHEMAS["journey"].fieldNames()))
 
 
-def _latest(spark: SparkSession, where: str, like: DataFrame | None,
-            buckets: list[int] | None = None) -> DataFrame:
-    """The row of the latest batch per id from a folder of per-batch decisions."""
-    try:
-        state = spark.read.parquet(where)
-    except AnalysisException:
-        schema = like.schema if like is not None else "id bigint, outcome string, ok boolean, reason string"
-        return spark.createDataFrame([], schema)
-    if buckets is not None:
-        state = state.filter(F.col("tb").isin(buckets))
+def _latest(state: DataFrame) -> DataFrame:
+    """The row of the latest batch per id from a table of per-batch decisions."""
     fields = [c for c in state.columns if c not in ("id", "tb")]
     return (state.groupBy("id").agg(F.max_by(F.struct(*fields), "batch").alias("_r"))
             .select("id", "_r.*").drop("batch"))
@@ -157,52 +153,51 @@ def _latest(spark: SparkSession, where: str, like: DataFrame | None,
 
 # -- keyed request feeds ----------------------------------------------------
 
-def _keyed_feed(spark: SparkSession, path: str, job: str, kind: str, key: str,
-                settle) -> str:
+def _keyed_feed(spark: SparkSession, path: str, job: str, kind: str, key: str, settle) -> str:
     """Log new requests of one kind, then re-settle every key they touch.
 
-    `settle(tables_with_log_subset)` returns one row per touched key; it is
-    written under the batch id, and the latest batch per key is the current
-    state. Re-settling a key from its whole log makes the result exact
-    whatever order the requests arrive in.
+    `settle(tables_with_log_subset)` returns the state of the touched keys, one
+    row each, and their history of changes. Both are written under the batch id,
+    and the latest batch per key counts. Re-settling a key from its whole log
+    makes the result exact whatever order the requests arrive in.
     """
     home = stream_home(spark, job, path)
     t = load_tables(spark, path)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.filter(F.col("kind") == kind)
-        log = _read_or_empty(spark, f"{home}/log", requests)
-        new = requests.dropDuplicates(["seq"]).join(log.select("seq"), "seq", "left_anti")
+        new = batch.filter(F.col("kind") == kind).dropDuplicates(["seq"])
+        log = _before(spark, f"{home}/log", batch_id)
+        if log is not None:
+            new = new.join(log.select("seq"), "seq", "left_anti")
         new.write.mode("overwrite").parquet(f"{home}/log/batch={batch_id}")
-        log = spark.read.parquet(f"{home}/log").drop("batch")
         touched = spark.read.parquet(f"{home}/log/batch={batch_id}").select(key).distinct()
-        scoped = log.join(touched, key, "left_semi")
-        settle(t.replace(change_request=scoped)).withColumn("batch", F.lit(batch_id)) \
-            .write.mode("overwrite").parquet(f"{home}/state/batch={batch_id}")
+        scoped = spark.read.parquet(f"{home}/log").drop("batch").join(touched, key, "left_semi")
+        state, history = settle(t.replace(change_request=scoped))
+        history.write.mode("overwrite").parquet(f"{home}/history/batch={batch_id}")
+        state.write.mode("overwrite").parquet(f"{home}/state/batch={batch_id}")
 
     _run(stream_table(spark, path, "change_request"), home, step)
     return home
 
 
-def _current(spark: SparkSession, home: str, key: str) -> DataFrame:
-    try:
-        state = spark.read.parquet(f"{home}/state")
-    except AnalysisException:
+def _current(spark: SparkSession, home: str, key: str, table: str = "state") -> DataFrame | None:
+    """The rows of each key from the latest batch that settled it."""
+    rows, state = (read_if_written(spark, f"{home}/{name}") for name in (table, "state"))
+    if rows is None or state is None:
         return None
     latest = state.groupBy(key).agg(F.max("batch").alias("batch"))
-    return state.join(latest, [key, "batch"]).drop("batch")
+    return rows.join(latest, [key, "batch"]).drop("batch")
 
 
-def _settle_status(t: Tables) -> DataFrame:
+def _settle_status(t: Tables) -> tuple[DataFrame, DataFrame]:
     decided = status_requests(t)
     applied = decided.filter(F.col("outcome") == "applied")
     final = applied.groupBy("subscription_id").agg(
         F.max_by("status", F.struct("ts", "seq")).alias("status"))
-    changes = status_changes(t, decided).join(
-        decided.select("seq", "subscription_id"), "seq").groupBy("subscription_id").agg(
-        F.count("*").alias("changes"))
+    history = status_changes(t, decided).join(decided.select("seq", "subscription_id"), "seq")
+    changes = history.groupBy("subscription_id").agg(F.count("*").alias("changes"))
     return final.join(changes, "subscription_id", "left").select(
-        "subscription_id", "status", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"))
+        "subscription_id", "status", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")), history
 
 
 def stream_subscription_status(spark: SparkSession, path: str) -> DataFrame:
@@ -215,24 +210,34 @@ def stream_subscription_status(spark: SparkSession, path: str) -> DataFrame:
     return cur.select("subscription_id", "status", "changes")
 
 
-def _settle_prices(t: Tables) -> DataFrame:
+def status_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The status history kept by `stream_subscription_status`; None before its first batch."""
+    return _current(spark, stream_home(spark, "subscription_status", path), "subscription_id", "history")
+
+
+def _settle_prices(t: Tables) -> tuple[DataFrame, DataFrame]:
     decided = price_requests(t)
     applied = decided.filter(F.col("outcome") == "applied")
     final = applied.groupBy("offer_code").agg(F.max_by("price", F.struct("ts", "seq")).alias("price"))
-    changes = price_changes(t, decided).groupBy("offer_code").agg(F.count("*").alias("changes"))
+    history = price_changes(t, decided)
+    changes = history.groupBy("offer_code").agg(F.count("*").alias("changes"))
     touched = feed(t).select("offer_code").distinct()
     return (touched.join(final, "offer_code", "left").join(changes, "offer_code", "left")
-            .select(F.col("offer_code").alias("code"), "price",
-                    F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
+            .select("offer_code", "price", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"))), history
 
 
 def stream_offer_prices(spark: SparkSession, path: str) -> DataFrame:
     """Current price and number of logged changes of every offer."""
     home = _keyed_feed(spark, path, "offer_prices", "offer_price", "offer_code", _settle_prices)
     offers = load_tables(spark, path).offer.select("code", F.col("price").alias("_stored"))
-    cur = _current(spark, home, "code")
+    cur = _current(spark, home, "offer_code")
     if cur is None:
         return offers.select("code", F.col("_stored").alias("price"), F.lit(0).cast("bigint").alias("changes"))
-    return (offers.join(cur, "code", "left")
+    return (offers.join(cur.withColumnRenamed("offer_code", "code"), "code", "left")
             .select("code", F.coalesce("price", "_stored").alias("price"),
                     F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
+
+
+def price_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The price history kept by `stream_offer_prices`; None before its first batch."""
+    return _current(spark, stream_home(spark, "offer_prices", path), "offer_code", "history")

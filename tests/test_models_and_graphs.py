@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ import feed_model as M
 
 from farebox import load_tables
 from farebox.operators import network, risk
-from farebox.sources.store import TableStore
 
 
 def test_network_components_match_union_find(spark, small_dir):
@@ -51,11 +49,3 @@ def test_payment_risk_auc(spark, data_dir_01):
     labels = t.billing.select("id", F.col("is_paid").cast("double").alias("label")).filter("label IS NOT NULL")
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_paid", labelCol="label").evaluate(scored.join(labels, "id"))
     assert auc >= 0.60
-
-
-def test_store_skips_a_committed_version(spark):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    df = spark.range(3)
-    assert store.publish("v1", {"numbers": df}) is True
-    assert store.publish("v1", {"numbers": spark.range(10)}) is False
-    assert store.read("v1", "numbers").count() == 3

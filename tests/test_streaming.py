@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import feed_model as M
 
 from farebox import load_tables
-from farebox.operators import ingest
+from farebox.operators import audit, ingest
 from farebox.streaming import feeds
 
 
@@ -95,3 +100,34 @@ def test_station_exits_over_two_batches(spark, small_dir, tmp_path):
     exp = t.once("journey").groupBy("end_station", F.to_date("start_time").alias("day")).agg(
         F.count("*").alias("exits"))
     assert got == as_set(exp)
+
+
+@pytest.mark.parametrize("job, home", [
+    (feeds.stream_station_exits, "station_exits"), (feeds.stream_ingest_journeys, "ingest_journeys"),
+    (feeds.stream_subscription_status, "subscription_status"), (feeds.stream_offer_prices, "offer_prices")])
+def test_tables_of_several_files_and_a_stop_before_the_commit(spark, small_dir, tmp_path, job, home):
+    for name in ("traveler", "station", "subscription", "offer"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    for name in ("journey", "change_request"):
+        (tmp_path / f"{name}.parquet").mkdir()
+        table = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), tmp_path / f"{name}.parquet" / "part-0.parquet")
+        pq.write_table(table.slice(half), tmp_path / f"{name}.parquet" / "part-1.parquet")
+    expected = as_set(job(spark, small_dir))
+    assert expected and as_set(job(spark, str(tmp_path))) == expected
+    # Without its commit, the last batch counts as stopped after it wrote its rows, and runs again.
+    commits = os.path.join(feeds.stream_home(spark, home, str(tmp_path)), "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert as_set(job(spark, str(tmp_path))) == expected
+
+
+def test_streams_keep_the_histories(spark, small_dir):
+    feeds.stream_subscription_status(spark, small_dir)
+    feeds.stream_offer_prices(spark, small_dir)
+    t = load_tables(spark, small_dir)
+    for got, expected in ((feeds.status_history(spark, small_dir), audit.capture_status_changes(t)),
+                          (feeds.price_history(spark, small_dir), audit.capture_price_changes(t))):
+        assert as_set(got.select(*expected.columns)) == as_set(expected)
