@@ -34,8 +34,9 @@ def file_order(df: DataFrame, name: str = "seq") -> DataFrame:
 
 def feed(t: Tables, kind: str | None = None) -> DataFrame:
     """Requests of the back-office feed, each seq once, optionally of one kind."""
-    df = t.once("change_request")
-    return df.filter(F.col("kind") == kind) if kind else df
+    if kind:  # repeats are exact copies, so other kinds can go before they are shuffled
+        t = t.replace(change_request=t.change_request.filter(F.col("kind") == kind))
+    return t.once("change_request")
 
 
 def resolve_emails(t: Tables, travelers: DataFrame | None = None) -> DataFrame:
