@@ -183,8 +183,8 @@ def learn_toxicity(texts: DataFrame, most_terms: int = 2000, least_share: float
     `texts` is a bounded sample; see `labelled_sample`. A term occurs in at
     least `least_share` of the toxic texts, and its odds there are
     `least_odds` times those in clean texts; the `most_terms` most frequent
-    such words are kept. Copies, most near copies too, count once. Without texts of both labels
-    the model finds nothing and scores every text near 0.
+    such words are kept. Copies, most near copies too, count once. Without texts of both labels,
+    or without any such word, the model finds nothing and scores every text near 0.
     """
     texts = (texts.filter("toxic IN (0, 1)").withColumn("copy_key", F.arrow_udf(_copy_key, "long")("text"))
              .dropDuplicates(["copy_key", "toxic"]).select("text", "toxic").checkpoint())
@@ -195,6 +195,8 @@ def learn_toxicity(texts: DataFrame, most_terms: int = 2000, least_share: float
     odds = ((F.col("toxic") + 0.5) / (n[1] + 1)) / ((F.col("clean") + 0.5) / (n[0] + 1))
     kept = words.filter((odds >= least_odds) & (F.col("toxic") >= max(4, least_share * n[1])))
     terms = tuple(sorted(r["word"] for r in kept.orderBy(F.desc("toxic"), "word").limit(most_terms).collect()))
+    if not terms:  # too few toxic texts to tell any word apart
+        return ToxicityModel()
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
