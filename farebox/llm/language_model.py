@@ -1,39 +1,79 @@
 """Scoring documents with a stupid-backoff language model of the whole corpus.
 
-The model is a table of n-gram counts, and scoring is a join with it: the
-n-grams of all documents are exploded into rows, meet their counts where both
-are partitioned by the n-gram's hash, and are summed up per document.
+The model is a table of n-gram counts, partitioned by the n-grams' hashes, and
+scoring is a join with it. Most n-grams of a corpus are rare, so a row for each
+would be many times the text. Documents are dealt to slices instead, and a row
+holds all n-grams of one slice that belong to one partition of the counts: it
+goes there, is counted with those of all other slices, and comes back as counts.
+Each word then finds its own, and the scores are summed up per document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.text import mix, word_hashes
+
 #: What each step to a shorter context costs.
 BACKOFF = 0.4
+#: Characters in a slice of documents; as many partitions of the counts are made as slices.
+SLICE = 16_000_000
 
 
-def _positions(docs: DataFrame, order: int) -> DataFrame:
-    """A row for each word: doc_id, at, and g1 to g<order>, the n-grams that end there.
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second bytes and so on, as these compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
-    An n-gram is the hash of its words, and null if it would begin before the text.
-    """
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    rows = (docs.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-            .select("doc_id", "words", F.posexplode("words").alias("at", "word")))
 
-    def gram(n: int) -> Column:
-        return F.when(F.col("at") >= n - 1, F.xxhash64(*(F.get("words", F.col("at") - i) for i in range(n - 1, -1, -1))))
+def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams ending at each word (a row for each n), which of them exist, and the offsets of the texts."""
+    words, offsets = word_hashes(texts)
+    at = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+    grams = np.zeros((order, len(words)), np.uint64)
+    grams[0] = mix(words)
+    for n in range(1, order):
+        grams[n, 1:] = mix(grams[n - 1, :-1] + mix(words[1:] + np.uint64(n)))
+    return grams, at >= np.arange(order)[:, None], offsets
 
-    return rows.select("doc_id", "at", *(gram(n).alias(f"g{n}") for n in range(1, order + 1)))
 
+def _counted(dealt: DataFrame, order: int, parts: int) -> DataFrame:
+    """slice, part and counts: how often the n-grams of a slice occur in the corpus, in order of their hashes."""
 
-def ngram_counts(docs: DataFrame, order: int = 3) -> DataFrame:
-    """gram and n for all runs of 1 to `order` words in all documents."""
-    grams = F.array(*(F.col(f"g{n}") for n in range(1, order + 1)))
-    return (_positions(docs, order).select(F.explode(grams).alias("gram")).filter("gram IS NOT NULL")
-            .groupBy("gram").agg(F.count("*").alias("n")))
+    def explode(docs: pa.Table) -> pa.Table:
+        grams, exist, _ = _ngrams(docs["text"].combine_chunks(), order)
+        grams, times = np.unique(grams[exist], return_counts=True)
+        cuts = np.searchsorted(grams, np.array([(i << 64) // parts for i in range(parts)], np.uint64)).tolist() + [len(grams)]
+        # Distances of sorted hashes are smaller numbers than the hashes.
+        steps = np.diff(grams, prepend=np.uint64(0))
+        rows = [(docs["slice"][0].as_py(), part, int(grams[a]), _pack(steps[a:b]), _pack(times[a:b]))
+                for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        kinds = (pa.int32(), pa.int32(), pa.uint64(), pa.binary(), pa.binary())
+        columns = [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [[]] * 5, kinds)]
+        columns[2] = columns[2].view(pa.int64())
+        return pa.table(columns, ["slice", "part", "first", "steps", "times"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        grams = []
+        for first, steps in zip(rows["first"].to_pylist(), rows["steps"].to_pylist()):
+            steps = _unpack(steps)
+            steps[0] = first & ((1 << 64) - 1)
+            grams.append(np.cumsum(steps, dtype=np.uint64))
+        ends = np.cumsum([len(g) for g in grams])[:-1]
+        times = np.concatenate([_unpack(t) for t in rows["times"].to_pylist()])
+        _, which = np.unique(np.concatenate(grams), return_inverse=True)
+        counts = np.bincount(which, weights=times).astype(np.uint64)[which]
+        return pa.table([rows["slice"], rows["part"], pa.array([_pack(c) for c in np.split(counts, ends)], pa.binary())],
+                        ["slice", "part", "counts"])
+
+    exploded = dealt.groupBy("slice").applyInArrow(explode, "slice int, part int, first long, steps binary, times binary")
+    return exploded.groupBy("part").applyInArrow(count, "slice int, part int, counts binary")
 
 
 def score_documents(docs: DataFrame, order: int = 3, least: int = 2) -> DataFrame:
@@ -49,22 +89,31 @@ def score_documents(docs: DataFrame, order: int = 3, least: int = 2) -> DataFram
     Returns doc_id, n_words and score; null, empty and blank texts have no
     words and a null score. Rows with one doc_id are scored as one document.
     """
-    counts = ngram_counts(docs, order).checkpoint()
-    total = _positions(docs, 1).count()
-    # Each position asks for the counts of its n-grams and of their contexts,
-    # the n-grams that end one word earlier.
-    rows = _positions(docs, order)
-    asked = rows.select("doc_id", F.explode(F.flatten(F.array(*(
-        F.array(F.struct(F.col("at").alias("at"), F.lit(n).alias("size"), F.lit(False).alias("context"), F.col(f"g{n}").alias("gram")),
-                F.struct((F.col("at") + 1).alias("at"), F.lit(n + 1).alias("size"), F.lit(True).alias("context"), F.col(f"g{n}").alias("gram")))
-        for n in range(1, order + 1))))).alias("ask")).select("doc_id", "ask.*")
-    asked = asked.filter(F.col("gram").isNotNull() & (F.col("size") <= order))
-    found = (asked.join(counts, "gram").groupBy("doc_id", "at", "size")
-             .agg(F.max(F.when(~F.col("context"), F.col("n"))).alias("n"), F.max(F.when(F.col("context"), F.col("n"))).alias("before"))
-             .filter(F.col("n").isNotNull() & ((F.col("size") == 1) | (F.col("n") >= least))))
-    best = found.groupBy("doc_id", "at").agg(F.max(F.struct("size", "n", "before")).alias("best"))
-    steps = F.least(F.lit(order), F.col("at") + 1) - F.col("best.size")
-    score = F.log(F.col("best.n") / F.coalesce("best.before", F.lit(max(total, 1)))) + steps * F.log(F.lit(BACKOFF))
-    scores = best.groupBy("doc_id").agg(F.count("*").alias("n_words"), F.avg(score).alias("score"))
-    return (docs.select("doc_id").distinct().join(scores, "doc_id", "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score"))
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SLICE))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("slice"))
+
+    def score(docs: pa.Table, counted: pa.Table) -> pa.Table:
+        grams, exist, offsets = _ngrams(docs["text"].combine_chunks(), order)
+        counts = np.zeros(grams.shape)
+        if exist.any():
+            found = np.concatenate([_unpack(c) for c in counted.sort_by("part")["counts"].to_pylist()])
+            counts[exist] = found[np.unique(grams[exist], return_inverse=True)[1]]
+        length, scores = np.ones(grams.shape[1]), np.log(counts[0])
+        for n in range(1, order):
+            known = np.flatnonzero(exist[n] & (counts[n] >= least))
+            length[known] = n + 1
+            scores[known] = np.log(counts[n, known] / counts[n - 1, known - 1])
+        scores += (exist.sum(axis=0) - length) * np.log(BACKOFF)
+        owner = np.repeat(np.arange(len(docs)), np.diff(offsets))
+        sums = [np.bincount(owner, weights=w, minlength=len(docs)).astype(float) for w in (scores, length == 1)]
+        return pa.table([docs["doc_id"], pa.array(np.diff(offsets)), pa.array(sums[0]), pa.array(sums[1])],
+                        ["doc_id", "n_words", "total", "single"])
+
+    scored = (dealt.groupBy("slice").cogroup(_counted(dealt, order, parts).groupBy("slice"))
+              .applyInArrow(score, "doc_id long, n_words long, total double, single double")
+              .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_words", "total", "single"))).checkpoint())
+    # Single words are measured against all words, whose number is known by now.
+    words = scored.agg(F.sum("n_words")).first()[0] or 1
+    return scored.select("doc_id", "n_words", F.when(F.col("n_words") > 0, (F.col("total") - F.col("single") * F.log(F.lit(float(words))))
+                                                     / F.col("n_words")).alias("score"))
