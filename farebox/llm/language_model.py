@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,35 +22,38 @@ from farebox.llm.text import mix, word_hashes
 BACKOFF = 0.4
 #: Characters in a slice of documents; as many partitions of the counts are made as slices.
 SLICE = 16_000_000
+#: Hashes have so many bits more than the number of n-grams has, up to 64, so at
+#: most one n-gram in 2 ** SPARE is taken for another on average, whatever the corpus's size.
+SPARE = 18
 
 
 def _pack(values: np.ndarray) -> bytes:
     """64-bit numbers with their first bytes together, then their second bytes and so on, as these compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the n-grams ending at each word (a row for each n), which of them exist, and the offsets of the texts."""
+def _ngrams(texts: pa.Array, order: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, of so many bits, of the n-grams ending at each word (a row for each n), which of them exist, and the offsets of the texts."""
     words, offsets = word_hashes(texts)
     at = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
     grams = np.zeros((order, len(words)), np.uint64)
     grams[0] = mix(words)
     for n in range(1, order):
         grams[n, 1:] = mix(grams[n - 1, :-1] + mix(words[1:] + np.uint64(n)))
-    return grams, at >= np.arange(order)[:, None], offsets
+    return grams >> np.uint64(64 - bits), at >= np.arange(order)[:, None], offsets
 
 
-def _counted(dealt: DataFrame, order: int, parts: int) -> DataFrame:
+def _counted(dealt: DataFrame, order: int, parts: int, bits: int) -> DataFrame:
     """slice, part and counts: how often the n-grams of a slice occur in the corpus, in order of their hashes."""
 
     def explode(docs: pa.Table) -> pa.Table:
-        grams, exist, _ = _ngrams(docs["text"].combine_chunks(), order)
+        grams, exist, _ = _ngrams(docs["text"].combine_chunks(), order, bits)
         grams, times = np.unique(grams[exist], return_counts=True)
-        cuts = np.searchsorted(grams, np.array([(i << 64) // parts for i in range(parts)], np.uint64)).tolist() + [len(grams)]
+        cuts = np.searchsorted(grams, np.array([(i << bits) // parts for i in range(parts)], np.uint64)).tolist() + [len(grams)]
         # Distances of sorted hashes are smaller numbers than the hashes.
         steps = np.diff(grams, prepend=np.uint64(0))
         rows = [(docs["slice"][0].as_py(), part, int(grams[a]), _pack(steps[a:b]), _pack(times[a:b]))
@@ -91,10 +95,11 @@ def score_documents(docs: DataFrame, order: int = 3, least: int = 2) -> DataFram
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SLICE))
+    bits = min(64, (order * size // 2).bit_length() + SPARE)  # a word takes two characters at least, with its space
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("slice"))
 
     def score(docs: pa.Table, counted: pa.Table) -> pa.Table:
-        grams, exist, offsets = _ngrams(docs["text"].combine_chunks(), order)
+        grams, exist, offsets = _ngrams(docs["text"].combine_chunks(), order, bits)
         counts = np.zeros(grams.shape)
         if exist.any():
             found = np.concatenate([_unpack(c) for c in counted.sort_by("part")["counts"].to_pylist()])
@@ -110,7 +115,7 @@ def score_documents(docs: DataFrame, order: int = 3, least: int = 2) -> DataFram
         return pa.table([docs["doc_id"], pa.array(np.diff(offsets)), pa.array(sums[0]), pa.array(sums[1])],
                         ["doc_id", "n_words", "total", "single"])
 
-    scored = (dealt.groupBy("slice").cogroup(_counted(dealt, order, parts).groupBy("slice"))
+    scored = (dealt.groupBy("slice").cogroup(_counted(dealt, order, parts, bits).groupBy("slice"))
               .applyInArrow(score, "doc_id long, n_words long, total double, single double")
               .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_words", "total", "single"))).checkpoint())
     # Single words are measured against all words, whose number is known by now.
