@@ -7,7 +7,7 @@ the stored value for the first one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import to_numeric
@@ -70,3 +70,19 @@ def subscription_status_log(t: Tables) -> DataFrame:
     return (capture_status_changes(t).orderBy("modification_datetime", "seq")
             .select(F.col("user_email").alias("email"), F.col("subscription_code").alias("sub"),
                     F.col("modification_datetime").alias("modification"), "old_status", "new_status"))
+
+
+def status_periods(t: Tables) -> DataFrame:
+    """The status of every subscription over time, one row per period without a change.
+
+    The first period has the stored status and no beginning, the last has no end.
+    """
+    from farebox.operators.backoffice import status_requests
+
+    applied = status_requests(t).filter(F.col("outcome") == "applied").select("seq", "ts", "subscription_id", "status", "_stored")
+    changed = _with_previous(applied, "subscription_id", "status").filter(~F.col("status").eqNullSafe(F.col("_before")))
+    stored = t.subscription.select(F.col("id").alias("subscription_id"), "status")
+    in_order = Window.partitionBy("subscription_id").orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("seq"))
+    return (changed.select("subscription_id", "status", "ts", "seq").unionByName(stored, allowMissingColumns=True)
+            .select("subscription_id", F.row_number().over(in_order).alias("period"), "status",
+                    F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to")))

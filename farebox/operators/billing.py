@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farebox.functions.columns import date_lit, month_start, to_numeric, ts_lit
 from farebox.operators.ids import assign_ids
 from farebox.operators.staff import covering_contracts
+from farebox.operators.subscriptions import in_force
 from farebox.sources.tables import Tables
 
 JOURNEY_PRICE = 10
@@ -77,11 +78,20 @@ def price_month(t: Tables, year: int, month: int, journey_price: int = JOURNEY_P
 
 
 def price_bills(t: Tables, keys: DataFrame, journey_price: int = JOURNEY_PRICE) -> DataFrame:
-    """Price arbitrary (traveler_id, year, month) keys with a valid month, decimals kept."""
+    """Price arbitrary (traveler_id, year, month) keys with a valid month, decimals kept.
+
+    Journeys are read only from the first to the last of these months.
+    """
     keys = keys.select("traveler_id", "year", "month").distinct() \
         .withColumn("day", month_start("year", "month"))
     months = keys.select("year", "month").distinct()
-    trips = (t.journey.select("id", "traveler_id", F.year("start_time").alias("year"),
+    low, high = keys.agg(F.min("day"), F.max("day")).first()
+    asked = F.lit(False)
+    if low is not None:
+        _, after = _month_bounds(high.year, high.month)
+        asked = (F.col("start_time") >= ts_lit(low.isoformat())) & (F.col("start_time") < ts_lit(after.isoformat()))
+    trips = (t.journey.filter(asked)
+             .select("id", "traveler_id", F.year("start_time").alias("year"),
                               F.month("start_time").alias("month"))
              .join(months, ["year", "month"], "left_semi")
              .join(keys.select("traveler_id", "year", "month"), ["traveler_id", "year", "month"], "left_semi")
@@ -193,3 +203,26 @@ def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01
     top = t.billing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
     created = assign_ids(created, "id", "seq", top).select(*t.billing.columns)
     return WriteResult(r.select("seq", *outcome_cols(outcome, reason)), {}, {"billing": created})
+
+
+def bill_forecast(t: Tables, month: str | dt.date = "2024-04-01", journey_price: int = JOURNEY_PRICE) -> DataFrame:
+    """What every traveler is expected to pay in a month.
+
+    Subscriptions in force on its first day count at their offers' prices, and
+    journeys by the monthly average of the three months before. The staff
+    discount on the first day applies to both.
+    """
+    first = dt.date.fromisoformat(month) if isinstance(month, str) else month
+    day = date_lit(first)
+    offers = t.small("offer").select(F.col("code").alias("offer_code"), "price", "duration_months")
+    subs = (t.subscription.join(offers, "offer_code").filter(in_force(day))
+            .groupBy("traveler_id").agg(F.sum("price").alias("subscriptions")))
+    since = dt.date(first.year - (first.month <= 3), (first.month - 4) % 12 + 1, 1)
+    trips = (t.journey.filter((F.col("start_time") >= ts_lit(since.isoformat())) & (F.col("start_time") < ts_lit(first.isoformat())))
+             .groupBy("traveler_id").agg((F.count_distinct("id") / 3).alias("journeys")))
+    discounts = covering_contracts(t.contract, t.small("department"), day).select("traveler_id", "discount")
+    known = (t.traveler.select(F.col("id").alias("traveler_id")).distinct().join(subs, "traveler_id", "left")
+             .join(trips, "traveler_id", "left").join(discounts, "traveler_id", "left")
+             .fillna(0.0, ["subscriptions", "journeys"]))
+    expected = (F.col("subscriptions") + journey_price * F.col("journeys")) * (1 - F.coalesce("discount", F.lit(0)) / 100)
+    return known.select("traveler_id", "subscriptions", "journeys", "discount", expected.alias("expected"))

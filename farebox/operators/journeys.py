@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import ts_lit
+from farebox.functions.columns import date_lit, ts_lit
 from farebox.sources.tables import Tables
 
 EPOCH = "1970-01-01 00:00:00"
@@ -198,3 +200,22 @@ def approx_journey_duration_quantiles(t: Tables, accuracy: int = 10_000) -> Data
             .select("type_code", "journeys", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
             .orderBy("type_code"))
+
+
+def station_entry_forecast(t: Tables, first: str | dt.date = "2024-03-25", days: int = 7, weeks: int = 8) -> DataFrame:
+    """Expected journeys from each station on each of the coming days.
+
+    The forecast is the median of the same weekday over the last `weeks`
+    weeks, days without journeys included, so one odd day doesn't move it.
+    """
+    first = dt.date.fromisoformat(first) if isinstance(first, str) else first
+    since = first - dt.timedelta(weeks=weeks)
+    before = F.date_diff(date_lit(first), F.to_date("start_time"))
+    daily = (t.journey.filter((F.col("start_time") >= ts_lit(since.isoformat())) & (F.col("start_time") < ts_lit(first.isoformat())))
+             .groupBy(F.col("start_station").alias("station_id"), before.alias("before")).agg(F.count_distinct("id").alias("n")))
+    seen = daily.groupBy("station_id", F.pmod(-F.col("before"), F.lit(7)).alias("weekday")).agg(F.collect_list("n").alias("n"))
+    counts = F.array_sort(F.concat("n", F.array_repeat(F.lit(0).cast("long"), F.lit(weeks) - F.size("n"))))
+    median = (counts[(weeks - 1) // 2] + counts[weeks // 2]) / 2
+    ahead = t.station.select(F.col("id").alias("station_id")).distinct().withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    return (ahead.withColumn("weekday", F.col("ahead") % 7).join(seen, ["station_id", "weekday"], "left")
+            .select("station_id", F.date_add(date_lit(first), F.col("ahead")).alias("day"), F.coalesce(median, F.lit(0.0)).alias("entries")))

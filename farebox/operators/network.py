@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import ts_lit
 from farebox.sources.tables import Tables
 
 
@@ -111,7 +114,10 @@ def zone_range_fares(t: Tables) -> DataFrame:
 
 def price_trips(t: Tables, trips: DataFrame, start: str = "start_station",
                 end: str = "end_station") -> DataFrame:
-    """Add `fare` to a table of trips: 0 for an unknown station, NULL across a missing zone."""
+    """Add `fare` and the zones `lo` to `hi` to trips.
+
+    The fare is 0 for an unknown station and NULL across a missing zone.
+    """
     st = t.small("station").select("id", "zone_id")
     a = st.select(F.col("id").alias("_sa"), F.col("zone_id").alias("_za"))
     b = st.select(F.col("id").alias("_sb"), F.col("zone_id").alias("_zb"))
@@ -124,7 +130,7 @@ def price_trips(t: Tables, trips: DataFrame, start: str = "start_station",
               .join(fares, ["lo", "hi"], "left"))
     known = F.col("_sa").isNotNull() & F.col("_sb").isNotNull()
     return (priced.withColumn("fare", F.when(known, F.col("fare")).otherwise(F.lit(0.0)))
-            .drop("_sa", "_sb", "_za", "_zb", "lo", "hi"))
+            .drop("_sa", "_sb", "_za", "_zb"))
 
 
 def trip_fares(t: Tables) -> DataFrame:
@@ -165,3 +171,30 @@ def network_components(t: Tables) -> DataFrame:
     return (comp.join(smallest, "component").join(lines_per_station, "station_id")
             .select("station_id", F.col("component_min").alias("component"), "lines")
             .orderBy("station_id"))
+
+
+def best_offers(t: Tables, month: str | dt.date = "2024-03-01") -> DataFrame:
+    """The cheapest way to have paid a month's journeys, for every traveler with one.
+
+    Without an offer all zone fares are paid; with one, its price and the fares
+    of journeys that leave its zones. An offer pays only if it covers something,
+    so only those are compared. Ties go to no offer, then to the lowest code.
+    """
+    first = dt.date.fromisoformat(month) if isinstance(month, str) else month
+    after = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+    trips = (t.journey.filter((F.col("start_time") >= ts_lit(first.isoformat())) & (F.col("start_time") < ts_lit(after.isoformat())))
+             .dropDuplicates(["id"]).join(t.traveler.select(F.col("id").alias("traveler_id")), "traveler_id", "left_semi"))
+    # Summed by zones first: offers are then compared by zone range, not by journey.
+    paid = (price_trips(t, trips).groupBy("traveler_id", "lo", "hi")
+            .agg(F.count("*").alias("journeys"), F.count_if(F.col("fare").isNull()).alias("unpriced"), F.sum("fare").alias("fares")))
+    offers = t.small("offer").select("code", "price", "zone_from", "zone_to")
+    covers = zone_range_fares(t).select("lo", "hi").join(offers, (F.col("zone_from") <= F.col("lo")) & (F.col("hi") <= F.col("zone_to")))
+    saved = (paid.filter("fares > 0").join(covers, ["lo", "hi"]).groupBy("traveler_id", "code", "price")
+             .agg(F.sum("fares").alias("covered")))
+    best = saved.groupBy("traveler_id").agg(F.min(F.struct((F.col("price") - F.col("covered")).alias("more"), "code")).alias("best"))
+    total = paid.groupBy("traveler_id").agg(F.sum("journeys").alias("journeys"), F.sum("unpriced").alias("unpriced"),
+                                            F.coalesce(F.sum("fares"), F.lit(0.0)).alias("fares"))
+    pays = F.col("best.more") < 0
+    return (total.join(best, "traveler_id", "left")
+            .select("traveler_id", "journeys", "unpriced", "fares", F.when(pays, F.col("best.code")).alias("offer_code"),
+                    (F.col("fares") + F.when(pays, F.col("best.more")).otherwise(0.0)).alias("cost")))

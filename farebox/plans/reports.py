@@ -218,3 +218,13 @@ def payment_risk_model(spark: SparkSession, path: str) -> DataFrame:
     from farebox.operators import risk
 
     return risk.payment_risk_model(load_tables(spark, path))
+
+
+def best_offers(spark: SparkSession, path: str) -> DataFrame:
+    """The cheapest way to have paid last month's journeys, per traveler."""
+    return network.best_offers(load_tables(spark, path))
+
+
+def station_entry_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Expected journeys from each station on each day of the coming week."""
+    return journeys.station_entry_forecast(load_tables(spark, path))

@@ -192,6 +192,20 @@ def capture_price_changes(spark: SparkSession, path: str) -> DataFrame:
     return _history(spark, path, "offer_price_history", audit.capture_price_changes)
 
 
+def status_periods(spark: SparkSession, path: str) -> DataFrame:
+    """The status of every subscription over time, kept as a table."""
+    return _history(spark, path, "status_periods", audit.status_periods)
+
+
+def bill_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """What every traveler is expected to pay next month, kept beside the month's total."""
+    def forecast(t: Tables) -> WriteResult:
+        bills = billing.bill_forecast(t).checkpoint()
+        return WriteResult(bills, {"total": bills.agg(F.sum("expected").alias("expected"))}, {})
+
+    return _run(spark, path, "bill_forecast", forecast)
+
+
 def load_and_validate_tables(spark: SparkSession, path: str) -> DataFrame:
     """Validate all tables; write clean tables and the quarantine; return counts."""
     store = job_store(spark, path, "load_and_validate_tables")
