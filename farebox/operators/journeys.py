@@ -42,8 +42,7 @@ def hourly_station_entries(t: Tables) -> DataFrame:
     hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.lit(0), F.lit(0))
     return (t.once("journey")
             .groupBy("start_station", hour.alias("hour"))
-            .agg(F.count("*").alias("entries"))
-            .orderBy("start_station", "hour"))
+            .agg(F.count("*").alias("entries")))
 
 
 def journey_flags(t: Tables) -> DataFrame:
@@ -92,8 +91,7 @@ def traveler_monthly_statement(t: Tables) -> DataFrame:
     return (trips.unionByName(bills).join(people, "traveler_id", "left_semi")
             .groupBy("traveler_id", "year", "month")
             .agg(F.sum("j").cast("bigint").alias("journeys"), F.sum("b").cast("bigint").alias("bills"),
-                 F.sum("amount").alias("billed"), F.sum("u").cast("bigint").alias("unpaid"))
-            .orderBy("traveler_id", "year", "month"))
+                 F.sum("amount").alias("billed"), F.sum("u").cast("bigint").alias("unpaid")))
 
 
 LONG_SPAN_HOURS = 48
@@ -149,8 +147,7 @@ def overlapping_journeys(t: Tables) -> DataFrame:
                   .select("traveler_id", F.least("a_id", "id").alias("a_id"), F.greatest("a_id", "id").alias("id"))
                   .distinct())
     return (short.select("traveler_id", "a_id", "id").unionByName(long_pairs)
-            .select("traveler_id", F.col("a_id").alias("id_a"), F.col("id").alias("id_b"))
-            .orderBy("traveler_id", "id_a", "id_b"))
+            .select("traveler_id", F.col("a_id").alias("id_a"), F.col("id").alias("id_b")))
 
 
 def top_station_pairs(t: Tables, k: int = 100) -> DataFrame:
@@ -183,8 +180,7 @@ def approx_station_daily_travelers(t: Tables, lg_k: int = 14) -> DataFrame:
     can be merged into longer periods with hll_union_agg.
     """
     return (t.journey.groupBy("start_station", F.to_date("start_time").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("traveler_id", lg_k)).alias("travelers"))
-            .orderBy("start_station", "day"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("traveler_id", lg_k)).alias("travelers")))
 
 
 def approx_journey_duration_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
