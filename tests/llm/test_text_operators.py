@@ -103,6 +103,15 @@ def test_language_model_matches_direct_scores(spark):
         assert got[i]["score"] == (pytest.approx(np.mean(scores)) if w else None)
 
 
+def test_language_model_takes_odd_tables(spark, docs):
+    found = {r["doc_id"]: r for r in score_documents(docs).collect()}
+    assert {i: r["n_words"] for i, r in found.items()} == {i: len((t or "").split()) for i, t in enumerate(TEXTS)}
+    assert found[0]["score"] == found[1]["score"]
+    twice = score_documents(docs.filter("doc_id IN (0, 9)").unionByName(docs.filter("doc_id = 0"))).collect()
+    assert {r["doc_id"]: r["n_words"] for r in twice} == {0: 240, 9: 1}
+    assert score_documents(docs.limit(0)).count() == 0
+
+
 def test_fingerprints_follow_edits(docs):
     text = words(5, 400)
     half = text[:len(text) // 2]
