@@ -31,8 +31,8 @@ def test_no_cartesian_product(spark, small_dir, name, f):
     plan = plan_of(f(load_tables(spark, small_dir)))
     assert "CartesianProduct" not in plan
     if "BroadcastNestedLoopJoin" in plan:
-        # Only the zone-range fare table, bounded by the fixed list of zones, may use one.
-        assert name in ("zone_range_fares", "trip_fares", "fare_revenue_by_month")
+        # Only tables of zone ranges, bounded by the fixed lists of zones and offers, may use one.
+        assert name in ("zone_range_fares", "trip_fares", "fare_revenue_by_month", "best_offers")
 
 
 def formatted(df) -> str:
