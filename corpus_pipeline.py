@@ -27,9 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    classes = near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(classes, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows without a doc_id come last in their group, and repeated rows are near
+    duplicates of each other.
+    """
+    # The row numbers have to stay the same each time they are read.
+    rows = docs.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = rows.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
