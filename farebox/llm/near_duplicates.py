@@ -1,10 +1,11 @@
 """Near-duplicate documents: a join on the Jaccard similarity of word shingles.
 
-Candidates come from a MinHash LSH forest. Every tree sorts the texts by a
-sequence of MinHash values; texts under one node of the tree share a prefix of
-it. Prefixes are shortened until a pair at the threshold shares one in some
-tree with the target recall. All candidates are then compared exactly, in
-blocks of bounded size, so that links are counted without listing every pair.
+Candidates come from banded MinHash. Every text gets a fixed number of labels,
+each a hash of a few MinHash values, and texts with an equal label are
+candidates. All labels take equally many values, the most with which a pair at
+the threshold shares a label with the target recall. All candidates are then
+compared exactly, in blocks of bounded size, so that links are counted without
+listing every pair.
 """
 
 from __future__ import annotations
