@@ -91,8 +91,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, confidence: float
     directions = np.random.default_rng(3).normal(size=(size + 1, DIMENSIONS))
 
     def project(x: np.ndarray, query: bool) -> np.ndarray:
-        rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(0, most - (x * x).sum(axis=1)))
-        return np.column_stack((x, rest)) @ directions
+        # Added in order, so that equal vectors are in one place; a matrix product can round them differently.
+        rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(0, most - sum(a * a for a in x.T)))
+        return sum(a[:, None] * direction for a, direction in zip((*x.T, rest), directions))
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
@@ -118,7 +119,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, confidence: float
         return pa.array([[f] if np.isnan(s) else np.flatnonzero(~row) for f, s, row in zip(first, score, far)], pa.list_(pa.int32()))
 
     # Crowded cells and many queries are dealt to blocks, and each pair of blocks is compared in a task.
-    placed = vectors.withColumn("cell", cell_of("x")).checkpoint()
+    # Of equal vectors, a query needs the k with the smallest vec_id besides itself.
+    copy = F.row_number().over(Window.partitionBy("x").orderBy("vec_id"))
+    placed = (vectors.select("vec_id", "x").withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy")
+              .withColumn("cell", cell_of("x")).checkpoint())
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
     asked = max(1, -(-shape["asking"] // CELL))
     stored = (placed.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
@@ -130,16 +134,20 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, confidence: float
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         there = there.sort_values("there_id")
         ids, x = there["there_id"].to_numpy(), np.array(there["there_x"].tolist())
+        # Two scores of a matrix product can be off by this much; those near the bound are added up in order.
+        slack = 4 * size * np.finfo(float).eps * most
         found = []
         for at in range(0, len(asking), 256):
             part = asking.iloc[at:at + 256]
-            scores = np.array(part["x"].tolist()) @ x.T
+            asked_x = np.array(part["x"].tolist())
+            scores = asked_x @ x.T
             scores[part["vec_id"].to_numpy()[:, None] == ids] = -np.inf
             bound = np.maximum(np.nan_to_num(part["score"].to_numpy(float), nan=-np.inf), -np.finfo(float).max)
             if len(ids) > k:  # the k-th largest; equal ones stay until all are ranked
                 bound = np.maximum(bound, np.partition(scores, -k, axis=1)[:, -k])
-            row, column = np.nonzero(scores >= bound[:, None] - 1e-12)
-            part = pd.DataFrame({"query_id": part["vec_id"].to_numpy()[row], "vec_id": ids[column], "score": scores[row, column]})
+            row, column = np.nonzero(scores >= bound[:, None] - slack)
+            exact = sum(a[row] * b[column] for a, b in zip(asked_x.T, x.T))
+            part = pd.DataFrame({"query_id": part["vec_id"].to_numpy()[row], "vec_id": ids[column], "score": exact})
             part = part.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
             found.append(part.groupby("query_id").head(k))
         return pd.concat(found)
@@ -151,16 +159,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, confidence: float
                 .withColumn("asked", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(asked)).cast("int")))
         return sent.groupBy("cell", "part", "asked").cogroup(stored.groupBy("cell", "part", "asked")).applyInPandas(compare, out)
 
-    asking = placed.filter("asks").select("vec_id", "x")
+    asking = vectors.filter("asks").select("vec_id", "x")
     first = _best(search(asking.withColumn("score", F.lit(None).cast("double")).withColumn("cells", cells_near("x", "score"))), k).checkpoint()
     bound = first.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     lowest = F.lit(-float(most) * 4)  # fewer than k so far: every cell may hold one
     again = (asking.join(bound, "vec_id", "left").withColumn("score", F.coalesce("score", lowest))
              .withColumn("cells", cells_near("x", "score")))
     pairs = first.drop("rank").unionByName(search(again))
-    # The reported score is the plain sum over the original components.
-    exact = F.aggregate(F.zip_with("q.x", "v.x", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    best = _best(pairs, k + 5).select("query_id", "vec_id")
-    rescored = (best.join(asking.select(F.col("vec_id").alias("query_id"), "x").alias("q"), "query_id")
-                .join(placed.select("vec_id", "x").alias("v"), "vec_id").select("query_id", "vec_id", exact.alias("score")))
-    return _best(rescored, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    return _best(pairs, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

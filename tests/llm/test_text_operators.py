@@ -84,6 +84,18 @@ def test_neighbors_match_brute_force(spark):
     assert nearest(table.filter("vec_id >= 900"), F.lit(True)).count() == 0
 
 
+def test_equal_neighbors_rank_by_id(spark):
+    rng = np.random.default_rng(1)
+    kinds = rng.normal(size=(5, 48))
+    x = kinds[rng.integers(5, size=203)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found: dict = {}
+    for r in nearest(table, F.col("vec_id") < 131).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    equal = {q: [i for i in np.flatnonzero((x == x[q]).all(axis=1)).tolist() if i != q][:20] for q in range(131)}
+    assert found == equal
+
+
 def test_language_model_matches_direct_scores(spark):
     texts = {1: "a b c a b c a b d", 2: "A b c  x", 3: "", 4: None}
     count: Counter = Counter()
