@@ -6,7 +6,9 @@ content alone, so equal windows have the same anchor at the same place. Only
 suffixes at anchors whose first bytes occur again are sorted. A scan of their
 common prefixes with a stack gives the intervals of suffixes that begin alike;
 in each, the bytes before the anchors tell how far the repeats reach to the
-left, and all occurrences are reported.
+left, and all occurrences are reported. Where very many suffixes begin alike,
+the windows around their anchors are counted instead, which needs no task that
+holds them all.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from farebox.llm.text import mix, slices
 
 #: Bytes that equal anchors have in common at least; a power of two.
 GRAM = 64
+#: Anchors with equal first bytes that are sorted together at most; around more, windows are counted.
+CROWD = 10_000
+#: Windows around an anchor that are first counted as one, by the bytes they share.
+_RUN = 12
 #: Window positions worked on at once; they have to fit in 20 bits with a window's length.
 _BLOCK = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
@@ -159,6 +165,30 @@ def reach(before: list[bytes], after: list[bytes], copies: list[int], length: in
     return out
 
 
+def _counted(suffixes: DataFrame, length: int) -> DataFrame:
+    """How far repeats reach around anchors, as `reach` tells, by counting equal windows.
+
+    Only windows whose run shares its common bytes with another anchor's are
+    counted one by one. Returns context, left and right.
+    """
+    room = length - GRAM
+    suffixes = suffixes.select("context", "copies", F.length("before").alias("at"), F.concat("before", "after").alias("bytes"))
+
+    def again(windows: DataFrame, run: int) -> DataFrame:
+        """Those of windows from `low` bytes before the anchor, and up to run - 1 more, whose common bytes occur again."""
+        high = F.least(F.col("low") + run - 1, F.lit(room))
+        start, size = F.col("at") - F.col("low"), length - high + F.col("low")
+        coded = (windows.filter((start >= 0) & (start + size <= F.length("bytes")))
+                 .select("context", "low", "copies", F.xxhash64(F.substring("bytes", start + 1, size), "low").alias("code")))
+        common = coded.groupBy("code").agg(F.sum("copies").alias("n")).filter("n > 1").select("code")
+        return coded.join(common, "code", "left_semi").select("context", "low")
+
+    runs = again(suffixes.withColumn("low", F.explode(F.sequence(F.lit(0), F.lit(room), F.lit(_RUN)))), _RUN)
+    single = F.explode(F.sequence("low", F.least(F.col("low") + _RUN - 1, F.lit(room))))
+    windows = again(suffixes.join(runs, "context").withColumn("low", single), 1)
+    return windows.groupBy("context").agg(F.max("low").alias("left"), (length - F.min("low")).alias("right"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """doc_id and spans (start and end in bytes) that cover all repeats of `length` bytes.
 
@@ -166,16 +196,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     anchors = _anchors(docs.filter("doc_id IS NOT NULL"), length)
     again = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-             .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")))
+             .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ"), (F.col("n") > CROWD).alias("crowded")))
     found = anchors.join(again, "gram").checkpoint()
 
     # Where all surroundings are equal, everything around the anchors is
     # repeated. Bytes are compared for the others only, and equal surroundings
     # are one suffix, however often they occur.
-    differ = (found.filter("differ").groupBy("gram", "context")
+    differ = (found.filter("differ").groupBy("gram", "context", "crowded")
               .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"))
-              .select("first.*", "gram", "context", "copies"))
-    suffixes = _surroundings(docs, differ, length)
+              .select("first.*", "gram", "context", "copies", "crowded"))
+    suffixes = _surroundings(docs, differ.filter("NOT crowded"), length)
+    crowds = _surroundings(docs, differ.filter("crowded"), length)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def measured(rows: list[dict]) -> list[tuple]:
@@ -200,7 +231,8 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         yield result(measured(group) if group else [])
 
     reached = (suffixes.repartition("gram").sortWithinPartitions("gram", "after")
-               .mapInArrow(scan, "context long, left int, right int"))
+               .mapInArrow(scan, "context long, left int, right int")
+               .unionByName(_counted(crowds, length)))
     spans = (found.filter(~F.col("differ") & (F.col("left") + F.col("right") >= length)).select("doc_id", "at", "left", "right")
              .unionByName(found.filter("differ").select("doc_id", "at", "context").join(reached, "context").drop("context")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") - F.col("left")).alias("start"),

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.llm import repeats
 from farebox.llm.chat import chat_digests, format_chats, read_chats
 from farebox.llm.fingerprints import fingerprint, likeness, with_fingerprints
 from farebox.llm.language_model import BACKOFF, score_documents
@@ -18,7 +19,7 @@ from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates, prefix_length
 from farebox.llm.neighbors import nearest
 from farebox.llm.packing import hilbert_key, pack_documents
-from farebox.llm.repeats import intervals, remove_repeats
+from farebox.llm.repeats import intervals, reach, remove_repeats
 from farebox.llm.token_counts import token_count
 from farebox.llm.toxicity import FuzzyLexicon, ToxicityModel, learn_toxicity, toxicity
 
@@ -69,6 +70,26 @@ def test_repeats_match_brute_force(docs):
         assert (row["n_removed"], row["component"]) == (gone.sum(), "kept")
 
 
+def test_repeats_of_crowded_strings_match_brute_force(spark, monkeypatch):
+    # A phrase too short to be cut between other words, and longer repeats around it.
+    phrase = words(6, 25)
+    texts = [words(200 + i, 40) + f" {phrase} " + words(300 + i, 40) for i in range(40)]
+    texts += [texts[0][60:], texts[1][:-100], texts[2][200:450], texts[3], phrase + words(400, 30), words(401, 30) + phrase, phrase * 3]
+    crowded = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+
+    def reach_of_few(before, *others):
+        assert len(before) <= 5
+        return reach(before, *others)
+
+    monkeypatch.setattr(repeats, "CROWD", 5, raising=False)
+    monkeypatch.setattr(repeats, "reach", reach_of_few)
+    for row in remove_repeats(crowded).collect():
+        text = texts[row["doc_id"]]
+        gone = {j for i in range(len(text) - 199) if seen[text[i:i + 200]] > 1 for j in range(i, i + 200)}
+        assert row["kept"].decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_intervals_hold_all_suffixes_with_a_prefix():
     assert sorted(intervals([2, 3, 3, 1])) == [(0, 3, 2), (0, 4, 1), (1, 3, 3)]
 
