@@ -12,6 +12,7 @@ from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import near_duplicates
 from farebox.llm.neighbors import nearest
 from farebox.llm.packing import pack_documents
+from farebox.llm.personal_data import KINDS, personal_data
 from farebox.llm.repeats import remove_repeats
 from farebox.llm.token_counts import token_count
 from farebox.llm.toxicity import ToxicityModel, labelled_sample, learn_toxicity, toxicity
@@ -74,3 +75,18 @@ def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
 def score_language(spark: SparkSession, path: str) -> DataFrame:
     """Score every document by the word sequences of the whole corpus."""
     return score_documents(spark.read.parquet(f"{path}/documents.parquet"))
+
+
+def find_personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """Where every document has personal data, with counts of the commonest kinds."""
+    docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", personal_data("text").alias("found"))
+    common = KINDS[:4]
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in common]
+    return docs.select("doc_id", *counts, F.sha2(text(of(*common)), 256).alias("base_sha256"), text(F.col("found")).alias("spans"))
