@@ -16,13 +16,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import first_failure, outcome_cols, to_numeric
+from farebox.functions.columns import date_lit, first_failure, outcome_cols, to_numeric
 from farebox.functions.folds import EMAIL_FOLD, HIRE_FOLD, fold_emails, fold_hires
 from farebox.operators.admission import feed, order_key, resolve_emails
 from farebox.operators.billing import price_bills
 from farebox.operators.ids import assign_ids
 from farebox.operators.result import WriteResult
-from farebox.operators.tables import append_rows, fill_defaults, update_rows
+from farebox.operators.tables import fill_defaults
 from farebox.sources.schemas import STATUSES
 from farebox.sources.tables import Tables
 
@@ -72,11 +72,9 @@ def set_subscription_status(t: Tables) -> WriteResult:
 
     r = status_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "subscription_id", "status")
-    new_subs = update_rows(t.subscription, final.select(F.col("subscription_id").alias("id"),
-                                                        F.col("_final").alias("status")), ["id"])
-    out = _outcomes(r, F.col("outcome"), F.col("reason"))
-    return WriteResult(out, {"subscription": new_subs},
-                       {"subscription_status_history": status_changes(t, r)})
+    final = final.select(F.col("subscription_id").alias("id"), F.col("_final").alias("status"))
+    return WriteResult(_outcomes(r, F.col("outcome"), F.col("reason")), {},
+                       {"subscription_status_history": status_changes(t, r)}, updates={"subscription": final})
 
 
 # -- offer prices ------------------------------------------------------------
@@ -104,10 +102,9 @@ def set_offer_prices(t: Tables) -> WriteResult:
 
     r = price_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "offer_code", "price")
-    new_offers = update_rows(t.offer, final.select(F.col("offer_code").alias("code"),
-                                                   F.col("_final").alias("price")), ["code"])
-    out = _outcomes(r, F.col("outcome"), F.col("reason"))
-    return WriteResult(out, {"offer": new_offers}, {"offer_price_history": price_changes(t, r)})
+    final = final.select(F.col("offer_code").alias("code"), F.col("_final").alias("price"))
+    return WriteResult(_outcomes(r, F.col("outcome"), F.col("reason")), {},
+                       {"offer_price_history": price_changes(t, r)}, updates={"offer": final})
 
 
 # -- department discounts ----------------------------------------------------
@@ -121,11 +118,10 @@ def set_service_discounts(t: Tables) -> WriteResult:
         (~F.col("discount").between(0, 100), "rejected", "bad_discount"),
         (F.col("_known").isNull(), "rejected", "unknown_service"),
         (F.col("discount").isNull(), "error", "missing_discount"))
-    r = r.withColumn("outcome", outcome).withColumn("reason", reason)
+    r = r.withColumn("outcome", outcome).withColumn("reason", reason).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "service_name", "discount")
-    new = update_rows(t.department, final.select(F.col("service_name").alias("name"),
-                                                 F.col("_final").alias("discount")), ["name"])
-    return WriteResult(_outcomes(r, outcome, reason), {"department": new})
+    final = final.select(F.col("service_name").alias("name"), F.col("_final").alias("discount"))
+    return WriteResult(_outcomes(r, outcome, reason), updates={"department": final})
 
 
 # -- contract ends -----------------------------------------------------------
@@ -150,12 +146,9 @@ def close_contracts(t: Tables) -> WriteResult:
     outcome, reason = first_failure(
         (unknown, "rejected", "unknown_traveler"), (no_open | F.col("_after"), "rejected", "no_open_contract"),
         (noop, "noop", None), (bad, "error", "end_before_start"))
-    ends = r.filter("_is_first").select(F.col("traveler_id").alias("employee_id"), F.col("on_date").alias("_end"))
-    new = (t.contract.join(ends, "employee_id", "left")
-           .withColumn("date_end", F.when(F.col("date_end").isNull() & F.col("_end").isNotNull(), F.col("_end"))
-                       .otherwise(F.col("date_end")))
-           .select(*t.contract.columns))
-    return WriteResult(_outcomes(r, outcome, reason), {"contract": new})
+    ends = r.filter("_is_first").select(F.col("traveler_id").alias("employee_id"), F.col("on_date").alias("date_end"))
+    ended = t.contract.filter("date_end IS NULL").select("id", "employee_id").join(ends, "employee_id").select("id", "date_end")
+    return WriteResult(_outcomes(r, outcome, reason), updates={"contract": ended})
 
 
 # -- new subscriptions -------------------------------------------------------
@@ -189,53 +182,56 @@ def ingest_subscriptions(t: Tables) -> WriteResult:
 
 # -- bill payments -----------------------------------------------------------
 
-def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
-    """Pay bills, creating a missing bill by the billing formula first.
+BILL_KEY = ["traveler_id", "year", "month"]
+
+
+def find_bills(t: Tables, payments: DataFrame, as_of: Column) -> DataFrame:
+    """Payments with the bill they mean (the lowest id if several), and whether one has to be made (`_priced`)."""
+    bills = t.billing.groupBy(*BILL_KEY).agg(F.min_by(F.struct("id", "amount", "is_paid"), "id").alias("_bill"))
+    year, month = F.year(as_of), F.month(as_of)
+    unfinished = (F.col("year") > year) | ((F.col("year") == year) & (F.col("month") >= month))
+    no_bill = F.col("traveler_id").isNotNull() & F.col("_bill").isNull()
+    return (payments.join(bills, BILL_KEY, "left").withColumn("_unfinished", no_bill & _fires(unfinished))
+            .withColumn("_priced", no_bill & ~F.col("_unfinished") & F.col("year").isNotNull() & _fires(F.col("month").between(1, 12)))).checkpoint()
+
+
+def pay_bills(t: Tables, r: DataFrame) -> WriteResult:
+    """Settle payments from `find_bills`, priced where a bill has to be made (`_new_amount`, `_new_discount`).
 
     The first applied request of a (traveler, year, month) pays the bill;
     later ones find it paid (noop). Other outcomes do not change state.
     """
-    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    key = ["traveler_id", "year", "month"]
-    bills = (t.billing.groupBy(*key)
-             .agg(F.min_by(F.struct("id", "amount", "is_paid"), "id").alias("_bill")))
-    r = (feed(t, "bill_payment").select("seq", "ts", "email", "year", "month")
-         .join(resolve_emails(t), "email", "left").join(bills, key, "left")).checkpoint()
-    unknown = F.col("traveler_id").isNull()
     has_bill = F.col("_bill").isNotNull()
-    unfinished = ~has_bill & ((F.col("year") > as_of.year) | ((F.col("year") == as_of.year) & (F.col("month") >= as_of.month)))
-    bad_month = ~has_bill & (F.col("year").isNull() | ~F.coalesce(F.col("month").between(1, 12), F.lit(False)))
-    to_price = r.filter(~unknown & ~has_bill & ~_fires(unfinished) & ~_fires(bad_month)).select(*key)
-    priced = price_bills(t, to_price).select(*key, F.col("amount").alias("_new_amount"),
-                                             F.col("discount").alias("_new_discount"))
-    r = r.join(priced, key, "left")
-    zero_new = ~has_bill & (F.col("_new_amount") == 0)
-    zero_bill = has_bill & (F.col("_bill.amount") == 0)
-    paid = has_bill & _fires(F.col("_bill.is_paid"))
-    tentative, _ = first_failure((unknown, "rejected", ""), (unfinished, "rejected", ""), (bad_month, "error", ""),
-                                 (zero_new, "noop", ""), (zero_bill, "rejected", ""), (paid, "noop", ""))
-    r = _first_applied(r, key, tentative == "applied").checkpoint()
-    outcome, reason = first_failure(
-        (unknown, "rejected", "unknown_traveler"), (F.col("_after"), "noop", None),
-        (unfinished, "rejected", "unfinished_month"), (bad_month, "error", "bad_month"),
-        (zero_new, "noop", "no_bill"), (zero_bill, "rejected", "zero_bill"), (paid, "noop", None))
+    no_month = ~has_bill & (F.col("year").isNull() | F.col("month").isNull())
+    checks = [(F.col("_unfinished"), "rejected", "unfinished_month"), (no_month, "noop", "no_bill"),
+              (~has_bill & ~F.col("month").between(1, 12), "error", "bad_month"),
+              (~has_bill & (F.col("_new_amount") == 0), "noop", "no_bill"),
+              (has_bill & (F.col("_bill.amount") == 0), "rejected", "zero_bill"), (has_bill & _fires(F.col("_bill.is_paid")), "noop", None)]
+    unknown = (F.col("traveler_id").isNull(), "rejected", "unknown_traveler")
+    r = _first_applied(r, BILL_KEY, first_failure(unknown, *checks)[0] == "applied").checkpoint()
+    outcome, reason = first_failure(unknown, (F.col("_after"), "noop", None), *checks)
     firsts = r.filter("_is_first")
-    pay = firsts.filter(has_bill).select(F.col("_bill.id").alias("id"), F.lit(True).alias("_pay"))
-    updated = (t.billing.join(pay, "id", "left")
-               .withColumn("is_paid", F.when(F.col("_pay"), F.lit(True)).otherwise(F.col("is_paid")))
-               .select(*t.billing.columns))
+    pay = firsts.filter(has_bill).select(F.col("_bill.id").alias("id"), F.lit(True).alias("is_paid"))
+    order = "place" if "place" in r.columns else "seq"
     created = (firsts.filter(~has_bill)
-               .select("seq", *key, F.col("_new_amount").cast("double").alias("amount"),
+               .select(order, *BILL_KEY, F.col("_new_amount").cast("double").alias("amount"),
                        F.lit(True).alias("is_paid"), F.col("_new_discount").alias("discount_applied")))
     top = t.billing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-    created = assign_ids(created, "id", "seq", top).select(*t.billing.columns)
-    out = _outcomes(r, outcome, reason)
-    return WriteResult(out, {"billing": append_rows(updated, created)}, {})
+    created = assign_ids(created, "id", order, top).select(*t.billing.columns)
+    return WriteResult(_outcomes(r, outcome, reason), {}, {"billing": created}, updates={"billing": pay})
+
+
+def settle_bills(t: Tables, as_of: str | dt.date = "2024-04-01") -> WriteResult:
+    """Pay bills, creating a missing bill by the billing formula first."""
+    payments = feed(t, "bill_payment").select("seq", "ts", "email", "year", "month").join(resolve_emails(t), "email", "left")
+    r = find_bills(t, payments, date_lit(as_of))
+    priced = price_bills(t, r.filter("_priced")).select(*BILL_KEY, F.col("amount").alias("_new_amount"), F.col("discount").alias("_new_discount"))
+    return pay_bills(t, r.join(priced, BILL_KEY, "left"))
 
 
 # -- hires -------------------------------------------------------------------
 
-def _login_prefix(login: Column) -> Column:
+def login_prefix(login: Column) -> Column:
     """The last-name part of a login of the form <prefix>_<one character>."""
     n = F.length(login)
     return F.when((n >= 2) & (F.substring(login, -2, 1) == "_"), F.expr("substring(login, 1, length(login) - 2)"))
@@ -261,7 +257,7 @@ def hire_employees(t: Tables) -> WriteResult:
              .select("seq", "ts", "traveler_id", "prefix", "firstname", "has_open", "max_end", "old_login",
                      "on_date", "service_name"))
     held = (t.contract.select("login").distinct()
-            .withColumn("prefix", _login_prefix(F.col("login"))).filter(F.col("prefix").isNotNull()))
+            .withColumn("prefix", login_prefix(F.col("login"))).filter(F.col("prefix").isNotNull()))
     folded = known.groupBy("prefix").cogroup(held.groupBy("prefix")).applyInPandas(fold_hires, HIRE_FOLD)
     folded = folded.checkpoint()
     unknown = r.filter(F.col("traveler_id").isNull()).select(
@@ -319,7 +315,5 @@ def set_employee_emails(t: Tables) -> WriteResult:
     decided = folded.select("seq", "outcome", "reason").unionByName(unknown)
     final = (folded.filter(F.col("outcome") == "applied")
              .join(r.select("seq", "ts"), "seq")
-             .groupBy("traveler_id").agg(F.max_by("email", order_key(*ORDER)).alias("_new")))
-    new = (t.traveler.join(final.withColumnRenamed("traveler_id", "id"), "id", "left")
-           .withColumn("email", F.coalesce("_new", "email")).select(*t.traveler.columns))
-    return WriteResult(decided.select("seq", *outcome_cols(F.col("outcome"), F.col("reason"))), {"traveler": new})
+             .groupBy(F.col("traveler_id").alias("id")).agg(F.max_by("email", order_key(*ORDER)).alias("email")))
+    return WriteResult(decided.select("seq", *outcome_cols(F.col("outcome"), F.col("reason"))), updates={"traveler": final})

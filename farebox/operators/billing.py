@@ -47,8 +47,8 @@ def subscription_charges(t: Tables) -> DataFrame:
             .agg(to_numeric(F.sum("price")).alias("subscription_charge")))
 
 
-def _finish(df: DataFrame, journey_price: int) -> DataFrame:
-    """Charges and discount to the rounded amount."""
+def finish_bills(df: DataFrame, journey_price: int = JOURNEY_PRICE) -> DataFrame:
+    """Bills from the number of journeys, the subscription charge and the discount."""
     j = (F.coalesce(F.col("journeys"), F.lit(0)) * journey_price).cast(MONEY)
     s = F.coalesce(F.col("subscription_charge"), F.lit(0).cast(MONEY))
     keep = (F.lit(100) - F.coalesce(F.col("discount"), F.lit(0))).cast("decimal(3,0)")
@@ -74,34 +74,39 @@ def price_month(t: Tables, year: int, month: int, journey_price: int = JOURNEY_P
     priced = (trav.join(trips, "traveler_id", "left")
               .join(subscription_charges(t), "traveler_id", "left")
               .join(disc, "traveler_id", "left"))
-    return _finish(priced, journey_price)
+    return finish_bills(priced, journey_price)
 
 
-def price_bills(t: Tables, keys: DataFrame, journey_price: int = JOURNEY_PRICE) -> DataFrame:
-    """Price arbitrary (traveler_id, year, month) keys with a valid month, decimals kept.
+def bill_journeys(t: Tables, keys: DataFrame) -> DataFrame:
+    """Distinct journeys of arbitrary (traveler_id, year, month) keys with a valid month.
 
     Journeys are read only from the first to the last of these months.
     """
-    keys = keys.select("traveler_id", "year", "month").distinct() \
-        .withColumn("day", month_start("year", "month"))
     months = keys.select("year", "month").distinct()
-    low, high = keys.agg(F.min("day"), F.max("day")).first()
+    low, high = months.agg(F.min(month_start("year", "month")), F.max(month_start("year", "month"))).first()
     asked = F.lit(False)
     if low is not None:
         _, after = _month_bounds(high.year, high.month)
         asked = (F.col("start_time") >= ts_lit(low.isoformat())) & (F.col("start_time") < ts_lit(after.isoformat()))
-    trips = (t.journey.filter(asked)
+    return (t.journey.filter(asked)
              .select("id", "traveler_id", F.year("start_time").alias("year"),
                               F.month("start_time").alias("month"))
              .join(months, ["year", "month"], "left_semi")
              .join(keys.select("traveler_id", "year", "month"), ["traveler_id", "year", "month"], "left_semi")
              .groupBy("traveler_id", "year", "month").agg(F.count_distinct("id").alias("journeys")))
+
+
+def price_bills(t: Tables, keys: DataFrame, journey_price: int = JOURNEY_PRICE) -> DataFrame:
+    """Price arbitrary (traveler_id, year, month) keys with a valid month, decimals kept."""
+    keys = keys.select("traveler_id", "year", "month").distinct() \
+        .withColumn("day", month_start("year", "month"))
+    trips = bill_journeys(t, keys)
     disc = covering_contracts(t.contract, t.small("department"), F.col("day"),
                               keys=keys.select("traveler_id", "day")).select("traveler_id", "day", "discount")
     priced = (keys.join(trips, ["traveler_id", "year", "month"], "left")
               .join(subscription_charges(t), "traveler_id", "left")
               .join(disc, ["traveler_id", "day"], "left"))
-    return _finish(priced, journey_price)
+    return finish_bills(priced, journey_price)
 
 
 def compute_bills(t: Tables, year: int = 2024, month: int = 1,

@@ -178,7 +178,9 @@ def settle_model(path: str, as_of: dt.date = dt.date(2024, 4, 1)):
             if r["year"] is not None and r["month"] is not None and \
                     r["year"] * 12 + r["month"] >= as_of.year * 12 + as_of.month:
                 out[r["seq"]] = ("rejected", "unfinished_month")
-            elif r["year"] is None or r["month"] is None or not 1 <= r["month"] <= 12:
+            elif r["year"] is None or r["month"] is None:
+                out[r["seq"]] = ("rejected", "unfinished_month") if r["year"] is not None and r["year"] > as_of.year else ("noop", "no_bill")
+            elif not 1 <= r["month"] <= 12:
                 out[r["seq"]] = ("error", "bad_month")
             else:
                 amount, _ = bill_amount(path, tid, r["year"], r["month"])

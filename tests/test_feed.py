@@ -29,7 +29,7 @@ def test_status(spark, folder):
     res = backoffice.set_subscription_status(t)
     assert outcomes(res.outcomes) == exp
     assert sorted(tuple(r) for r in audit.capture_status_changes(t).collect()) == sorted(log)
-    stored = {r.id: r.status for r in res.tables["subscription"].collect()}
+    stored = {r.id: r.status for r in res.applied_to(t).subscription.collect()}
     assert stored == final
 
 
@@ -39,21 +39,23 @@ def test_prices(spark, folder):
     res = backoffice.set_offer_prices(t)
     assert outcomes(res.outcomes) == exp
     assert sorted(tuple(r) for r in audit.capture_price_changes(t).collect()) == sorted(log)
-    assert {r.code: r.price for r in res.tables["offer"].collect()} == final
+    assert {r.code: r.price for r in res.applied_to(t).offer.collect()} == final
 
 
 def test_discounts(spark, folder):
     exp, final = M.discount_model(folder)
-    res = backoffice.set_service_discounts(load_tables(spark, folder))
+    t = load_tables(spark, folder)
+    res = backoffice.set_service_discounts(t)
     assert outcomes(res.outcomes) == exp
-    assert {r.name: r.discount for r in res.tables["department"].collect()} == final
+    assert {r.name: r.discount for r in res.applied_to(t).department.collect()} == final
 
 
 def test_contract_ends(spark, folder):
     exp, contracts = M.close_model(folder)
-    res = backoffice.close_contracts(load_tables(spark, folder))
+    t = load_tables(spark, folder)
+    res = backoffice.close_contracts(t)
     assert outcomes(res.outcomes) == exp
-    assert sorted((r.id, r.date_end) for r in res.tables["contract"].collect()) == \
+    assert sorted((r.id, r.date_end) for r in res.applied_to(t).contract.collect()) == \
         sorted((c["id"], c["date_end"]) for c in contracts)
 
 
@@ -78,6 +80,7 @@ def test_hires(spark, folder):
 
 def test_email_changes(spark, folder):
     exp, final = M.email_model(folder)
-    res = backoffice.set_employee_emails(load_tables(spark, folder))
+    t = load_tables(spark, folder)
+    res = backoffice.set_employee_emails(t)
     assert outcomes(res.outcomes) == exp
-    assert {r.id: r.email for r in res.tables["traveler"].collect()} == final
+    assert {r.id: r.email for r in res.applied_to(t).traveler.collect()} == final
