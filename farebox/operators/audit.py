@@ -7,13 +7,16 @@ the stored value for the first one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import to_numeric
 from farebox.operators.admission import sequence_lag
+from farebox.sources.schemas import SCHEMAS, key_column
 from farebox.sources.tables import Tables
 
+CHANGING_TABLES = ("traveler", "subscription", "offer", "contract", "department", "billing")
+
 ORDER = ["ts", "seq"]
 
 
@@ -72,17 +75,54 @@ def subscription_status_log(t: Tables) -> DataFrame:
                     F.col("modification_datetime").alias("modification"), "old_status", "new_status"))
 
 
-def status_periods(t: Tables) -> DataFrame:
+def real_status_changes(decided: DataFrame) -> DataFrame:
+    """Applied status requests that really changed a status: subscription_id, status, ts, seq."""
+    applied = decided.filter(F.col("outcome") == "applied").select("seq", "ts", "subscription_id", "status", "_stored")
+    changed = _with_previous(applied, "subscription_id", "status").filter(~F.col("status").eqNullSafe(F.col("_before")))
+    return changed.select("subscription_id", "status", "ts", "seq")
+
+
+def status_periods(t: Tables, changed: DataFrame | None = None) -> DataFrame:
     """The status of every subscription over time, one row per period without a change.
 
     The first period has the stored status and no beginning, the last has no end.
+    `changed` are the real changes so far; without it, those of the request feed.
     """
     from farebox.operators.backoffice import status_requests
 
-    applied = status_requests(t).filter(F.col("outcome") == "applied").select("seq", "ts", "subscription_id", "status", "_stored")
-    changed = _with_previous(applied, "subscription_id", "status").filter(~F.col("status").eqNullSafe(F.col("_before")))
+    changed = real_status_changes(status_requests(t)) if changed is None else changed
     stored = t.subscription.select(F.col("id").alias("subscription_id"), "status")
     in_order = Window.partitionBy("subscription_id").orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("seq"))
     return (changed.select("subscription_id", "status", "ts", "seq").unionByName(stored, allowMissingColumns=True)
             .select("subscription_id", F.row_number().over(in_order).alias("period"), "status",
                     F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to")))
+
+
+def table_changes(before: Tables, after: Tables, names: tuple[str, ...] = CHANGING_TABLES) -> DataFrame:
+    """Every value that differs between two versions of the tables, whatever changed it.
+
+    Rows are matched by their first column. A row that is new or gone is one
+    change, of that column. Null equals only null; values are given as text,
+    prices with two decimals.
+    """
+    found = None
+    for name in names:
+        key = key_column(name)
+        columns = [f.name for f in SCHEMAS[name].fields]
+
+        def text(side: str, column: str, name: str = name) -> Column:
+            value = F.col(f"{side}.{column}")
+            return (to_numeric(value, 2, 38) if SCHEMAS[name][column].dataType.typeName() == "double" else value).cast("string")
+
+        def change(column: str) -> Column:
+            return F.struct(F.lit(column).alias("column"), text("a", column).alias("old_value"), text("b", column).alias("new_value"))
+
+        a, b = F.struct(*columns).alias("a"), F.struct(*columns).alias("b")
+        rows = before[name].select(F.col(key).alias("k"), a).join(after[name].select(F.col(key).alias("k"), b), "k", "full")
+        differ = [F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), change(c)) for c in columns[1:]]
+        one_side = F.col("a").isNull() | F.col("b").isNull()
+        rows = rows.filter(~F.col("a").eqNullSafe(F.col("b"))).select(
+            F.lit(name).alias("table"), F.col("k").cast("string").alias("row_key"),
+            F.inline(F.when(one_side, F.array(change(key))).otherwise(F.array_compact(F.array(*differ)))))
+        found = rows if found is None else found.unionByName(rows)
+    return found

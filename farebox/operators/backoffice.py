@@ -68,13 +68,13 @@ def status_requests(t: Tables) -> DataFrame:
 
 def set_subscription_status(t: Tables) -> WriteResult:
     """Apply status requests; the last applied status per subscription is stored."""
-    from farebox.operators.audit import status_changes
+    from farebox.operators.audit import real_status_changes, status_changes
 
     r = status_requests(t).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "subscription_id", "status")
     final = final.select(F.col("subscription_id").alias("id"), F.col("_final").alias("status"))
     return WriteResult(_outcomes(r, F.col("outcome"), F.col("reason")), {},
-                       {"subscription_status_history": status_changes(t, r)}, updates={"subscription": final})
+                       {"subscription_status_history": status_changes(t, r), "subscription_status_change": real_status_changes(r)}, updates={"subscription": final})
 
 
 # -- offer prices ------------------------------------------------------------
@@ -120,7 +120,7 @@ def set_service_discounts(t: Tables) -> WriteResult:
         (F.col("discount").isNull(), "error", "missing_discount"))
     r = r.withColumn("outcome", outcome).withColumn("reason", reason).checkpoint()
     final = _last_applied(r.filter(F.col("outcome") == "applied"), "service_name", "discount")
-    final = final.select(F.col("service_name").alias("name"), F.col("_final").alias("discount"))
+    final = final.select(F.col("service_name").alias("name"), F.col("_final").alias("discount")).join(t.department.select("id", "name"), "name").select("id", "discount")
     return WriteResult(_outcomes(r, outcome, reason), updates={"department": final})
 
 

@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import date_lit, month_start, to_numeric, ts_lit
+from farebox.functions.columns import date_lit, first_failure, month_start, outcome_cols, to_numeric, ts_lit
 from farebox.operators.ids import assign_ids
+from farebox.operators.result import WriteResult
 from farebox.operators.staff import covering_contracts
 from farebox.operators.subscriptions import in_force
 from farebox.sources.tables import Tables
@@ -167,47 +168,39 @@ def unpaid_bills(t: Tables) -> DataFrame:
 
 
 def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01",
-              journey_price: int = JOURNEY_PRICE):
-    """Bill requests (seq, traveler_id, year, month): one outcome per request.
-
-    Checks in order: unknown traveler (rejected), a month not before the
-    month of `as_of` (rejected), a bill already stored or created by an
-    earlier request (rejected), a month outside 1..12 (error). A zero total
-    is a noop; otherwise the bill is created unpaid, with the discount
-    applied (NULL without a covering contract) and a new id.
+              journey_price: int = JOURNEY_PRICE) -> WriteResult:
+    """Create the bill of a (traveler_id, year, month) on request, unpaid: one outcome per request.
+
+    `requests` also has ts and seq, which give the order. Checks in order: no
+    traveler (rejected), a month not before that of `as_of` (rejected), a bill
+    stored or created by an earlier request (rejected), no year or month (noop), a
+    month outside 1..12 (error). A total of zero makes no bill (noop), a
+    negative one is an error. `amount` is that of the new bill.
     """
-    from farebox.functions.columns import first_failure, outcome_cols
-    from farebox.operators.result import WriteResult
-
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     key = ["traveler_id", "year", "month"]
     known = t.traveler.select(F.col("id").alias("traveler_id"), F.lit(True).alias("_known")).distinct()
     stored = t.billing.select(*key).distinct().withColumn("_stored", F.lit(True))
-    r = requests.join(known, "traveler_id", "left").join(stored, key, "left")
-    unknown = F.col("_known").isNull()
+    r = requests.select("ts", "seq", *key).join(known, "traveler_id", "left").join(stored, key, "left")
+    no_month, month_exists = F.col("year").isNull() | F.col("month").isNull(), F.col("month").between(1, 12)
     unfinished = (F.col("year") > as_of.year) | ((F.col("year") == as_of.year) & (F.col("month") >= as_of.month))
+    before = [(F.col("_known").isNull(), "rejected", "unknown_traveler"), (unfinished, "rejected", "unfinished_month")]
+    after = [(no_month, "noop", "no_bill"), (~month_exists, "error", "bad_month")]
     exists = F.col("_stored").isNotNull()
-    bad_month = F.col("year").isNull() | ~F.coalesce(F.col("month").between(1, 12), F.lit(False))
-    valid = ~unknown & ~F.coalesce(unfinished, F.lit(False)) & ~exists & ~bad_month
-    priced = price_bills(t, r.filter(valid).select(*key), journey_price).select(
-        *key, F.col("amount").alias("_amount"), F.col("discount").alias("_discount"))
+    valid = first_failure(*before, (exists, "rejected", ""), *after)[0] == "applied"
+    priced = price_bills(t, r.filter(valid), journey_price).select(*key, F.col("amount").alias("_amount"), F.col("discount").alias("_discount"))
     r = r.join(priced, key, "left")
-    zero = F.col("_amount") == 0
-    tentative, _ = first_failure((unknown, "rejected", ""), (unfinished, "rejected", ""), (exists, "rejected", ""),
-                                 (bad_month, "error", ""), (zero, "noop", ""))
-    r = r.withColumn("_ord", F.col("seq")).withColumn("_tent", tentative == "applied")
-    firsts = r.filter("_tent").groupBy(*key).agg(F.min("seq").alias("_first"))
+    after += [(F.col("_amount") == 0, "noop", "no_bill"), (F.col("_amount") < 0, "error", "bad_amount")]
+    r = r.withColumn("_ord", F.struct("ts", "seq")).withColumn("_new", first_failure(*before, (exists, "rejected", ""), *after)[0] == "applied")
+    firsts = r.filter("_new").groupBy(*key).agg(F.min("_ord").alias("_first"))
     r = r.join(firsts, key, "left").checkpoint()
-    later = F.coalesce(F.col("_first") < F.col("seq"), F.lit(False))
-    outcome, reason = first_failure(
-        (unknown, "rejected", "unknown_traveler"), (unfinished, "rejected", "unfinished_month"),
-        (exists | later, "rejected", "bill_exists"), (bad_month, "error", "bad_month"), (zero, "noop", None))
-    created = (r.filter(F.col("_first") == F.col("seq"))
-               .select("seq", *key, F.col("_amount").cast("double").alias("amount"),
-                       F.lit(False).alias("is_paid"), F.col("_discount").alias("discount_applied")))
-    top = t.billing.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-    created = assign_ids(created, "id", "seq", top).select(*t.billing.columns)
-    return WriteResult(r.select("seq", *outcome_cols(outcome, reason)), {}, {"billing": created})
+    outcome, reason = first_failure(*before, (exists | (F.col("_first") < F.col("_ord")), "rejected", "bill_exists"), *after)
+    amount = F.col("_amount").cast("double")
+    created = r.filter(F.col("_first") == F.col("_ord")).select("seq", *key, amount.alias("amount"), F.lit(False).alias("is_paid"),
+                                                                F.col("_discount").alias("discount_applied"))
+    created = assign_ids(created, "id", "seq", t.billing.agg(F.max("id").alias("top"))).select(*t.billing.columns)
+    out = r.select("seq", *outcome_cols(outcome, reason), F.when(outcome == "applied", amount).alias("amount"))
+    return WriteResult(out, {}, {"billing": created})
 
 
 def bill_forecast(t: Tables, month: str | dt.date = "2024-04-01", journey_price: int = JOURNEY_PRICE) -> DataFrame:

@@ -37,13 +37,13 @@ def assign_ids(df: DataFrame, id_col: str, order_col: str, top: DataFrame | int,
             .drop("_bucket", "_off"))
 
 
-def count_within(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
+def count_within(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Add `name` = 1, 2, ... to the rows of each group in `order`.
 
     Rows are sorted over all tasks. A row's number is that within its task plus
     the rows of its group in earlier tasks, so a group may fill many tasks.
     """
-    placed = (df.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    placed = (df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
               .withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_at", 33)).checkpoint())
     runs = placed.groupBy(group, "_task").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
     earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -317,7 +317,6 @@ def apply_request_feed(t: Tables, as_of: str | dt.date | None = "2024-04-01") ->
     months before that of `as_of`; without it, before that of the request.
     """
     requests = in_sequence(t)
-    places = requests.select("seq", "place")
     t = t.replace(change_request=requests.drop("place"))
     prices, discounts = backoffice.set_offer_prices(t), backoffice.set_service_discounts(t)
     staff = Staff(t, requests)
@@ -349,7 +348,7 @@ def apply_request_feed(t: Tables, as_of: str | dt.date | None = "2024-04-01") ->
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)
-    whole = whole.join(requests.select("seq", "place", "kind"), "seq").checkpoint()
+    whole = whole.join(requests.select("seq", "ts", "kind"), "seq").checkpoint()
     results = (prices, discounts, contracts, subscriptions, bills)
     return WriteResult(whole, {}, {k: v for r in results for k, v in r.appends.items()} | {"contract": new_contracts},
                        updates={k: v for r in results for k, v in r.updates.items()})
@@ -357,6 +356,6 @@ def apply_request_feed(t: Tables, as_of: str | dt.date | None = "2024-04-01") ->
 
 def by_traveler(outcomes: DataFrame) -> DataFrame:
     """Outcomes of the feed with each request's step among those of its traveler."""
-    known = count_within(outcomes.filter("traveler_id IS NOT NULL"), "traveler_id", "place", "step")
+    known = count_within(outcomes.filter("traveler_id IS NOT NULL"), "traveler_id", ["ts", "seq"], "step")
     rest = outcomes.filter("traveler_id IS NULL").withColumn("step", F.lit(None).cast("long"))
     return known.unionByName(rest).select("seq", "traveler_id", "step", "kind", "outcome", "ok", "reason")

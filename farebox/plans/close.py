@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import backoffice, billing, ingest
 from farebox.operators.tables import append_rows
 from farebox.plans.writes import job_store
+from farebox.sources.schemas import SCHEMAS
 from farebox.sources.store import input_state
 from farebox.sources.tables import Tables, load_tables
 
@@ -39,12 +40,10 @@ def close_month(t: Tables, year: int = 2024, month: int = 1,
     def apply(name: str, result) -> None:
         nonlocal t
         outcomes[name] = result.outcomes.checkpoint()
-        for table, df in result.tables.items():
-            changed[table] = df.checkpoint()
-        for table, rows in result.appends.items():
-            base = changed.get(table, t[table] if table in _TABLES else None)
-            changed[table] = (append_rows(base, rows) if base is not None else rows).checkpoint()
-        t = t.replace(**{k: v for k, v in changed.items() if k in _TABLES})
+        after = result.applied_to(t)
+        for table in {*result.tables, *result.updates, *result.appends}:
+            changed[table] = (after[table] if table in SCHEMAS else result.appends.get(table, result.tables.get(table))).checkpoint()
+        t = t.replace(**{k: v for k, v in changed.items() if k in SCHEMAS})
 
     apply("ingest_journeys", ingest.ingest_journeys(t))
     for op in FEED_ORDER:
@@ -56,10 +55,6 @@ def close_month(t: Tables, year: int = 2024, month: int = 1,
     return t, changed, outcomes
 
 
-_TABLES = {"transport_type", "fare_zone", "department", "station", "transit_line", "offer", "traveler",
-           "contract", "subscription", "journey", "billing", "change_request"}
-
-
 def month_end_close(spark: SparkSession, path: str) -> DataFrame:
     """Close January 2024 and return the revenue per billing month afterwards."""
     store, inputs = job_store(spark, path, "month_end_close"), input_state(spark, path)

@@ -5,8 +5,8 @@ folder and returns its outcomes from there. A job that finds its input
 unchanged has nothing to do. Otherwise
 
 * replays (`ingest_*`, histories, validation) are made again from the whole input;
-* request jobs (`set_*`, `settle_bills` and so on) start from the tables they left
-  last time and apply only requests that they have not applied before;
+* request jobs (`set_*`, `settle_bills` and so on) lay what they changed before over
+  the input, and apply only requests that they have not applied before;
 * the bill run bills only travelers without a bill for the month.
 
 A stopped job has published nothing and can simply be run again.
@@ -21,10 +21,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import audit, backoffice, billing, ingest, quality
+from farebox.functions.columns import ts_lit
+from farebox.operators import audit, backoffice, billing, ingest, quality, request_feed
+from farebox.operators.admission import feed, resolve_emails
+from farebox.operators.backoffice import BILL_KEY
 from farebox.operators.result import WriteResult
 from farebox.operators.tables import append_rows
-from farebox.sources.schemas import SCHEMAS
+from farebox.plans.changes import JobTables
 from farebox.sources.store import TableStore, input_state, scratch_path
 from farebox.sources.tables import Tables, load_tables
 
@@ -45,33 +48,30 @@ def _run(spark: SparkSession, path: str, job: str, op: Callable[[Tables], WriteR
     return store.read("outcomes")
 
 
-def _with_request(requests: DataFrame) -> DataFrame:
-    """Requests with a hash of their content, by which they are known from run to run."""
-    return requests.withColumn("request", F.xxhash64(*requests.columns))
+def _apply(spark: SparkSession, path: str, job: str, op: Callable[[Tables], WriteResult]) -> JobTables:
+    """Apply the requests not applied before to the job's tables as they are now."""
+    store, inputs, t = job_store(spark, path, job), input_state(spark, path), load_tables(spark, path)
+    if store.inputs() != inputs:
+        _apply_new(JobTables(store, t), op, inputs)
+    return JobTables(store, t)
 
 
-def _apply(spark: SparkSession, path: str, job: str, op: Callable[[Tables], WriteResult]) -> DataFrame:
-    """Apply the requests not applied before to the job's current tables; return the outcomes of the whole feed."""
-    store, inputs = job_store(spark, path, job), input_state(spark, path)
-    t = load_tables(spark, path)
-    requests = _with_request(t.change_request)
-    if store.inputs() != inputs:
-        current = store.tables()
-        done = current.pop("outcomes", None)
-        new = requests if done is None else requests.join(done.select("request"), "request", "left_anti")
-        t = t.replace(change_request=new.select(*t.change_request.columns),
-                      **{name: df for name, df in current.items() if name in SCHEMAS})
-        result = op(t)
-        frames = dict(result.tables)
-        for name, rows in result.appends.items():
-            base = t[name] if name in SCHEMAS else current.get(name)
-            frames[name] = rows if base is None else append_rows(base, rows)
-        keys = new.dropDuplicates(["seq"]).select(F.col("seq").alias("_seq"), "request")
-        outcomes = result.outcomes.join(keys, F.col("seq").eqNullSafe(F.col("_seq"))).drop("_seq")
-        frames["outcomes"] = outcomes if done is None else done.unionByName(outcomes)
-        store.publish(frames, inputs)
-        result.release()
-    return store.read("outcomes").join(requests.select("request"), "request", "left_semi").drop("request")
+def _apply_new(job: JobTables, op: Callable[[Tables], WriteResult], inputs: str, until: str | None = None) -> None:
+    """Apply and store new requests, all or those before `until`."""
+    new = job.now.change_request
+    if until:
+        new = new.filter(F.col("ts") < ts_lit(until))
+    if "outcomes" in job.rows:
+        new = new.join(job.rows["outcomes"].select("seq"), "seq", "left_anti").select(*new.columns)
+    result = op(job.now.replace(change_request=new))
+    job.save(result, inputs)
+    result.release()
+
+
+def _outcomes(spark: SparkSession, path: str, job: str, op: Callable[[Tables], WriteResult]) -> DataFrame:
+    """The outcomes of all requests in the feed, applied in this run or before."""
+    done = _apply(spark, path, job, op)
+    return done.rows["outcomes"].join(done.input.change_request.select("seq"), "seq", "left_semi")
 
 
 def ingest_transport_types(spark: SparkSession, path: str) -> DataFrame:
@@ -121,42 +121,42 @@ def ingest_journeys(spark: SparkSession, path: str) -> DataFrame:
 
 def set_subscription_status(spark: SparkSession, path: str) -> DataFrame:
     """Apply status requests; write subscriptions and status history together."""
-    return _apply(spark, path, "set_subscription_status", backoffice.set_subscription_status)
+    return _outcomes(spark, path, "set_subscription_status", backoffice.set_subscription_status)
 
 
 def set_offer_prices(spark: SparkSession, path: str) -> DataFrame:
     """Apply price requests; write offers and price history together."""
-    return _apply(spark, path, "set_offer_prices", backoffice.set_offer_prices)
+    return _outcomes(spark, path, "set_offer_prices", backoffice.set_offer_prices)
 
 
 def set_service_discounts(spark: SparkSession, path: str) -> DataFrame:
     """Apply department discount requests; write departments."""
-    return _apply(spark, path, "set_service_discounts", backoffice.set_service_discounts)
+    return _outcomes(spark, path, "set_service_discounts", backoffice.set_service_discounts)
 
 
 def close_contracts(spark: SparkSession, path: str) -> DataFrame:
     """Apply contract end requests; write contracts."""
-    return _apply(spark, path, "close_contracts", backoffice.close_contracts)
+    return _outcomes(spark, path, "close_contracts", backoffice.close_contracts)
 
 
 def ingest_subscriptions(spark: SparkSession, path: str) -> DataFrame:
     """Apply new subscription requests; append the new subscriptions."""
-    return _apply(spark, path, "ingest_subscriptions", backoffice.ingest_subscriptions)
+    return _outcomes(spark, path, "ingest_subscriptions", backoffice.ingest_subscriptions)
 
 
 def settle_bills(spark: SparkSession, path: str) -> DataFrame:
     """Apply bill payments, creating missing bills; write billing."""
-    return _apply(spark, path, "settle_bills", backoffice.settle_bills)
+    return _outcomes(spark, path, "settle_bills", backoffice.settle_bills)
 
 
 def hire_employees(spark: SparkSession, path: str) -> DataFrame:
     """Apply hire requests; append contracts and new employees."""
-    return _apply(spark, path, "hire_employees", backoffice.hire_employees)
+    return _outcomes(spark, path, "hire_employees", backoffice.hire_employees)
 
 
 def set_employee_emails(spark: SparkSession, path: str) -> DataFrame:
     """Apply employee email changes; write travelers."""
-    return _apply(spark, path, "set_employee_emails", backoffice.set_employee_emails)
+    return _outcomes(spark, path, "set_employee_emails", backoffice.set_employee_emails)
 
 
 def monthly_bill_run(spark: SparkSession, path: str, year: int = 2024, month: int = 1,
@@ -175,26 +175,90 @@ def monthly_bill_run(spark: SparkSession, path: str, year: int = 2024, month: in
     return store.read("issued").filter((F.col("year") == year) & (F.col("month") == month))
 
 
-def _history(spark: SparkSession, path: str, name: str, op: Callable[[Tables], DataFrame]) -> DataFrame:
-    store, inputs = job_store(spark, path, name), input_state(spark, path)
-    if store.inputs() != inputs:
-        store.publish({name: op(load_tables(spark, path))}, inputs)
-    return store.read(name)
-
-
 def capture_status_changes(spark: SparkSession, path: str) -> DataFrame:
-    """The status history of the whole feed, kept as the history table."""
-    return _history(spark, path, "subscription_status_history", audit.capture_status_changes)
+    """The status history, to which each run of the status requests adds."""
+    return _apply(spark, path, "set_subscription_status", backoffice.set_subscription_status).rows["subscription_status_history"]
 
 
 def capture_price_changes(spark: SparkSession, path: str) -> DataFrame:
-    """The price history of the whole feed, kept as the history table."""
-    return _history(spark, path, "offer_price_history", audit.capture_price_changes)
+    """The price history, to which each run of the price requests adds."""
+    return _apply(spark, path, "set_offer_prices", backoffice.set_offer_prices).rows["offer_price_history"]
 
 
 def status_periods(spark: SparkSession, path: str) -> DataFrame:
-    """The status of every subscription over time, kept as a table."""
-    return _history(spark, path, "status_periods", audit.status_periods)
+    """The status of every subscription over time, extended by each run of the status requests."""
+    done = _apply(spark, path, "set_subscription_status", backoffice.set_subscription_status)
+    return audit.status_periods(done.input, done.rows["subscription_status_change"])
+
+
+def apply_request_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Apply all kinds of requests in one order; write only what they change."""
+    return _outcomes(spark, path, "apply_request_feed", request_feed.apply_request_feed).select("seq", "kind", "outcome", "ok", "reason")
+
+
+def apply_request_feed_by_traveler(spark: SparkSession, path: str) -> DataFrame:
+    """The outcomes of all requests with the traveler each concerns, and its step among that traveler's."""
+    return request_feed.by_traveler(_outcomes(spark, path, "apply_request_feed", request_feed.apply_request_feed))
+
+
+def table_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Every value that differs between the input and the tables the request feed leaves."""
+    done = _apply(spark, path, "apply_request_feed", request_feed.apply_request_feed)
+    return audit.table_changes(done.input, done.now)
+
+
+def employee_register(spark: SparkSession, path: str) -> DataFrame:
+    """Everyone ever hired, after all hires, contract ends and email changes."""
+    return request_feed.employee_register(_apply(spark, path, "employee_register", request_feed.apply_staff_requests).now)
+
+
+def add_bills(spark: SparkSession, path: str) -> DataFrame:
+    """Create the bills that payments ask for, unpaid."""
+    def add(t: Tables) -> WriteResult:
+        return billing.add_bills(t, feed(t, "bill_payment").join(resolve_emails(t), "email", "left"))
+
+    return _outcomes(spark, path, "add_bills", add)
+
+
+def replay_quarter(spark: SparkSession, path: str, year: int = 2024, quarter: int = 1) -> DataFrame:
+    """Replay a quarter: the requests of each month, then its bill run, then the next month.
+
+    Each step starts from the tables that the one before it stored. A replay
+    that was stopped goes on after the last stored step; one with new input
+    goes through all steps, which apply new requests and bill new travelers only.
+    """
+    store, inputs, t = job_store(spark, path, f"replay_{year}_{quarter}"), input_state(spark, path), load_tables(spark, path)
+    steps: list[tuple[str, Callable[[JobTables, str], None]]] = []
+    for month in range(3 * quarter - 2, 3 * quarter + 1):
+        end = f"{year + month // 12}-{month % 12 + 1:02}-01"
+
+        def requests(job: JobTables, note: str, end: str = end) -> None:
+            _apply_new(job, _with_origin, note, end)
+
+        def bills(job: JobTables, note: str, month: int = month, end: str = end) -> None:
+            made = billing.monthly_bill_run(job.now, year, month, end).checkpoint()
+            job.save(WriteResult(None, {}, {"billing": made, "origin": _origin(made, "run")}), note)
+
+        steps += [(f"requests before {end}", requests), (f"bills before {end}", bills)]
+    steps.append(("later requests", lambda job, note: _apply_new(job, _with_origin, note)))
+    notes = [f"{name}: {inputs}" for name, _ in steps]
+    done = notes.index(store.inputs()) + 1 if store.inputs() in notes else 0
+    for note, (_, step) in list(zip(notes, steps))[done:]:
+        step(JobTables(store, t), note)
+    job = JobTables(store, t)
+    return (job.added["billing"].join(job.rows["origin"].dropDuplicates(BILL_KEY), BILL_KEY)
+            .select("traveler_id", "year", "month", "amount", "discount_applied", "is_paid", "origin"))
+
+
+def _origin(bills: DataFrame, origin: str) -> DataFrame:
+    return bills.select(*BILL_KEY, F.lit(origin).alias("origin"))
+
+
+def _with_origin(t: Tables) -> WriteResult:
+    """The request feed, each request on its own day, with the bills that payments made."""
+    result = request_feed.apply_request_feed(t, as_of=None)
+    result.appends["origin"] = _origin(result.appends["billing"], "payment")
+    return result
 
 
 def bill_forecast(spark: SparkSession, path: str) -> DataFrame:

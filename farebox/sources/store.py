@@ -5,6 +5,9 @@ files that a plan may be reading. A row in ``<root>/commits`` is written last:
 readers see the latest version with such a row, and what a stopped job left
 behind is ignored. The row also names the input the version was made from, so a
 job can tell whether there is anything new to do.
+
+A version holds whole tables, or only rows that are read together with those of
+the versions before it, back to number `since`.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-_COMMITS = "number long, version string, inputs string, tables array<string>"
+_COMMITS = "number long, version string, inputs string, tables array<string>, since long"
 
 
 def read_if_written(spark: SparkSession, where: str) -> DataFrame | None:
@@ -43,16 +46,33 @@ class TableStore:
         latest = self._latest()
         return latest and latest["inputs"]
 
-    def publish(self, frames: dict[str, DataFrame], inputs: str) -> None:
-        """Write all frames as the new current tables."""
+    def publish(self, frames: dict[str, DataFrame], inputs: str, add: bool = False) -> None:
+        """Write all frames as the new current tables, or `add` their rows to the current ones."""
         latest = self._latest()
         number = latest["number"] + 1 if latest else 1
+        since = latest["since"] if add and latest else number
         version = f"{number}-{uuid.uuid4().hex}"
         for name, df in frames.items():
             df.write.parquet(f"{self.root}/{version}/{name}")
-        (self.spark.createDataFrame([(number, version, inputs, sorted(frames))], _COMMITS)
+        (self.spark.createDataFrame([(number, version, inputs, sorted(frames), since)], _COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/commits"))
 
+    def versions(self) -> list[Row]:
+        """The versions that are read together now, oldest first."""
+        latest = self._latest()
+        if latest is None:
+            return []
+        commits = read_if_written(self.spark, f"{self.root}/commits")
+        return commits.filter(F.col("number") >= latest["since"]).orderBy("number").collect()
+
+    def rows(self) -> dict[str, DataFrame]:
+        """By name, the rows of all versions that are read together."""
+        folders: dict[str, list[str]] = {}
+        for v in self.versions():
+            for name in v["tables"]:
+                folders.setdefault(name, []).append(f"{self.root}/{v['version']}/{name}")
+        return {name: self.spark.read.parquet(*paths) for name, paths in folders.items()}
+
     def tables(self) -> dict[str, DataFrame]:
         """The current tables by name; none before the first version."""
         latest = self._latest()

@@ -13,6 +13,9 @@ from farebox.operators.graph import connected_components
 from farebox.sources.tables import read_table
 
 
+T = dt.datetime(2024, 1, 1)
+
+
 def test_hours_have_no_time_zone(spark):
     start = dt.datetime(2024, 3, 31, 2, 30)  # an hour that Paris clocks skip
     t = tables(spark, journey=[{"id": 1, "traveler_id": 1, "start_time": start, "start_station": 5, "end_station": 6}])
@@ -28,7 +31,7 @@ def test_hours_have_no_time_zone(spark):
 
 def test_an_impossible_month_of_a_past_year_is_an_error(spark):
     t = tables(spark, traveler=[{"id": 1, "firstname": "A", "lastname": "B", "town": "C"}])
-    asked = spark.createDataFrame([(1, 1, 2023, 16), (2, 1, 2030, 1)], "seq long, traveler_id long, year int, month int")
+    asked = spark.createDataFrame([(1, T, 1, 2023, 16), (2, T, 1, 2030, 1)], "seq long, ts timestamp_ntz, traveler_id long, year int, month int")
     out = {r["seq"]: (r["outcome"], r["reason"]) for r in billing.add_bills(t, asked, as_of="2024-02-01").outcomes.collect()}
     assert out[1] == ("error", "bad_month")
     assert out[2][0] == "rejected"

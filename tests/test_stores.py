@@ -11,7 +11,9 @@ import pytest
 
 import feed_model as M
 
+from farebox import load_tables
 from farebox.plans import writes
+from farebox.plans.changes import JobTables
 from farebox.sources.store import TableStore
 
 
@@ -34,6 +36,15 @@ def folder(small_dir, tmp_path):
     return target
 
 
+def now(spark, folder, job):
+    """The tables as a job left them."""
+    return JobTables(writes.job_store(spark, str(folder), job), load_tables(spark, str(folder))).now
+
+
+def prices(spark, folder):
+    return {r.code: r.price for r in now(spark, folder, "set_offer_prices").offer.collect()}
+
+
 def complete(folder, small_dir, name):
     (folder / f"{name}.parquet").unlink()
     shutil.copy(os.path.join(small_dir, f"{name}.parquet"), folder / f"{name}.parquet")
@@ -46,16 +57,15 @@ def test_later_requests_meet_the_tables_left_by_earlier_ones(spark, small_dir, f
     expected, log, final = M.price_model(small_dir)
     assert 0 < len(first) < len(second)
     assert second == expected
-    tables = writes.job_store(spark, str(folder), "set_offer_prices").tables()
-    assert {r.code: r.price for r in tables["offer"].collect()} == final
-    assert tables["offer_price_history"].count() == len(log)
+    assert prices(spark, folder) == final
+    assert writes.capture_price_changes(spark, str(folder)).count() == len(log)
 
 
 def test_new_rows_are_appended_to_the_stored_table(spark, small_dir, folder):
     before = pq.read_table(folder / "subscription.parquet").num_rows
     for _ in range(2):
         applied = writes.ingest_subscriptions(spark, str(folder)).filter("outcome = 'applied'").count()
-        stored = writes.job_store(spark, str(folder), "ingest_subscriptions").read("subscription")
+        stored = now(spark, folder, "ingest_subscriptions").subscription
         assert stored.count() == before + applied
         assert stored.select("id").distinct().count() == stored.count()
         complete(folder, small_dir, "change_request")
