@@ -55,3 +55,17 @@ def tables(spark, **records):
     from farebox.sources.tables import Tables
 
     return Tables(spark, None, {name: make(spark, name, rows) for name, rows in records.items()})
+
+
+def write_tables(folder, **records) -> str:
+    """All twelve tables as files in `folder`, from a few dicts each; those not given are empty."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from farebox.sources.schemas import SCHEMAS
+
+    for name, schema in SCHEMAS.items():
+        given = [{f.name: r.get(f.name) for f in schema.fields} for r in records.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(given, to_arrow_schema(schema)), os.path.join(folder, f"{name}.parquet"))
+    return str(folder)

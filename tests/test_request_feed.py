@@ -4,16 +4,13 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import os
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from helpers import write_tables
 from sequence_model import Company
 
 from farebox import load_tables
 from farebox.operators import request_feed as feed
-from farebox.sources.schemas import SCHEMAS
 
 
 def compare(spark, path: str) -> dict:
@@ -83,11 +80,7 @@ def chains(tmp_path) -> str:
     # Everyone shares the first six letters, so each hire depends on the ones before.
     asks += [("hire", {"email": f"t{i}@example.com", "on_date": day, "service_name": "Ops"}) for i in (6, 5, 4, 7, 8)]
     rows["change_request"] = [{"seq": 100 - i, "ts": dt.datetime(2024, 2, 1, 8, i), "kind": kind, **a} for i, (kind, a) in enumerate(asks)]
-    from pyspark.sql.pandas.types import to_arrow_schema
-    for name, schema in SCHEMAS.items():
-        given = [{f.name: r.get(f.name) for f in schema.fields} for r in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(given, to_arrow_schema(schema)), os.path.join(tmp_path, f"{name}.parquet"))
-    return str(tmp_path)
+    return write_tables(tmp_path, **rows)
 
 
 def test_requests_that_build_on_each_other(spark, chains):
