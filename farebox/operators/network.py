@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import ts_lit
@@ -198,3 +198,35 @@ def best_offers(t: Tables, month: str | dt.date = "2024-03-01") -> DataFrame:
     return (total.join(best, "traveler_id", "left")
             .select("traveler_id", "journeys", "unpriced", "fares", F.when(pays, F.col("best.code")).alias("offer_code"),
                     (F.col("fares") + F.when(pays, F.col("best.more")).otherwise(0.0)).alias("cost")))
+
+
+def rides(t: Tables) -> DataFrame:
+    """Shortest ride without a change between stations of one line: station_a, station_b, minutes, in both directions."""
+    types = t.transport_type.filter("avg_interval > 0").select(F.col("code").alias("type_code"), "avg_interval")
+    stops = (stop_entries(t).filter("position IS NOT NULL").join(t.station.select(F.col("id").alias("station_id")), "station_id", "left_semi")
+             .join(types, "type_code")
+             .withColumn("nth", F.row_number().over(Window.partitionBy("line_code").orderBy("position", "stop_index"))))
+    a = stops.select("line_code", "avg_interval", F.col("station_id").alias("station_a"), F.col("nth").alias("from"))
+    b = stops.select("line_code", F.col("station_id").alias("station_b"), F.col("nth").alias("to"))
+    minutes = (F.abs(F.col("to") - F.col("from")) * F.col("avg_interval")).cast("bigint")
+    return a.join(b, "line_code").filter("station_a <> station_b").groupBy("station_a", "station_b").agg(F.min(minutes).alias("minutes"))
+
+
+def travel_times(t: Tables) -> DataFrame:
+    """The shortest riding time between every two connected stations, with any number of changes.
+
+    Each round adds one more ride to the routes that the round before made
+    shorter, so there are as many rounds as a quickest route has rides. Routes
+    are kept from both ends; the result has each pair once.
+    """
+    ride = rides(t).checkpoint()
+    ride_on = ride.select(F.col("station_a").alias("station_b"), F.col("station_b").alias("next"), F.col("minutes").alias("more"))
+    best = shorter = ride
+    while not shorter.isEmpty():
+        longer = (shorter.join(ride_on, "station_b").filter("next <> station_a")
+                  .groupBy("station_a", F.col("next").alias("station_b")).agg(F.min(F.col("minutes") + F.col("more")).alias("found")))
+        best = (best.select("station_a", "station_b", "minutes").join(longer, ["station_a", "station_b"], "full")
+                .select("station_a", "station_b", F.least("minutes", "found").alias("minutes"),
+                        (F.col("minutes").isNull() | (F.col("found") < F.col("minutes"))).alias("is_shorter"))).checkpoint()
+        shorter = best.filter("is_shorter").select("station_a", "station_b", "minutes")
+    return best.filter("station_a < station_b").select("station_a", "station_b", "minutes")

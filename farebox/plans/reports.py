@@ -228,3 +228,8 @@ def best_offers(spark: SparkSession, path: str) -> DataFrame:
 def station_entry_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Expected journeys from each station on each day of the coming week."""
     return journeys.station_entry_forecast(load_tables(spark, path))
+
+
+def travel_times(spark: SparkSession, path: str) -> DataFrame:
+    """The shortest riding time between every two connected stations."""
+    return network.travel_times(load_tables(spark, path))
