@@ -2,9 +2,10 @@
 
 A suffix array of every byte would be as large as the corpus many times over.
 Instead, each window of `length` bytes names one anchor in it, chosen by its
-content alone, so equal windows have the same anchor at the same place. Only
-suffixes at anchors whose first bytes occur again are sorted. A scan of their
-common prefixes with a stack gives the intervals of suffixes that begin alike;
+content alone, so equal windows have the same anchor at the same place. A window
+reaches far to the left of its anchor or far to the right, so only suffixes at
+anchors that have the bytes of one side in common with others are sorted. A scan
+of their common prefixes with a stack gives the intervals of suffixes that begin alike;
 in each, the bytes before the anchors tell how far the repeats reach to the
 left, and all occurrences are reported. Where very many suffixes begin alike,
 the windows around their anchors are counted instead, which needs no task that
@@ -77,8 +78,13 @@ def _context(data: memoryview, at: int, start: int, end: int) -> int:
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
     """The anchors of all texts: where they are, hashes of their first bytes and of all bytes a
-    window with this anchor can have, and how far these reach to the left and right."""
+    window with this anchor can have, and how far these reach to the left and right.
+
+    `side_left` and `side_right` are hashes of the bytes that all windows reaching
+    to the one or the other side have, null if the text ends before.
+    """
     room = length - GRAM
+    side = room // 2
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -88,17 +94,21 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
             low, high = np.maximum(place - room, starts[row]), np.minimum(place + length, starts[row + 1])
             view = memoryview(data)
             context = [_context(view, *span) for span in zip(place.tolist(), low.tolist(), high.tolist())]
+            lefts = [_context(view, at, at - side, at + GRAM) if at - side >= low else None for at, low in zip(place.tolist(), low.tolist())]
+            rights = [_context(view, at, at, at + length - side) if at + length - side <= high else None for at, high in zip(place.tolist(), high.tolist())]
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(row)), pa.array((place - starts[row]).astype(np.int32)),
                  pa.array(gram.view(np.int64)), pa.array(context, pa.int64()),
-                 pa.array((place - low).astype(np.int32)), pa.array((high - place).astype(np.int32))],
-                ["doc_id", "at", "gram", "context", "left", "right"])
+                 pa.array((place - low).astype(np.int32)), pa.array((high - place).astype(np.int32)),
+                 pa.array(lefts, pa.int64()), pa.array(rights, pa.int64())],
+                ["doc_id", "at", "gram", "context", "left", "right", "side_left", "side_right"])
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, at int, gram long, context long, left int, right int")
+    return docs.select("doc_id", "text").mapInArrow(
+        find, "doc_id long, at int, gram long, context long, left int, right int, side_left long, side_right long")
 
 
 def _surroundings(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
-    """The bytes before and after each of `anchors`, which has doc_id, at, gram, context and copies."""
+    """The bytes before and after each of `anchors`, which has doc_id, at, side, context and copies."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
@@ -109,15 +119,15 @@ def _surroundings(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame
                     low, high = max(at - length + GRAM, 0), min(at + length, len(data))
                     # Another text with the same doc_id has other bytes there.
                     if at < high and _context(memoryview(data), at, low, high) == anchor["context"]:
-                        rows.append((anchor["gram"], anchor["context"], anchor["copies"], data[low:at], data[at:high]))
+                        rows.append((anchor["side"], anchor["context"], anchor["copies"], data[low:at], data[at:high]))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                  ["gram", "context", "copies", "before", "after"])
+                                  ["side", "context", "copies", "before", "after"])
 
-    lists = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram", "context", "copies")).alias("anchors"))
+    lists = anchors.groupBy("doc_id").agg(F.collect_list(F.struct("at", "side", "context", "copies")).alias("anchors"))
     return (docs.select("doc_id", "text").join(lists, "doc_id").select("text", "anchors")
-            .mapInArrow(read, "gram long, context long, copies long, before binary, after binary"))
+            .mapInArrow(read, "side long, context long, copies long, before binary, after binary"))
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -196,17 +206,20 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     anchors = _anchors(docs.filter("doc_id IS NOT NULL"), length)
     again = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-             .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ"), (F.col("n") > CROWD).alias("crowded")))
+             .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")))
     found = anchors.join(again, "gram").checkpoint()
 
     # Where all surroundings are equal, everything around the anchors is
-    # repeated. Bytes are compared for the others only, and equal surroundings
-    # are one suffix, however often they occur.
-    differ = (found.filter("differ").groupBy("gram", "context", "crowded")
-              .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"))
-              .select("first.*", "gram", "context", "copies", "crowded"))
-    suffixes = _surroundings(docs, differ.filter("NOT crowded"), length)
-    crowds = _surroundings(docs, differ.filter("crowded"), length)
+    # repeated. Bytes are compared for the others only, where one side occurs
+    # again, and equal surroundings are one suffix, however often they occur.
+    sides = (found.filter("differ").groupBy("context", "side_left", "side_right")
+             .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"))
+             .select("first.*", "context", "copies", F.explode(F.array_compact(F.array("side_left", "side_right"))).alias("side")).checkpoint())
+    alike = (sides.groupBy("side").agg(F.sum("copies").alias("n"), F.count("*").alias("suffixes"))
+             .filter("n > 1").select("side", (F.col("suffixes") > CROWD).alias("crowded")))
+    sides = sides.join(alike, "side")
+    suffixes = _surroundings(docs, sides.filter("NOT crowded"), length)
+    crowds = _surroundings(docs, sides.filter("crowded").dropDuplicates(["context"]), length)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def measured(rows: list[dict]) -> list[tuple]:
@@ -223,16 +236,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in slices(batches):
             out = []
             for row in batch.to_pylist():
-                if group and group[0]["gram"] != row["gram"]:
+                if group and group[0]["side"] != row["side"]:
                     out += measured(group)
                     group = []
                 group.append(row)
             yield result(out)
         yield result(measured(group) if group else [])
 
-    reached = (suffixes.repartition("gram").sortWithinPartitions("gram", "after")
+    reached = (suffixes.repartition("side").sortWithinPartitions("side", "after")
                .mapInArrow(scan, "context long, left int, right int")
-               .unionByName(_counted(crowds, length)))
+               .unionByName(_counted(crowds, length))
+               .groupBy("context").agg(F.max("left").alias("left"), F.max("right").alias("right")))
     spans = (found.filter(~F.col("differ") & (F.col("left") + F.col("right") >= length)).select("doc_id", "at", "left", "right")
              .unionByName(found.filter("differ").select("doc_id", "at", "context").join(reached, "context").drop("context")))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct((F.col("at") - F.col("left")).alias("start"),
