@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, most_passes: float | None = 2.0, least_entropy:
     least with which no document is left out.
 
     Returns the rows of `docs` with `mix_pass` (from 1), `mix_block` and
-    `mix_order`. A row chosen in several passes comes several times. Each block
+    `mix_order` in place of any columns of these names. A row chosen in several passes comes several times. Each block
     has all sources by their weights; within it, `mix_order` is random. The
     last document chosen from a source may go beyond the source's budget.
     Documents without tokens cost nothing and go with their neighbours in the
@@ -116,7 +116,9 @@ def mix_sources(docs: DataFrame, most_passes: float | None = 2.0, least_entropy:
     plan = (wanted.alias("a").join(stops.alias("b"), same, "left")
             .select("a.mix_source", "passes", "whole", F.coalesce("stop", F.lit(-1)).alias("stop")).checkpoint())
 
-    chosen = (docs.withColumn("mix_place", place).join(plan, docs["source"].eqNullSafe(plan["mix_source"]), "left")
+    columns = [c for c in docs.columns if c not in ("mix_pass", "mix_block", "mix_order")]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("mix_row"), F.col("source").alias("mix_of"), place.alias("mix_place"))
+    chosen = (rows.join(plan, F.col("mix_of").eqNullSafe(F.col("mix_source")), "left")
               .withColumn("mix_times", F.coalesce(F.col("whole") + (F.col("mix_place") <= F.col("stop")).cast("int"), F.lit(1)))
               .filter("mix_times > 0")
               .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col("mix_times").cast("int")))))
@@ -125,6 +127,6 @@ def mix_sources(docs: DataFrame, most_passes: float | None = 2.0, least_entropy:
     part = F.when(F.col("mix_pass") > F.col("whole"),
                   F.col("mix_place") / (F.col("stop") + 1.0) * (F.col("passes") - F.col("whole"))).otherwise(again)
     at = (F.col("mix_pass") - 1 + part) / F.coalesce("passes", F.lit(1.0))
-    return chosen.select(*(docs[c] for c in docs.columns), "mix_pass",
+    return chosen.select("mix_row.*", "mix_pass",
                          F.least(F.floor(at * blocks), F.lit(blocks - 1)).cast("int").alias("mix_block"),
                          F.xxhash64("mix_place", "mix_pass", F.lit("order")).alias("mix_order"))

@@ -24,6 +24,8 @@ from farebox.operators.graph import connected_components
 TREES, DEPTH = 24, 10
 #: Shingles in a block of texts that are compared at once.
 BLOCK = 150_000
+#: Shingles that a text counts for at least, which bounds the texts in a block and with them its table of pairs.
+_LEAST = 100
 #: Shingles in a column block of the comparison, to bound its memory.
 _COLUMNS = 4096
 
@@ -123,17 +125,18 @@ def _compare(width: int, similarity: float):
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Group documents by chains of near-duplicate links.
 
-    `docs` has a unique doc_id and text. Two documents are linked if the sets
+    `docs` has doc_id and text. Two documents are linked if the sets
     of their runs of `width` lower-case words have at least this Jaccard
     similarity; `recall` is the chance to find a link at the threshold, and
     closer ones are found more surely. Texts of fewer words have one run.
 
     Returns one row per document: doc_id, class_id (the smallest doc_id of its
     group) and links (how many other documents it is linked to). Texts without
-    words, null ones included, are linked to nothing.
+    words, null ones included, are linked to nothing. Rows with one doc_id are one
+    document with the text of any of them; each has a row in the result.
     """
     docs = docs.select("doc_id", "text")
-    signed = _signatures(docs, width, prefix_length(similarity, recall)).checkpoint()
+    signed = _signatures(docs, width, prefix_length(similarity, recall)).dropDuplicates(["doc_id"]).checkpoint()
 
     # Texts with equal sets are one from here on, so copies cost nothing more.
     sets = signed.groupBy("same", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).checkpoint()
@@ -143,7 +146,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8, re
 
     # Candidates that hang together are dealt to blocks of bounded size, and each pair of blocks is compared once.
     members = together.join(sets.withColumnRenamed("first", "node"), "node").select(F.col("node").alias("doc_id"), "component", "copies", "size")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.greatest("size", F.lit(_LEAST))) / BLOCK).cast("int").alias("blocks"))
     placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     texts = placed.join(docs, "doc_id").withColumn("other", other).select(

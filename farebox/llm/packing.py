@@ -144,7 +144,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end: in
     Each document is followed by the id `end`; a null or empty text is just
     that. Documents are cut where a sequence is full. What remains at the end
     of a task fills sequences whose lengths are smaller powers of two, so
-    nothing has to be padded. Repeated rows are packed each on their own.
+    nothing has to be padded. Repeated rows are packed each on their own, in
+    different sequences.
 
     Returns one row per piece: doc_id, start (tokens of the document before
     it), length, ids (little-endian 32-bit numbers), doc_tokens, sequence_id
@@ -161,7 +162,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end: in
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         width = np.uint16 if max(_encoder(ranks).vocabulary, end + 1) <= 1 << 16 else np.uint32
-        waiting, number = [], None
+        # The nth copy of a document, next to the others in this order, goes to the nth lane,
+        # so that no sequence has a document twice.
+        lanes: list[list[tuple]] = []
+        last, lane, number = None, 0, None
 
         def rows(pieces: Iterable[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pieces)) or [[]] * len(names)
@@ -170,14 +174,22 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end: in
         for batch in slices(batches):
             if number is None:  # a range belongs to one task, so its number makes ids unique
                 number = batch.column("stretch")[0].as_py() << 32
-            docs = [(d, 0, ids := np.frombuffer(b, width), len(ids))
-                    for d, b in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist())]
-            waiting = docs[::-1] + waiting
-            full = sum(len(x[2]) for x in waiting) // length
-            yield rows(_fill(waiting, [length] * full, number))
-            number += full
-        rest = sum(len(x[2]) for x in waiting)
-        yield rows(_fill(waiting, [1 << b for b in range(length.bit_length(), -1, -1) if rest >> b & 1], number or 0))
+            new: list[list[tuple]] = [[] for _ in lanes]
+            for d, b in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                last, lane = d, lane + 1 if d is not None and d == last else 0
+                if lane >= len(new):
+                    new.append([])
+                    lanes.append([])
+                new[lane].append((d, 0, ids := np.frombuffer(b, width), len(ids)))
+            for i, docs in enumerate(new):
+                waiting = lanes[i] = docs[::-1] + lanes[i]
+                full = sum(len(x[2]) for x in waiting) // length
+                yield rows(_fill(waiting, [length] * full, number))
+                number += full
+        for waiting in lanes:
+            rest = sum(len(x[2]) for x in waiting)
+            yield rows(_fill(waiting, [1 << b for b in range(length.bit_length(), -1, -1) if rest >> b & 1], number))
+            number += rest.bit_count()
 
     return (placed.repartition(max(1, stretches // 4), "stretch").sortWithinPartitions("stretch", "place", "doc_id")
             .mapInArrow(pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"))

@@ -264,12 +264,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     other texts share their spans, and rows without a doc_id are left whole.
 
     Returns the rows of `docs` with `kept` (the remaining bytes), `n_bytes`,
-    `n_removed` and `n_spans` (runs removed).
+    `n_removed` and `n_spans` (runs removed) in place of any columns of these names.
     """
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("repeated_spans").to_pylist()):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 for span in spans or []:
@@ -282,7 +283,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
                 runs = int(np.count_nonzero(np.diff(np.append(0, gone.astype(np.int8))) == 1))
                 rows.append((data[~gone].tobytes(), len(data), int(gone.sum()), runs))
             kept, *counts = list(zip(*rows)) or [[]] * 4
-            batch = batch.drop_columns(["spans"]).append_column("kept", pa.array(kept, pa.binary()))
+            batch = batch.drop_columns(["repeated_spans"]).append_column("kept", pa.array(kept, pa.binary()))
             for name, column in zip(("n_bytes", "n_removed", "n_spans"), counts):
                 batch = batch.append_column(name, pa.array(column, pa.int64()))
             yield batch
@@ -290,7 +291,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     # With a row for every document this is an inner join, like the one that
     # finds the spans, and both can use the same shuffle of the texts.
-    spans = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct().join(repeated_spans(docs, length), "doc_id", "left")
-    nameless = docs.filter("doc_id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return (docs.join(spans, "doc_id").select(*docs.columns, "spans").unionByName(nameless)
+    spans = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct().join(
+        repeated_spans(docs, length).withColumnRenamed("spans", "repeated_spans"), "doc_id", "left")
+    nameless = docs.filter("doc_id IS NULL").withColumn("repeated_spans", F.lit(None).cast(spans.schema["repeated_spans"].dataType))
+    return (docs.join(spans, "doc_id").select(*docs.columns, "repeated_spans").unionByName(nameless)
             .mapInArrow(cut, f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long"))

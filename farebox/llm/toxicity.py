@@ -28,6 +28,8 @@ QUOTES = "\"'«»“”„‘’‹›"
 PUNCTUATION = string.punctuation + QUOTES + "…–—¿¡"
 #: Shorter terms are matched exactly: one edit turns them into other words.
 LEAST_FUZZY = 5
+#: States of the automaton kept at a time.
+MOST_STATES = 20_000
 #: Words on either side of a term in which quotation marks count.
 WINDOW = 8
 
@@ -50,6 +52,10 @@ class FuzzyLexicon:
                     self._children.append({})
             self._ends[node] = int(len(term) >= LEAST_FUZZY)
         self._alphabet = {letter for children in self._children for letter in children}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start again without any states, which bounds the memory that a task keeps."""
         self._states: dict[frozenset, int] = {}
         self._sets: list[dict[int, int]] = []
         self._next: list[dict[str, int]] = []
@@ -84,6 +90,8 @@ class FuzzyLexicon:
 
     def match(self, word: str) -> int:
         """0: no term; 1: a term; 2: a term with one edit."""
+        if len(self._sets) > MOST_STATES:
+            self._forget()
         state = self._start
         for letter in word:
             ways = self._next[state]

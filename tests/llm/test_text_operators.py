@@ -225,3 +225,47 @@ def test_chats_read_back_as_written(spark):
     assert [tuple(t) for t in back[1]["turns"]] == [(a or "", b or "") for a, b in said]
     assert back[1]["learned"] == said[1][1]
     assert chat_digests(turns.limit(0)).count() == 0
+
+
+def test_clashing_names_and_repeated_rows(spark):
+    rows = [(i % 3, BASE if i % 3 else words(50, 60), f"s{i % 2}", 1, 2, 3) for i in range(6)]
+    clash = spark.createDataFrame(rows, "doc_id long, text string, source string, whole int, mix_pass int, spans int")
+    mixed = mix_sources(clash)
+    assert mixed.columns == ["doc_id", "text", "source", "whole", "spans", "mix_pass", "mix_block", "mix_order"] and mixed.count() >= 6
+    cut = remove_repeats(clash.withColumn("kept", F.lit(0)))
+    assert cut.count() == 6 and {r["spans"] for r in cut.collect()} == {3} and cut.columns.count("kept") == 1
+    found = sorted(tuple(r) for r in near_duplicates(clash).collect())
+    assert found == [(0, 0, 0)] * 2 + [(1, 1, 1)] * 2 + [(2, 1, 1)] * 2
+
+
+def test_empty_tables(spark, docs):
+    empty = docs.limit(0)
+    assert near_duplicates(empty).count() == remove_repeats(empty).count() == with_fingerprints(empty).count() == 0
+    if os.path.exists(RANKS):
+        assert pack_documents(empty, RANKS).count() == empty.select(token_count("text", RANKS)).count() == 0
+
+
+@needs_ranks
+def test_no_sequence_has_a_document_twice(spark):
+    table = spark.createDataFrame([(i % 40, words(i % 40, 200)) for i in range(100)] + [(None, None)] * 3, "doc_id long, text string")
+    pieces = pack_documents(table, RANKS).collect()
+    held: dict = {}
+    for p in pieces:
+        held.setdefault(p["sequence_id"], []).append((p["offset"], p["length"], p["doc_id"], p["start"]))
+    for parts in held.values():
+        parts.sort()
+        assert [p[0] for p in parts] == [sum(q[1] for q in parts[:i]) for i in range(len(parts))]
+        ids = [p[2] for p in parts if p[2] is not None]
+        assert len(ids) == len(set(ids))
+    assert sum(p["length"] for p in pieces if p["start"] == 0 and p["doc_id"] is None) == 3
+    whole = Counter(p["doc_id"] for p in pieces if p["start"] == 0)
+    assert whole == Counter(r["doc_id"] for r in table.collect())
+
+
+def test_a_forgetful_lexicon_finds_the_same(monkeypatch):
+    rng = np.random.default_rng(4)
+    made = ["".join(rng.choice(list("abc"), n)) for n in rng.integers(4, 9, 300)]
+    once = [FuzzyLexicon(made[:20]).match(w) for w in made]
+    monkeypatch.setattr("farebox.llm.toxicity.MOST_STATES", 5)
+    lexicon = FuzzyLexicon(made[:20])
+    assert [lexicon.match(w) for w in made] == once and len(set(once)) == 3
