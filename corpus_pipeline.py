@@ -33,11 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> Dat
     duplicates of each other.
     """
     # The row numbers have to stay the same each time they are read.
-    rows = docs.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", F.monotonically_increasing_id().alias("row")).checkpoint()
     classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = rows.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(first.alias("row"))
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
