@@ -105,7 +105,7 @@ def read_chats(chats: DataFrame, template: ChatTemplate = CHAT_TEMPLATE) -> Data
     """Read formatted conversations back.
 
     Returns conv_id, `turns` (array of role and text, parsed from `formatted`),
-    `learned` (all text under the loss mask) and `formatted`.
+    `learned` (all text under the loss mask), `formatted`, `valid` and `broken_at`.
     """
     whole = F.split("formatted", re.escape(template.closing))
 
@@ -117,14 +117,14 @@ def read_chats(chats: DataFrame, template: ChatTemplate = CHAT_TEMPLATE) -> Data
 
     learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
     return chats.select("conv_id", F.transform(F.slice(whole, F.lit(1), F.size(whole) - 1), parsed).alias("turns"),
-                        F.array_join(learned, "").alias("learned"), "formatted")
+                        F.array_join(learned, "").alias("learned"), "formatted", "valid", "broken_at")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what reading them back gives.
 
-    One row per conversation: its turns, the text a model learns from, and the
-    length of the formatted text.
+    One row per conversation: its turns, the text a model learns from, the
+    length of the formatted text, and whether and where the turn order breaks.
     """
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return read_chats(format_chats(turns)).select(
@@ -133,4 +133,4 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
+        F.length("formatted").cast("long").alias("formatted_chars"), "valid", "broken_at")

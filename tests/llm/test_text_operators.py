@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 import os
 from collections import Counter
@@ -269,3 +270,16 @@ def test_a_forgetful_lexicon_finds_the_same(monkeypatch):
     monkeypatch.setattr("farebox.llm.toxicity.MOST_STATES", 5)
     lexicon = FuzzyLexicon(made[:20])
     assert [lexicon.match(w) for w in made] == once and len(set(once)) == 3
+
+
+def test_digests_tell_the_turns_and_where_their_order_breaks(spark):
+    # Made-up conversations, the second of which starts with an answer.
+    said = {1: [("user", "a<|im_end|>"), ("assistant", "b")], 2: [("assistant", "c"), ("user", None)]}
+    turns = spark.createDataFrame([(c, i, *t) for c, ts in said.items() for i, t in enumerate(ts)], "conv_id long, turn int, role string, text string")
+    got = {r["conv_id"]: r for r in chat_digests(turns).collect()}
+    for conv, ts in said.items():
+        text = "".join(f"{role}\n{text or ''}\n" for role, text in ts)
+        learned = "".join(text or "" for role, text in ts if role == "assistant")
+        assert got[conv]["turns_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    assert (got[1]["valid"], got[1]["broken_at"], got[2]["valid"], got[2]["broken_at"]) == (True, None, False, 1)
