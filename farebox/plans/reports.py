@@ -1,235 +1,75 @@
 """Report and lookup jobs over a folder of transit tables.
 
 Each job takes (spark, path), opens the tables under `path` with their
-declared schemas and returns the lazy result DataFrame with the
-operator's default parameters.
+declared schemas and returns the lazy result of the operator of the same name,
+with its default parameters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from farebox.operators import billing, journeys, network, staff, subscriptions
-from farebox.sources.tables import load_tables
-
-
-def types_by_capacity(spark: SparkSession, path: str) -> DataFrame:
-    """Transport types whose vehicle capacity lies in [low, high]; by name."""
-    return network.types_by_capacity(load_tables(spark, path))
-
-
-def stations_in_town(spark: SparkSession, path: str) -> DataFrame:
-    """Stations whose town equals `town` ignoring letter case only; by name."""
-    return network.stations_in_town(load_tables(spark, path))
-
-
-def station_zones(spark: SparkSession, path: str) -> DataFrame:
-    """Each station with its fare zone name; by zone id, then station name."""
-    return network.station_zones(load_tables(spark, path))
-
-
-def station_count_by_type(spark: SparkSession, path: str) -> DataFrame:
-    """Stations per transport type, types without stations left out."""
-    return network.station_count_by_type(load_tables(spark, path))
-
-
-def line_durations(spark: SparkSession, path: str) -> DataFrame:
-    """End-to-end running time of each line: (stops - 1) x minutes between stops."""
-    return network.line_durations(load_tables(spark, path))
-
-
-def station_capacity_by_prefix(spark: SparkSession, path: str) -> DataFrame:
-    """Stations whose name starts with `letter` in either case, with capacity."""
-    return network.station_capacity_by_prefix(load_tables(spark, path))
-
-
-def line_stops(spark: SparkSession, path: str) -> DataFrame:
-    """Station names of every line in position order."""
-    return network.line_stops(load_tables(spark, path))
-
-
-def zone_transport_types(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct transport type names with a station in each fare zone."""
-    return network.zone_transport_types(load_tables(spark, path))
-
-
-def trip_fares(spark: SparkSession, path: str) -> DataFrame:
-    """The zone fare of every distinct journey."""
-    return network.trip_fares(load_tables(spark, path))
-
-
-def fare_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """Zone fares summed per start month, with journey and unpriced counts."""
-    return network.fare_revenue_by_month(load_tables(spark, path))
-
-
-def short_name_travelers(spark: SparkSession, path: str) -> DataFrame:
-    """Travelers whose last name has at most `max_len` characters, spaces included."""
-    return subscriptions.short_name_travelers(load_tables(spark, path))
-
-
-def shared_traveler_names(spark: SparkSession, path: str) -> DataFrame:
-    """(lastname, firstname) pairs held by two or more travelers."""
-    return subscriptions.shared_traveler_names(load_tables(spark, path))
-
-
-def traveler_offers(spark: SparkSession, path: str) -> DataFrame:
-    """One row per distinct (lastname, firstname, offer name); namesakes merge."""
-    return subscriptions.traveler_offers(load_tables(spark, path))
-
-
-def unsold_offers(spark: SparkSession, path: str) -> DataFrame:
-    """Offers that no subscription of any status refers to; by name."""
-    return subscriptions.unsold_offers(load_tables(spark, path))
-
-
-def pending_subscriptions(spark: SparkSession, path: str) -> DataFrame:
-    """Subscriptions in Pending status with the holder's name; by date."""
-    return subscriptions.pending_subscriptions(load_tables(spark, path))
-
-
-def stale_subscriptions(spark: SparkSession, path: str) -> DataFrame:
-    """Pending or Incomplete subscriptions dated `months` or more before `as_of`."""
-    return subscriptions.stale_subscriptions(load_tables(spark, path))
-
-
-def stations_near_travelers(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct lower-cased names of the stations in each traveler's town."""
-    return subscriptions.stations_near_travelers(load_tables(spark, path))
-
-
-def offer_subscribers(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct 'lastname firstname' of each offer's subscribers, any status."""
-    return subscriptions.offer_subscribers(load_tables(spark, path))
-
-
-def active_subscriptions(spark: SparkSession, path: str) -> DataFrame:
-    """Offer codes of Registered subscriptions in force on a date, per traveler."""
-    return subscriptions.active_subscriptions(load_tables(spark, path))
-
-
-def active_subscribers_by_offer(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct travelers with a Registered subscription in force on each day, per offer."""
-    return subscriptions.active_subscribers_by_offer(load_tables(spark, path))
-
-
-def traveler_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every traveler's subscriptions ('sub') and contracts ('ctr') with length in days."""
-    return subscriptions.traveler_history(load_tables(spark, path))
-
-
-def current_staff(spark: SparkSession, path: str) -> DataFrame:
-    """Open contracts (no end date, any start) with the employee's name."""
-    return staff.current_staff(load_tables(spark, path))
-
-
-def headcount_by_service(spark: SparkSession, path: str) -> DataFrame:
-    """Open contracts per department, zero for departments with none."""
-    return staff.headcount_by_service(load_tables(spark, path))
-
-
-def staff_on_date(spark: SparkSession, path: str) -> DataFrame:
-    """Logins of contracts in force on a date, the end day included."""
-    return staff.staff_on_date(load_tables(spark, path))
-
-
-def non_staff_on_date(spark: SparkSession, path: str) -> DataFrame:
-    """Travelers not under contract on a date (the end day excluded), with has_worked."""
-    return staff.non_staff_on_date(load_tables(spark, path))
-
-
-def staff_discounts(spark: SparkSession, path: str) -> DataFrame:
-    """Each employee's staff discount on a date, as billing applies it."""
-    return staff.staff_discounts(load_tables(spark, path))
-
-
-def compute_bills(spark: SparkSession, path: str) -> DataFrame:
-    """The bill of every traveler for one month, whether or not it is stored."""
-    return billing.compute_bills(load_tables(spark, path))
-
-
-def monthly_bill_run(spark: SparkSession, path: str) -> DataFrame:
-    """New bills of a finished month for travelers not yet billed for it."""
-    return billing.monthly_bill_run(load_tables(spark, path))
-
-
-def bill_register(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored bill with its holder's name, by bill number."""
-    return billing.bill_register(load_tables(spark, path))
-
-
-def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
-    """Count and total of stored bills per year and month, paid or not."""
-    return billing.monthly_revenue(load_tables(spark, path))
-
-
-def unpaid_bills(spark: SparkSession, path: str) -> DataFrame:
-    """Bills explicitly marked unpaid, with the holder's name."""
-    return billing.unpaid_bills(load_tables(spark, path))
-
-
-def station_daily_traffic(spark: SparkSession, path: str) -> DataFrame:
-    """Average daily exits per station, truncated to cents."""
-    return journeys.station_daily_traffic(load_tables(spark, path))
-
-
-def hourly_station_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Journeys entering each station per clock hour."""
-    return journeys.hourly_station_entries(load_tables(spark, path))
-
-
-def journey_quality_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per start month: rows read, distinct journeys and rule breaks."""
-    return journeys.journey_quality_report(load_tables(spark, path))
-
-
-def traveler_monthly_statement(spark: SparkSession, path: str) -> DataFrame:
-    """Per traveler and month: journeys taken beside the bills stored."""
-    return journeys.traveler_monthly_statement(load_tables(spark, path))
-
-
-def overlapping_journeys(spark: SparkSession, path: str) -> DataFrame:
-    """Every pair of one traveler's journeys whose spans overlap, ends included."""
-    return journeys.overlapping_journeys(load_tables(spark, path))
-
-
-def top_station_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """The k busiest (start, end) station pairs, ties at the boundary kept."""
-    return journeys.top_station_pairs(load_tables(spark, path))
-
-
-def approx_station_daily_travelers(spark: SparkSession, path: str) -> DataFrame:
-    """Estimated distinct travelers entering each station per day (HLL sketch)."""
-    return journeys.approx_station_daily_travelers(load_tables(spark, path))
-
-
-def approx_journey_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    """Approximate p50, p90, p99 of valid journey durations, per start station type."""
-    return journeys.approx_journey_duration_quantiles(load_tables(spark, path))
-
-
-def network_components(spark: SparkSession, path: str) -> DataFrame:
-    """Connected parts of the network, stations on a common line being linked."""
-    return network.network_components(load_tables(spark, path))
-
-
-def payment_risk_model(spark: SparkSession, path: str) -> DataFrame:
-    """Probability of payment of every odd-id bill, learnt from even-id bills."""
-    from farebox.operators import risk
-
-    return risk.payment_risk_model(load_tables(spark, path))
-
-
-def best_offers(spark: SparkSession, path: str) -> DataFrame:
-    """The cheapest way to have paid last month's journeys, per traveler."""
-    return network.best_offers(load_tables(spark, path))
-
-
-def station_entry_forecast(spark: SparkSession, path: str) -> DataFrame:
-    """Expected journeys from each station on each day of the coming week."""
-    return journeys.station_entry_forecast(load_tables(spark, path))
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-def travel_times(spark: SparkSession, path: str) -> DataFrame:
-    """The shortest riding time between every two connected stations."""
-    return network.travel_times(load_tables(spark, path))
+from farebox.operators import billing, journeys, network, risk, staff, subscriptions
+from farebox.sources.tables import Tables, load_tables
+
+
+def job(operator: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The operator as a job over a folder of tables."""
+    def run(spark: SparkSession, path: str) -> DataFrame:
+        return operator(load_tables(spark, path))
+
+    run.__name__, run.__doc__ = operator.__name__, operator.__doc__
+    return run
+
+
+types_by_capacity = job(network.types_by_capacity)
+stations_in_town = job(network.stations_in_town)
+station_zones = job(network.station_zones)
+station_count_by_type = job(network.station_count_by_type)
+line_durations = job(network.line_durations)
+station_capacity_by_prefix = job(network.station_capacity_by_prefix)
+line_stops = job(network.line_stops)
+zone_transport_types = job(network.zone_transport_types)
+trip_fares = job(network.trip_fares)
+fare_revenue_by_month = job(network.fare_revenue_by_month)
+network_components = job(network.network_components)
+best_offers = job(network.best_offers)
+travel_times = job(network.travel_times)
+
+short_name_travelers = job(subscriptions.short_name_travelers)
+shared_traveler_names = job(subscriptions.shared_traveler_names)
+traveler_offers = job(subscriptions.traveler_offers)
+unsold_offers = job(subscriptions.unsold_offers)
+pending_subscriptions = job(subscriptions.pending_subscriptions)
+stale_subscriptions = job(subscriptions.stale_subscriptions)
+stations_near_travelers = job(subscriptions.stations_near_travelers)
+offer_subscribers = job(subscriptions.offer_subscribers)
+active_subscriptions = job(subscriptions.active_subscriptions)
+active_subscribers_by_offer = job(subscriptions.active_subscribers_by_offer)
+traveler_history = job(subscriptions.traveler_history)
+
+current_staff = job(staff.current_staff)
+headcount_by_service = job(staff.headcount_by_service)
+staff_on_date = job(staff.staff_on_date)
+non_staff_on_date = job(staff.non_staff_on_date)
+staff_discounts = job(staff.staff_discounts)
+
+compute_bills = job(billing.compute_bills)
+monthly_bill_run = job(billing.monthly_bill_run)
+bill_register = job(billing.bill_register)
+monthly_revenue = job(billing.monthly_revenue)
+unpaid_bills = job(billing.unpaid_bills)
+
+station_daily_traffic = job(journeys.station_daily_traffic)
+hourly_station_entries = job(journeys.hourly_station_entries)
+journey_quality_report = job(journeys.journey_quality_report)
+traveler_monthly_statement = job(journeys.traveler_monthly_statement)
+overlapping_journeys = job(journeys.overlapping_journeys)
+top_station_pairs = job(journeys.top_station_pairs)
+approx_station_daily_travelers = job(journeys.approx_station_daily_travelers)
+approx_journey_duration_quantiles = job(journeys.approx_journey_duration_quantiles)
+station_entry_forecast = job(journeys.station_entry_forecast)
+
+payment_risk_model = job(risk.payment_risk_model)
