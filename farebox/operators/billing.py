@@ -171,17 +171,17 @@ def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01
               journey_price: int = JOURNEY_PRICE) -> WriteResult:
     """Create the bill of a (traveler_id, year, month) on request, unpaid: one outcome per request.
 
-    `requests` also has ts and seq, which give the order. Checks in order: no
+    `requests` also has seq, and ts if that comes first in their order. Checks in order: no
     traveler (rejected), a month not before that of `as_of` (rejected), a bill
     stored or created by an earlier request (rejected), no year or month (noop), a
     month outside 1..12 (error). A total of zero makes no bill (noop), a
     negative one is an error. `amount` is that of the new bill.
     """
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    key = ["traveler_id", "year", "month"]
+    key, order = ["traveler_id", "year", "month"], [c for c in ("ts", "seq") if c in requests.columns]
     known = t.traveler.select(F.col("id").alias("traveler_id"), F.lit(True).alias("_known")).distinct()
     stored = t.billing.select(*key).distinct().withColumn("_stored", F.lit(True))
-    r = requests.select("ts", "seq", *key).join(known, "traveler_id", "left").join(stored, key, "left")
+    r = requests.select(*order, *key).join(known, "traveler_id", "left").join(stored, key, "left")
     no_month, month_exists = F.col("year").isNull() | F.col("month").isNull(), F.col("month").between(1, 12)
     unfinished = (F.col("year") > as_of.year) | ((F.col("year") == as_of.year) & (F.col("month") >= as_of.month))
     before = [(F.col("_known").isNull(), "rejected", "unknown_traveler"), (unfinished, "rejected", "unfinished_month")]
@@ -191,7 +191,7 @@ def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01
     priced = price_bills(t, r.filter(valid), journey_price).select(*key, F.col("amount").alias("_amount"), F.col("discount").alias("_discount"))
     r = r.join(priced, key, "left")
     after += [(F.col("_amount") == 0, "noop", "no_bill"), (F.col("_amount") < 0, "error", "bad_amount")]
-    r = r.withColumn("_ord", F.struct("ts", "seq")).withColumn("_new", first_failure(*before, (exists, "rejected", ""), *after)[0] == "applied")
+    r = r.withColumn("_ord", F.struct(*order)).withColumn("_new", first_failure(*before, (exists, "rejected", ""), *after)[0] == "applied")
     firsts = r.filter("_new").groupBy(*key).agg(F.min("_ord").alias("_first"))
     r = r.join(firsts, key, "left").checkpoint()
     outcome, reason = first_failure(*before, (exists | (F.col("_first") < F.col("_ord")), "rejected", "bill_exists"), *after)
