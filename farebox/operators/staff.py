@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import date_lit
+from farebox.functions.periods import covering
 from farebox.sources.tables import Tables
 
 
@@ -53,6 +54,21 @@ def non_staff_on_date(t: Tables, on: str | dt.date = "2024-01-01") -> DataFrame:
                      F.asc_nulls_last("firstname"), "id"))
 
 
+def staff_by_day(t: Tables, days: DataFrame) -> DataFrame:
+    """`staff_on_date` for each `day` of a table of different days."""
+    periods = t.contract.select(F.col("id").alias("contract_id"), "login", F.col("date_start").alias("first"), F.col("date_end").alias("last"))
+    return covering(periods, days).select("day", "contract_id", "login")
+
+
+def non_staff_by_day(t: Tables, asked: DataFrame) -> DataFrame:
+    """Those (id, day) of `asked` whose traveler is not under contract that day, the end day excluded, with has_worked."""
+    periods = t.contract.select(F.col("employee_id").alias("id"), F.col("date_start").alias("first"), F.date_sub("date_end", 1).alias("last"))
+    staff = covering(periods, asked.select("id", "day"), on=("id",)).select("id", "day")
+    ever = periods.select("id", F.lit("YES").alias("has_worked")).distinct()
+    return (asked.select("id", "day").distinct().join(t.traveler.select("id"), "id", "left_semi")
+            .join(staff, ["id", "day"], "left_anti").join(ever, "id", "left").fillna("NO", ["has_worked"]))
+
+
 def covering_contracts(contract: DataFrame, department: DataFrame, day: F.Column,
                        keys: DataFrame | None = None) -> DataFrame:
     """The discount-giving contract of each employee on `day`.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import date_lit
+from farebox.functions.periods import covering
 from farebox.sources.tables import Tables
 
 
@@ -121,6 +122,20 @@ def active_subscriptions(t: Tables, on: str | dt.date = "2024-03-01") -> DataFra
             .orderBy("traveler_id", "offer_code"))
 
 
+def registered_periods(t: Tables) -> DataFrame:
+    """Registered subscriptions of known travelers with the `first` and `last` day they are in force."""
+    offers = t.small("offer").select(F.col("code").alias("offer_code"), "duration_months")
+    return (t.subscription.filter(F.col("status") == "Registered").join(offers, "offer_code")
+            .join(_traveler_ids(t), "traveler_id", "left_semi")
+            .select("id", "traveler_id", "offer_code", F.col("date_subscribed").alias("first"),
+                    F.add_months("date_subscribed", F.col("duration_months")).alias("last")))
+
+
+def active_subscriptions_by_day(t: Tables, days: DataFrame) -> DataFrame:
+    """`active_subscriptions` for each `day` of a table of different days."""
+    return covering(registered_periods(t), days).select("day", "traveler_id", "offer_code").distinct()
+
+
 def active_subscribers_by_offer(t: Tables, days: tuple[str, ...] = (
         "2024-01-01", "2024-02-01", "2024-03-01")) -> DataFrame:
     """Distinct travelers with a Registered subscription in force on each day, per offer."""
