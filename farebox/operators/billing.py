@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import date_lit, first_failure, month_start, outcome_cols, to_numeric, ts_lit
+from farebox.functions.columns import cents, date_lit, first_failure, month_start, outcome_cols, to_numeric, ts_lit
 from farebox.operators.ids import assign_ids
 from farebox.operators.result import WriteResult
 from farebox.operators.staff import covering_contracts
@@ -203,6 +203,23 @@ def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01
     return WriteResult(out, {}, {"billing": created})
 
 
+def correct_bills(t: Tables, as_of: str | dt.date = "2024-04-01", journey_price: int = JOURNEY_PRICE) -> DataFrame:
+    """What past bills of a traveler and month lack (above 0) or have too much (below 0) in all.
+
+    Covers months before that of `as_of` with at least one bill. The stored
+    bills are compared with the price of the month by the data as it is now.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    key = ["traveler_id", "year", "month"]
+    past = (F.col("year") < as_of.year) | ((F.col("year") == as_of.year) & (F.col("month") < as_of.month))
+    billed = (t.billing.filter(past & F.col("month").between(1, 12))
+              .join(t.traveler.select(F.col("id").alias("traveler_id")), "traveler_id", "left_semi")
+              .groupBy(*key).agg(F.count("*").alias("bills"), cents(F.sum(to_numeric("amount", 6))).alias("billed")))
+    due = price_bills(t, billed, journey_price).select(*key, F.col("amount").alias("due"))
+    return (billed.join(due, key).withColumn("correction", F.col("due") - F.col("billed")).filter("correction <> 0")
+            .select(*key, "bills", *[F.col(c).cast("double").alias(c) for c in ("billed", "due", "correction")]))
+
+
 def bill_forecast(t: Tables, month: str | dt.date = "2024-04-01", journey_price: int = JOURNEY_PRICE) -> DataFrame:
     """What every traveler is expected to pay in a month.
 

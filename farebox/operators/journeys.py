@@ -215,3 +215,39 @@ def station_entry_forecast(t: Tables, first: str | dt.date = "2024-03-25", days:
     ahead = t.station.select(F.col("id").alias("station_id")).distinct().withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return (ahead.withColumn("weekday", F.col("ahead") % 7).join(seen, ["station_id", "weekday"], "left")
             .select("station_id", F.date_add(date_lit(first), F.col("ahead")).alias("day"), F.coalesce(median, F.lit(0.0)).alias("entries")))
+
+
+PLACES = ("from_station", "to_station", "from_zone", "to_zone")
+
+
+def journey_groups(t: Tables, travelers: int = 10) -> DataFrame:
+    """Journeys per month between places, as fine as `travelers` different people in each group allow.
+
+    Level 1 has both stations, 2 the start station and the end's zone, 3 both
+    zones. Each level groups what the one before it could not publish. Groups
+    that stay too small have no level.
+    """
+    st = t.small("station").select("id", "zone_id")
+    start, end = (st.select(F.col("id").alias(f"{side}_station"), F.col("zone_id").alias(f"{side}_zone")) for side in ("from", "to"))
+    month = ["year", "month"]
+    # Counted per traveler first, so that busy groups stay small.
+    left = (t.once("journey").withColumnsRenamed({"start_station": "from_station", "end_station": "to_station"})
+            .join(start, "from_station").join(end, "to_station")
+            .groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month"), *PLACES, "traveler_id")
+            .agg(F.count("*").alias("journeys")).checkpoint())
+    found = []
+    for level, places in enumerate((PLACES, PLACES[:1] + PLACES[2:], PLACES[2:]), 1):
+        key = month + list(places)
+        groups = (left.groupBy(*key, "traveler_id").agg(F.sum("journeys").alias("journeys"))
+                  .groupBy(*key).agg(F.count("*").alias("people"), F.sum("journeys").alias("journeys")))
+        public = F.col("people") >= travelers
+        kept = groups if level == 3 else groups.filter(public)
+        hidden = [F.lit(None).cast("long").alias(p) for p in PLACES if p not in places]
+        found.append(kept.select(*key, *hidden, F.when(public, level).alias("level"), "journeys"))
+        left = left.join(kept.select(*key), key, "left_anti")
+    return found[0].unionByName(found[1]).unionByName(found[2]).select(*month, "level", *PLACES, "journeys")
+
+
+def open_journey_data(t: Tables, travelers: int = 10) -> DataFrame:
+    """The groups of `journey_groups` that can be published."""
+    return journey_groups(t, travelers).filter("level IS NOT NULL")

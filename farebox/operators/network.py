@@ -116,19 +116,20 @@ def price_trips(t: Tables, trips: DataFrame, start: str = "start_station",
                 end: str = "end_station") -> DataFrame:
     """Add `fare` and the zones `lo` to `hi` to trips.
 
-    The fare is 0 for an unknown station and NULL across a missing zone.
+    The fare is 0 for an unknown station, whose trips have no zones, and NULL
+    across a missing zone.
     """
     st = t.small("station").select("id", "zone_id")
     a = st.select(F.col("id").alias("_sa"), F.col("zone_id").alias("_za"))
     b = st.select(F.col("id").alias("_sb"), F.col("zone_id").alias("_zb"))
     # At most (zone ids cited by stations)^2 rows, so as small as the station table.
     fares = t.small_derived(zone_range_fares(t), "station")
+    known = F.col("_sa").isNotNull() & F.col("_sb").isNotNull()
     priced = (trips.join(a, F.col(start) == F.col("_sa"), "left")
               .join(b, F.col(end) == F.col("_sb"), "left")
-              .withColumn("lo", F.least("_za", "_zb"))
-              .withColumn("hi", F.greatest("_za", "_zb"))
+              .withColumn("lo", F.when(known, F.least("_za", "_zb")))
+              .withColumn("hi", F.when(known, F.greatest("_za", "_zb")))
               .join(fares, ["lo", "hi"], "left"))
-    known = F.col("_sa").isNotNull() & F.col("_sb").isNotNull()
     return (priced.withColumn("fare", F.when(known, F.col("fare")).otherwise(F.lit(0.0)))
             .drop("_sa", "_sb", "_za", "_zb"))
 
@@ -200,12 +201,17 @@ def best_offers(t: Tables, month: str | dt.date = "2024-03-01") -> DataFrame:
                     (F.col("fares") + F.when(pays, F.col("best.more")).otherwise(0.0)).alias("cost")))
 
 
-def rides(t: Tables) -> DataFrame:
-    """Shortest ride without a change between stations of one line: station_a, station_b, minutes, in both directions."""
+def served_stops(t: Tables) -> DataFrame:
+    """The stops that lines with a known pace serve, numbered in their order, with the minutes from one to the next."""
     types = t.transport_type.filter("avg_interval > 0").select(F.col("code").alias("type_code"), "avg_interval")
-    stops = (stop_entries(t).filter("position IS NOT NULL").join(t.station.select(F.col("id").alias("station_id")), "station_id", "left_semi")
+    return (stop_entries(t).filter("position IS NOT NULL").join(t.station.select(F.col("id").alias("station_id")), "station_id", "left_semi")
              .join(types, "type_code")
              .withColumn("nth", F.row_number().over(Window.partitionBy("line_code").orderBy("position", "stop_index"))))
+
+
+def rides(t: Tables) -> DataFrame:
+    """Shortest ride without a change between stations of one line: station_a, station_b, minutes, in both directions."""
+    stops = served_stops(t)
     a = stops.select("line_code", "avg_interval", F.col("station_id").alias("station_a"), F.col("nth").alias("from"))
     b = stops.select("line_code", F.col("station_id").alias("station_b"), F.col("nth").alias("to"))
     minutes = (F.abs(F.col("to") - F.col("from")) * F.col("avg_interval")).cast("bigint")

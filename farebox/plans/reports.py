@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import billing, journeys, network, risk, staff, subscriptions
+from farebox.operators import billing, journeys, network, risk, routes, staff, subscriptions, trips
 from farebox.sources.tables import Tables, load_tables
 
 
@@ -37,6 +37,7 @@ fare_revenue_by_month = job(network.fare_revenue_by_month)
 network_components = job(network.network_components)
 best_offers = job(network.best_offers)
 travel_times = job(network.travel_times)
+line_closures = job(routes.line_closures)
 
 short_name_travelers = job(subscriptions.short_name_travelers)
 shared_traveler_names = job(subscriptions.shared_traveler_names)
@@ -71,5 +72,6 @@ top_station_pairs = job(journeys.top_station_pairs)
 approx_station_daily_travelers = job(journeys.approx_station_daily_travelers)
 approx_journey_duration_quantiles = job(journeys.approx_journey_duration_quantiles)
 station_entry_forecast = job(journeys.station_entry_forecast)
+ticket_coverage = job(trips.ticket_coverage)
 
 payment_risk_model = job(risk.payment_risk_model)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import ts_lit
-from farebox.operators import audit, backoffice, billing, ingest, quality, request_feed
+from farebox.operators import audit, backoffice, billing, ingest, journeys, quality, request_feed, routes, trips
 from farebox.operators.admission import feed, resolve_emails
 from farebox.operators.backoffice import BILL_KEY
 from farebox.operators.result import WriteResult
@@ -270,6 +270,45 @@ def bill_forecast(spark: SparkSession, path: str) -> DataFrame:
     return _run(spark, path, "bill_forecast", forecast)
 
 
+def correct_bills(spark: SparkSession, path: str) -> DataFrame:
+    """What travelers are still to pay or get back for past months, one row each.
+
+    Corrections are kept apart from the bills and always made whole from them,
+    so a later run replaces a correction instead of charging it again.
+    """
+    return _run(spark, path, "correct_bills", lambda t: WriteResult(billing.correct_bills(t)))
+
+
+def open_journey_data(spark: SparkSession, path: str) -> DataFrame:
+    """Journeys per month between places, for publication; `withheld` beside it counts those left out."""
+    def publish(t: Tables) -> WriteResult:
+        groups = journeys.journey_groups(t).checkpoint()
+        withheld = groups.filter("level IS NULL").agg(F.coalesce(F.sum("journeys"), F.lit(0)).alias("journeys"))
+        return WriteResult(groups.filter("level IS NOT NULL"), {"withheld": withheld})
+
+    return _run(spark, path, "open_journey_data", publish)
+
+
+def section_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Riders per section, direction and hour; `unrouted` beside it counts journeys without a route."""
+    def load(t: Tables) -> WriteResult:
+        loads = routes.route_loads(t).checkpoint()
+        unrouted = loads.filter("from_station IS NULL").agg(F.coalesce(F.sum("journeys"), F.lit(0)).cast("long").alias("journeys"))
+        return WriteResult(loads.filter("from_station IS NOT NULL"), {"unrouted": unrouted})
+
+    return _run(spark, path, "section_loads", load)
+
+
+def link_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Whole trips from the journeys that admission accepts."""
+    def link(t: Tables) -> WriteResult:
+        ingest_journeys(spark, path)
+        cached: list[DataFrame] = []
+        return WriteResult(trips.link_trips(job_store(spark, path, "ingest_journeys").read("journey"), cached=cached), cached=cached)
+
+    return _run(spark, path, "link_trips", link)
+
+
 def load_and_validate_tables(spark: SparkSession, path: str) -> DataFrame:
     """Validate all tables; write clean tables and the quarantine; return counts."""
     store = job_store(spark, path, "load_and_validate_tables")

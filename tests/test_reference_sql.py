@@ -7,9 +7,9 @@ import pytest
 from helpers import duck, rows, sql_names
 
 from farebox import load_tables
-from farebox.operators import billing, journeys, network, quality, staff, subscriptions
+from farebox.operators import billing, journeys, network, quality, staff, subscriptions, trips
 
-MODULES = (network, subscriptions, staff, billing, journeys, quality)
+MODULES = (network, subscriptions, staff, billing, journeys, quality, trips)
 
 
 def operator(name: str):
