@@ -2,8 +2,8 @@
 
 Constraints of the schema are re-aimed as jobs that report the offending
 rows: missing required values, over-long text, broken row rules, repeated
-keys and dangling references. Each check is one pass per table (plus one
-anti-join per reference), and the checks for all tables run as one union.
+keys and dangling references. Each check but that of keys is one pass per table,
+and the checks for all tables run as one union.
 """
 
 from __future__ import annotations
@@ -101,21 +101,26 @@ def _parent_keys(t: Tables, target: str, target_col: str) -> DataFrame:
     return F.broadcast(keys) if target in DIMENSIONS and t.is_small(target) else keys
 
 
-def _dangling(t: Tables, table: str, column: str) -> DataFrame:
-    target, target_col = REFERENCES[(table, column)]
-    parent = _parent_keys(t, target, target_col)
-    if column == "stops.station_id":
-        child = _stops(t).select(F.col("code").cast("string").alias("row_key"), F.col("station_id").alias("_v"))
-    else:
-        child = t[table].select(_row_key(table).alias("row_key"), F.col(column).alias("_v"))
-    return (child.filter(F.col("_v").isNotNull()).join(parent, "_v", "left_anti")
-            .select(F.lit(table).alias("table"), "row_key", F.lit(column).alias("column"),
-                    F.col("_v").cast("string").alias("value")))
+def _dangling(t: Tables, table: str) -> DataFrame:
+    """Values of one table that point at a missing row, with one scan for all its references."""
+    refs = {column: target for (tab, column), target in REFERENCES.items() if tab == table}
+    rows = t[table].select(_row_key(table).alias("row_key"), *[c for c in refs if c != "stops.station_id"])
+    if "stops.station_id" in refs:
+        stops = _stops(t).select(F.col("code").cast("string").alias("row_key"), F.col("station_id").alias("stops.station_id"))
+        rows = rows.unionByName(stops, allowMissingColumns=True)
+    missing = []
+    # Fixed tables come first: these joins need no shuffle.
+    for column, (target, target_col) in sorted(refs.items(), key=lambda ref: ref[1][0] not in DIMENSIONS):
+        value, found = F.col(f"`{column}`"), f"_in_{len(missing)}"
+        rows = rows.join(_parent_keys(t, target, target_col).withColumn(found, F.lit(True)), value == F.col("_v"), "left").drop("_v")
+        missing.append(F.when(value.isNotNull() & F.col(found).isNull(),
+                              F.struct(F.lit(column).alias("column"), value.cast("string").alias("value"))))
+    return rows.select(F.lit(table).alias("table"), "row_key", F.inline(_present(F.array(*missing))))
 
 
 def check_references(t: Tables) -> DataFrame:
     """(table, row_key, column, value) for values pointing at a missing row."""
-    return _union([_dangling(t, tab, col) for tab, col in REFERENCES]).distinct()
+    return _union([_dangling(t, table) for table in dict.fromkeys(table for table, _ in REFERENCES)]).distinct()
 
 
 def _reasons(t: Tables, table: str, rows: DataFrame) -> DataFrame:
