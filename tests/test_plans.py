@@ -59,11 +59,11 @@ def test_overlaps_use_an_equi_join(spark, small_dir):
 
 
 def test_windows_are_partitioned(spark, small_dir):
-    from farebox.operators.ingest import _islands
+    from farebox.operators.ingest import islands
 
     t = load_tables(spark, small_dir)
     c = t.once("journey").select("id", "traveler_id", "start_time", "end_time").repartition("traveler_id")
-    plan = plan_of(_islands(c))
+    plan = plan_of(islands(c))
     for line in plan.splitlines():
         if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
             assert "windowspecdefinition(traveler_id" in line
