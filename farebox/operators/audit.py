@@ -28,8 +28,12 @@ def _with_previous(applied: DataFrame, key: str, value: str) -> DataFrame:
 def status_changes(t: Tables, decided: DataFrame) -> DataFrame:
     """Status history rows from decided status requests (see backoffice.status_requests)."""
     applied = decided.filter(F.col("outcome") == "applied").select("seq", "ts", "subscription_id", "status", "_stored")
-    changed = _with_previous(applied, "subscription_id", "status") \
-        .filter(~F.col("status").eqNullSafe(F.col("_before")))
+    return describe_status_changes(t, _with_previous(applied, "subscription_id", "status")
+                                   .filter(~F.col("status").eqNullSafe(F.col("_before"))))
+
+
+def describe_status_changes(t: Tables, changed: DataFrame) -> DataFrame:
+    """History rows of changes given as seq, ts, subscription_id, status and the status `_before`."""
     subs = t.subscription.select(F.col("id").alias("subscription_id"), "traveler_id",
                                  F.col("offer_code").alias("subscription_code"))
     emails = t.traveler.select(F.col("id").alias("traveler_id"), F.col("email").alias("user_email"))
@@ -41,8 +45,12 @@ def status_changes(t: Tables, decided: DataFrame) -> DataFrame:
 def price_changes(t: Tables, decided: DataFrame) -> DataFrame:
     """Price history rows from decided price requests (see backoffice.price_requests)."""
     applied = decided.filter(F.col("outcome") == "applied").select("seq", "ts", "offer_code", "price", "_stored")
-    changed = _with_previous(applied, "offer_code", "price") \
-        .filter(~F.col("price").eqNullSafe(F.col("_before")))
+    return describe_price_changes(_with_previous(applied, "offer_code", "price")
+                                  .filter(~F.col("price").eqNullSafe(F.col("_before"))))
+
+
+def describe_price_changes(changed: DataFrame) -> DataFrame:
+    """History rows of changes given as seq, ts, offer_code, price and the price `_before`."""
     return changed.select("seq", "offer_code", F.col("ts").alias("modification_datetime"),
                           to_numeric(F.col("_before"), 2, 10).alias("old_price"),
                           to_numeric(F.col("price"), 2, 10).alias("new_price"))

@@ -53,17 +53,21 @@ def _outcomes(r: DataFrame, outcome: Column, reason: Column) -> DataFrame:
 
 # -- subscription status ----------------------------------------------------
 
-def status_requests(t: Tables) -> DataFrame:
-    """Status requests with their outcome; `_old` is the stored status."""
-    subs = t.subscription.select(F.col("id").alias("subscription_id"), F.col("status").alias("_stored"),
-                                 F.lit(True).alias("_known"))
-    r = feed(t, "subscription_status").select("seq", "ts", "subscription_id", "status").join(
-        subs, "subscription_id", "left")
+def decide_status(requests: DataFrame) -> DataFrame:
+    """Add outcome and reason to status requests; `_known` is null for unknown subscriptions."""
     outcome, reason = first_failure(
         (~F.col("status").isin(*STATUSES), "rejected", "invalid_status"),
         (F.col("_known").isNull(), "rejected", "unknown_subscription"),
         (F.col("status").isNull(), "error", "missing_status"))
-    return r.withColumn("outcome", outcome).withColumn("reason", reason)
+    return requests.withColumn("outcome", outcome).withColumn("reason", reason)
+
+
+def status_requests(t: Tables) -> DataFrame:
+    """Status requests with their outcome; `_stored` is the stored status."""
+    subs = t.subscription.select(F.col("id").alias("subscription_id"), F.col("status").alias("_stored"),
+                                 F.lit(True).alias("_known"))
+    return decide_status(feed(t, "subscription_status").select("seq", "ts", "subscription_id", "status").join(
+        subs, "subscription_id", "left"))
 
 
 def set_subscription_status(t: Tables) -> WriteResult:
@@ -82,10 +86,8 @@ def set_subscription_status(t: Tables) -> WriteResult:
 PRICE_LIMIT = 100_000_000  # the price history keeps decimal(10,2)
 
 
-def price_requests(t: Tables) -> DataFrame:
-    offers = t.offer.select(F.col("code").alias("offer_code"), F.col("price").alias("_stored"),
-                            F.lit(True).alias("_known"))
-    r = feed(t, "offer_price").select("seq", "ts", "offer_code", "price").join(offers, "offer_code", "left")
+def decide_price(requests: DataFrame) -> DataFrame:
+    """Add outcome and reason to price requests; `_known` is null for unknown offers."""
     # Prices of 1e18 and more don't even fit the decimal that they are compared as.
     overflow = (F.col("price") >= 1e18) | (to_numeric(F.col("price"), 2, 38) >= PRICE_LIMIT)
     outcome, reason = first_failure(
@@ -93,7 +95,14 @@ def price_requests(t: Tables) -> DataFrame:
         (F.col("_known").isNull(), "rejected", "unknown_offer"),
         (F.col("price").isNull(), "error", "missing_price"),
         (overflow, "error", "log_overflow"))
-    return r.withColumn("outcome", outcome).withColumn("reason", reason)
+    return requests.withColumn("outcome", outcome).withColumn("reason", reason)
+
+
+def price_requests(t: Tables) -> DataFrame:
+    """Price requests with their outcome; `_stored` is the stored price."""
+    offers = t.offer.select(F.col("code").alias("offer_code"), F.col("price").alias("_stored"),
+                            F.lit(True).alias("_known"))
+    return decide_price(feed(t, "offer_price").select("seq", "ts", "offer_code", "price").join(offers, "offer_code", "left"))
 
 
 def set_offer_prices(t: Tables) -> WriteResult:

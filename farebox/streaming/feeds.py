@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.admission import feed
-from farebox.operators.audit import price_changes, status_changes
-from farebox.operators.backoffice import price_requests, status_requests
+from farebox.operators.audit import describe_price_changes, describe_status_changes
+from farebox.operators.backoffice import decide_price, decide_status
 from farebox.operators.ingest import admit_journeys
 from farebox.sources.schemas import SCHEMAS
 from farebox.sources.store import read_if_written, scratch_path
@@ -153,91 +153,99 @@ def _latest(state: DataFrame) -> DataFrame:
 
 # -- keyed request feeds ----------------------------------------------------
 
-def _keyed_feed(spark: SparkSession, path: str, job: str, kind: str, key: str, settle) -> str:
-    """Log new requests of one kind, then re-settle every key they touch.
+def _settle_hours(spark: SparkSession, path: str, job: str, kind: str, key: str, value: str,
+                  decide: Callable[[DataFrame], DataFrame], files_per_trigger: int | None = None) -> str:
+    """Keep the valid requests of one kind in the stream's state, by key and clock hour.
 
-    `settle(tables_with_log_subset)` returns the state of the touched keys, one
-    row each, and their history of changes. Both are written under the batch id,
-    and the latest batch per key counts. Re-settling a key from its whole log
-    makes the result exact whatever order the requests arrive in.
+    A batch reads and writes only the hours that its requests fall in, however
+    long the feed has run. A request that arrives late takes its place in its
+    own hour, and a repeated one adds nothing. For every hour it touches, a
+    batch writes the first request, the last value and the changes between
+    them; the latest batch of an hour counts.
     """
     home = stream_home(spark, job, path)
-    t = load_tables(spark, path)
+    # Whether the key exists is looked up when the result is read, against the table as it is then.
+    requests = (stream_table(spark, path, "change_request", files_per_trigger)
+                .filter(F.col("kind") == kind).withColumn("_known", F.lit(True)))
+    request = F.struct("ts", "seq", F.col(value).alias("value"))
+    hours = (decide(requests).filter((F.col("outcome") == "applied") & F.col(key).isNotNull())
+             .groupBy(key, F.date_trunc("hour", "ts").alias("hour"))
+             .agg(F.sort_array(F.collect_set(request)).alias("requests")))
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(F.col("kind") == kind).dropDuplicates(["seq"])
-        log = _before(spark, f"{home}/log", batch_id)
-        if log is not None:
-            new = new.join(log.select("seq"), "seq", "left_anti")
-        new.write.mode("overwrite").parquet(f"{home}/log/batch={batch_id}")
-        touched = spark.read.parquet(f"{home}/log/batch={batch_id}").select(key).distinct()
-        scoped = spark.read.parquet(f"{home}/log").drop("batch").join(touched, key, "left_semi")
-        state, history = settle(t.replace(change_request=scoped))
-        history.write.mode("overwrite").parquet(f"{home}/history/batch={batch_id}")
-        state.write.mode("overwrite").parquet(f"{home}/state/batch={batch_id}")
-
-    _run(stream_table(spark, path, "change_request"), home, step)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        steps = F.transform("requests", lambda x, i: F.struct(
+            x["ts"].alias("ts"), x["seq"].alias("seq"), F.get("requests", i - 1)["value"].alias("before"), x["value"].alias("value")))
+        (batch.select(key, "hour", F.get("requests", F.lit(0)).alias("first"), F.element_at("requests", -1)["value"].alias("last"),
+                      F.filter(steps, lambda x: x["before"] != x["value"]).alias("changes"))
+         .write.mode("overwrite").parquet(f"{home}/hours/batch={batch_id}"))
+
+    _run(hours, home, write, mode="update")
     return home
 
 
-def _current(spark: SparkSession, home: str, key: str, table: str = "state") -> DataFrame | None:
-    """The rows of each key from the latest batch that settled it."""
-    rows, state = (read_if_written(spark, f"{home}/{name}") for name in (table, "state"))
-    if rows is None or state is None:
+def _changes(spark: SparkSession, home: str, key: str, stored: DataFrame) -> DataFrame | None:
+    """Per key and hour: the last value, and all changes, also those from one hour to the next.
+
+    `stored` has every known key and its value before the feed, `_stored`.
+    """
+    written = read_if_written(spark, f"{home}/hours")
+    if written is None:
         return None
-    latest = state.groupBy(key).agg(F.max("batch").alias("batch"))
-    return rows.join(latest, [key, "batch"]).drop("batch")
+    hours = (written.groupBy(key, "hour").agg(F.max_by(F.struct("first", "last", "changes"), "batch").alias("h"))
+             .select(key, "hour", "h.*").join(stored, key))
+    before = F.coalesce(F.lag("last").over(Window.partitionBy(key).orderBy("hour")), "_stored")
+    entry = F.struct("first.ts", "first.seq", F.col("before"), "first.value")
+    entered = F.when(~F.col("before").eqNullSafe(F.col("first.value")), F.array(entry)).otherwise(F.array())
+    return hours.withColumn("before", before).select(key, "hour", "last", F.concat(entered, "changes").alias("changes"))
+
+
+def _last_values(changes: DataFrame, key: str, value: str) -> DataFrame:
+    return changes.groupBy(key).agg(F.max_by("last", F.struct("hour")).alias(value),
+                                    F.sum(F.size("changes")).cast("bigint").alias("changes"))
+
+
+def _history(changes: DataFrame, key: str, value: str) -> DataFrame:
+    return changes.select(key, F.explode("changes").alias("c")).select(
+        key, "c.ts", "c.seq", F.col("c.value").alias(value), F.col("c.before").alias("_before"))
 
 
-def _settle_status(t: Tables) -> tuple[DataFrame, DataFrame]:
-    decided = status_requests(t)
-    applied = decided.filter(F.col("outcome") == "applied")
-    final = applied.groupBy("subscription_id").agg(
-        F.max_by("status", F.struct("ts", "seq")).alias("status"))
-    history = status_changes(t, decided).join(decided.select("seq", "subscription_id"), "seq")
-    changes = history.groupBy("subscription_id").agg(F.count("*").alias("changes"))
-    return final.join(changes, "subscription_id", "left").select(
-        "subscription_id", "status", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")), history
+def _status_changes(spark: SparkSession, path: str, home: str) -> DataFrame | None:
+    stored = load_tables(spark, path).subscription.select(F.col("id").alias("subscription_id"), F.col("status").alias("_stored"))
+    return _changes(spark, home, "subscription_id", stored)
 
 
-def stream_subscription_status(spark: SparkSession, path: str) -> DataFrame:
+def stream_subscription_status(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Current status and number of logged changes of every subscription touched by an applied request."""
-    home = _keyed_feed(spark, path, "subscription_status", "subscription_status", "subscription_id",
-                       _settle_status)
-    cur = _current(spark, home, "subscription_id")
-    if cur is None:
+    home = _settle_hours(spark, path, "status_hours", "subscription_status", "subscription_id", "status", decide_status, files_per_trigger)
+    changes = _status_changes(spark, path, home)
+    if changes is None:
         return spark.createDataFrame([], "subscription_id bigint, status string, changes bigint")
-    return cur.select("subscription_id", "status", "changes")
+    return _last_values(changes, "subscription_id", "status")
 
 
 def status_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The status history kept by `stream_subscription_status`; None before its first batch."""
-    return _current(spark, stream_home(spark, "subscription_status", path), "subscription_id", "history")
+    changes = _status_changes(spark, path, stream_home(spark, "status_hours", path))
+    return None if changes is None else describe_status_changes(load_tables(spark, path), _history(changes, "subscription_id", "status"))
 
 
-def _settle_prices(t: Tables) -> tuple[DataFrame, DataFrame]:
-    decided = price_requests(t)
-    applied = decided.filter(F.col("outcome") == "applied")
-    final = applied.groupBy("offer_code").agg(F.max_by("price", F.struct("ts", "seq")).alias("price"))
-    history = price_changes(t, decided)
-    changes = history.groupBy("offer_code").agg(F.count("*").alias("changes"))
-    touched = feed(t).select("offer_code").distinct()
-    return (touched.join(final, "offer_code", "left").join(changes, "offer_code", "left")
-            .select("offer_code", "price", F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"))), history
+def _price_changes(spark: SparkSession, path: str, home: str) -> DataFrame | None:
+    stored = load_tables(spark, path).offer.select(F.col("code").alias("offer_code"), F.col("price").alias("_stored"))
+    return _changes(spark, home, "offer_code", stored)
 
 
-def stream_offer_prices(spark: SparkSession, path: str) -> DataFrame:
+def stream_offer_prices(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Current price and number of logged changes of every offer."""
-    home = _keyed_feed(spark, path, "offer_prices", "offer_price", "offer_code", _settle_prices)
+    home = _settle_hours(spark, path, "price_hours", "offer_price", "offer_code", "price", decide_price, files_per_trigger)
     offers = load_tables(spark, path).offer.select("code", F.col("price").alias("_stored"))
-    cur = _current(spark, home, "offer_code")
-    if cur is None:
+    changes = _price_changes(spark, path, home)
+    if changes is None:
         return offers.select("code", F.col("_stored").alias("price"), F.lit(0).cast("bigint").alias("changes"))
-    return (offers.join(cur.withColumnRenamed("offer_code", "code"), "code", "left")
-            .select("code", F.coalesce("price", "_stored").alias("price"),
-                    F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
+    return (offers.join(_last_values(changes, "offer_code", "price").withColumnRenamed("offer_code", "code"), "code", "left")
+            .select("code", F.coalesce("price", "_stored").alias("price"), F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes")))
 
 
 def price_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The price history kept by `stream_offer_prices`; None before its first batch."""
-    return _current(spark, stream_home(spark, "offer_prices", path), "offer_code", "history")
+    changes = _price_changes(spark, path, stream_home(spark, "price_hours", path))
+    return None if changes is None else describe_price_changes(_history(changes, "offer_code", "price"))

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 import feed_model as M
 
 from farebox import load_tables
 from farebox.operators import audit, ingest
+from farebox.sources.schemas import SCHEMAS
 from farebox.streaming import feeds
+from helpers import write_tables
 
 
 def as_set(df):
@@ -104,7 +109,7 @@ def test_station_exits_over_two_batches(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("job, home", [
     (feeds.stream_station_exits, "station_exits"), (feeds.stream_ingest_journeys, "ingest_journeys"),
-    (feeds.stream_subscription_status, "subscription_status"), (feeds.stream_offer_prices, "offer_prices")])
+    (feeds.stream_subscription_status, "status_hours"), (feeds.stream_offer_prices, "price_hours")])
 def test_tables_of_several_files_and_a_stop_before_the_commit(spark, small_dir, tmp_path, job, home):
     for name in ("traveler", "station", "subscription", "offer"):
         shutil.copy(os.path.join(small_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
@@ -131,3 +136,27 @@ def test_streams_keep_the_histories(spark, small_dir):
     for got, expected in ((feeds.status_history(spark, small_dir), audit.capture_status_changes(t)),
                           (feeds.price_history(spark, small_dir), audit.capture_price_changes(t))):
         assert as_set(got.select(*expected.columns)) == as_set(expected)
+
+
+def test_requests_that_arrive_late_take_their_place(spark, tmp_path):
+    at = [dt.datetime(2024, 1, 5, hour, minute) for hour, minute in ((8, 0), (8, 30), (9, 0), (11, 0))]
+
+    def request(seq, ts, value):
+        return {"seq": seq, "ts": ts, "kind": "offer_price", "offer_code": "A", "price": value}
+
+    folder = write_tables(tmp_path, offer=[{"code": "A", "name": "a", "price": 10.0}, {"code": "B", "name": "b", "price": 5.0}])
+    os.remove(tmp_path / "change_request.parquet")
+    # The newest requests come first; the last batch repeats one and fills a gap in an hour that is already written.
+    batches = [[request(4, at[3], 12.0), request(3, at[2], 11.0)], [request(1, at[0], 10.0)],
+               [request(2, at[1], 11.0), request(4, at[3], 12.0), request(5, at[3], -1.0)]]
+    schema = to_arrow_schema(SCHEMAS["change_request"])
+    for i, rows in enumerate(batches):
+        given = [{f.name: r.get(f.name) for f in SCHEMAS["change_request"].fields} for r in rows]
+        pq.write_table(pa.Table.from_pylist(given, schema), tmp_path / f"change_request_{i}.parquet")
+        os.utime(tmp_path / f"change_request_{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    assert as_set(feeds.stream_offer_prices(spark, folder, files_per_trigger=1)) == {("A", 12.0, 2), ("B", 5.0, 0)}
+    history = feeds.price_history(spark, folder).orderBy("seq").collect()
+    assert [(r["seq"], float(r["old_price"]), float(r["new_price"])) for r in history] == [(2, 10.0, 11.0), (4, 11.0, 12.0)]
+    hours = spark.read.parquet(os.path.join(feeds.stream_home(spark, "price_hours", folder), "hours"))
+    # Each batch wrote only the hours that its requests fall in.
+    assert sorted((r["batch"], r["hour"].hour) for r in hours.collect()) == [(0, 9), (0, 11), (1, 8), (2, 8), (2, 11)]
