@@ -164,7 +164,7 @@ def unpaid_bills(t: Tables) -> DataFrame:
     return (t.billing.filter(F.col("is_paid") == F.lit(False)).join(people, "traveler_id")
             .select("lastname", "firstname", F.col("id").alias("bill_number"),
                     F.col("amount").alias("bill_amount"))
-            .orderBy(F.asc_nulls_last("lastname"), F.asc_nulls_last("firstname"), "bill_number"))
+            .orderBy(t.by_text("lastname"), t.by_text("firstname"), "bill_number"))
 
 
 def add_bills(t: Tables, requests: DataFrame, as_of: str | dt.date = "2024-04-01",

@@ -33,7 +33,7 @@ def station_daily_traffic(t: Tables) -> DataFrame:
                      (F.expr("(n * 100) div active_days").cast("decimal(38,0)") / 100)
                      .cast("decimal(38,2)"))
     return (grouped.select("type", "station", "active_days", entries.alias("entries"))
-            .orderBy(F.asc_nulls_last("type"), F.asc_nulls_last("station"), "active_days"))
+            .orderBy(t.by_text("type"), t.by_text("station"), "active_days"))
 
 
 def hourly_station_entries(t: Tables) -> DataFrame:

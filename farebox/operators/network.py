@@ -14,21 +14,21 @@ from farebox.sources.tables import Tables
 def types_by_capacity(t: Tables, low: int = 50, high: int = 300) -> DataFrame:
     """Transport types whose vehicle capacity lies in [low, high]; by name."""
     return (t.transport_type.filter(F.col("capacity").between(low, high))
-            .select("name").orderBy(F.asc_nulls_last("name")))
+            .select("name").orderBy(t.by_text("name")))
 
 
 def stations_in_town(t: Tables, town: str = "Villejuif") -> DataFrame:
     """Stations whose town equals `town` ignoring letter case only; by name."""
     return (t.station.filter(F.lower("town") == F.lower(F.lit(town)))
             .select("id", F.col("name").alias("station"))
-            .orderBy(F.asc_nulls_last("station"), "id"))
+            .orderBy(t.by_text("station"), "id"))
 
 
 def station_zones(t: Tables) -> DataFrame:
     """Each station with its fare zone name; by zone id, then station name."""
     z = t.small("fare_zone").select(F.col("id").alias("zone_id"), F.col("name").alias("zone"))
     return (t.station.join(z, "zone_id")
-            .orderBy(F.asc_nulls_last("zone_id"), F.asc_nulls_last("name"), "id")
+            .orderBy(F.asc_nulls_last("zone_id"), t.by_text("name"), "id")
             .select("id", F.col("name").alias("station"), "zone"))
 
 
@@ -38,7 +38,7 @@ def station_count_by_type(t: Tables) -> DataFrame:
                                              F.col("name").alias("type"))
     counts = t.station.groupBy("type_code").agg(F.count("*").alias("stations"))
     return (counts.join(types, "type_code").select("type", "stations")
-            .orderBy(F.desc("stations"), F.asc_nulls_last("type")))
+            .orderBy(F.desc("stations"), t.by_text("type")))
 
 
 def line_durations(t: Tables) -> DataFrame:
@@ -50,7 +50,7 @@ def line_durations(t: Tables) -> DataFrame:
                          (F.size("stops") - 1).cast("bigint") * F.col("avg_interval"))
     return (lines.join(types, "type_code")
             .select("type", F.col("code").alias("line"), minutes.alias("minutes"))
-            .orderBy(F.asc_nulls_last("type"), F.asc_nulls_last("line")))
+            .orderBy(t.by_text("type"), F.asc_nulls_last("line")))
 
 
 def station_capacity_by_prefix(t: Tables, letter: str = "A") -> DataFrame:
@@ -59,7 +59,7 @@ def station_capacity_by_prefix(t: Tables, letter: str = "A") -> DataFrame:
     starts = F.col("name").startswith(letter.upper()) | F.col("name").startswith(letter.lower())
     return (t.station.filter(starts).join(types, "type_code")
             .select("id", F.col("name").alias("station"), "capacity")
-            .orderBy(F.asc_nulls_last("station"), F.asc_nulls_last("capacity"), "id"))
+            .orderBy(t.by_text("station"), F.asc_nulls_last("capacity"), "id"))
 
 
 def stop_entries(t: Tables) -> DataFrame:
@@ -88,7 +88,7 @@ def zone_transport_types(t: Tables) -> DataFrame:
     zones = t.small("fare_zone").select(F.col("id").alias("zone_id"))
     return (t.station.select("zone_id", "type_code").join(zones, "zone_id")
             .join(types, "type_code").select("zone_id", "type").distinct()
-            .orderBy("zone_id", F.asc_nulls_last("type")))
+            .orderBy("zone_id", t.by_text("type")))
 
 
 def zone_range_fares(t: Tables) -> DataFrame:

@@ -18,7 +18,7 @@ def current_staff(t: Tables) -> DataFrame:
     return (t.contract.filter(F.col("date_end").isNull()).join(people, "employee_id")
             .select(F.col("id").alias("contract_id"), "lastname", "firstname", "login",
                     F.col("service_name").alias("service"))
-            .orderBy(F.asc_nulls_last("lastname"), F.asc_nulls_last("firstname"),
+            .orderBy(t.by_text("lastname"), t.by_text("firstname"),
                      F.asc_nulls_last("login"), "contract_id"))
 
 
@@ -29,7 +29,7 @@ def headcount_by_service(t: Tables) -> DataFrame:
     return (t.department.select(F.col("name").alias("service"))
             .join(open_counts, "service", "left")
             .select("service", F.coalesce("n", F.lit(0)).cast("bigint").alias("nb"))
-            .orderBy(F.asc_nulls_last("service")))
+            .orderBy(t.by_text("service")))
 
 
 def staff_on_date(t: Tables, on: str | dt.date = "2024-01-01") -> DataFrame:
@@ -50,8 +50,8 @@ def non_staff_on_date(t: Tables, on: str | dt.date = "2024-01-01") -> DataFrame:
     return (t.traveler.select("id", "lastname", "firstname")
             .join(staff, "id", "left_anti").join(ever, "id", "left")
             .select("id", "lastname", "firstname", has_worked.alias("has_worked"))
-            .orderBy(F.desc("has_worked"), F.asc_nulls_last("lastname"),
-                     F.asc_nulls_last("firstname"), "id"))
+            .orderBy(F.desc("has_worked"), t.by_text("lastname"),
+                     t.by_text("firstname"), "id"))
 
 
 def staff_by_day(t: Tables, days: DataFrame) -> DataFrame:

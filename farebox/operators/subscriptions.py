@@ -25,7 +25,7 @@ def short_name_travelers(t: Tables, max_len: int = 4) -> DataFrame:
     """Travelers whose last name has at most `max_len` characters, spaces included."""
     return (t.traveler.filter(F.length("lastname") <= max_len)
             .select("id", "lastname", "firstname")
-            .orderBy(F.asc_nulls_last("lastname"), F.asc_nulls_last("firstname"), "id"))
+            .orderBy(t.by_text("lastname"), t.by_text("firstname"), "id"))
 
 
 def shared_traveler_names(t: Tables) -> DataFrame:
@@ -44,7 +44,7 @@ def traveler_offers(t: Tables) -> DataFrame:
             .select("traveler_id", "offer").distinct())
     return (held.join(people, "traveler_id").select("lastname", "firstname", "offer").distinct()
             .select(person_name().alias("user"), "offer")
-            .orderBy(F.asc_nulls_last("user"), F.asc_nulls_last("offer")))
+            .orderBy(t.by_text("user"), t.by_text("offer")))
 
 
 def unsold_offers(t: Tables) -> DataFrame:
@@ -52,7 +52,7 @@ def unsold_offers(t: Tables) -> DataFrame:
     sold = t.subscription.select(F.col("offer_code").alias("code")).distinct()
     return (t.offer.join(sold, "code", "left_anti")
             .select("code", F.col("name").alias("offer"))
-            .orderBy(F.asc_nulls_last("offer"), "code"))
+            .orderBy(t.by_text("offer"), "code"))
 
 
 def pending_subscriptions(t: Tables) -> DataFrame:
@@ -75,8 +75,8 @@ def stale_subscriptions(t: Tables, as_of: str | dt.date = "2024-04-01",
             .filter(F.col("status").isin("Pending", "Incomplete") & (F.col("date_subscribed") <= cutoff))
             .join(offers, "offer_code").join(people, "traveler_id")
             .select("id", "lastname", "firstname", "subscription", "status")
-            .orderBy(F.asc_nulls_last("lastname"), F.asc_nulls_last("firstname"),
-                     F.asc_nulls_last("subscription"), "id"))
+            .orderBy(t.by_text("lastname"), t.by_text("firstname"),
+                     t.by_text("subscription"), "id"))
 
 
 def stations_near_travelers(t: Tables) -> DataFrame:
@@ -89,7 +89,7 @@ def stations_near_travelers(t: Tables) -> DataFrame:
     return (t.traveler.select(F.col("id").alias("traveler_id"), "town")
             .join(t.small_derived(names, "station"), "town")
             .select("traveler_id", "station")
-            .orderBy("traveler_id", F.asc_nulls_last("station")))
+            .orderBy("traveler_id", t.by_text("station")))
 
 
 def offer_subscribers(t: Tables) -> DataFrame:
@@ -98,7 +98,7 @@ def offer_subscribers(t: Tables) -> DataFrame:
     codes = t.small("offer").select(F.col("code").alias("offer_code"))
     return (t.subscription.select("traveler_id", "offer_code").join(codes, "offer_code")
             .join(people, "traveler_id").select("offer_code", "subscriber").distinct()
-            .orderBy("offer_code", F.asc_nulls_last("subscriber")))
+            .orderBy("offer_code", t.by_text("subscriber")))
 
 
 def in_force(on: F.Column) -> F.Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.sources.schemas import REPEATED_BY, SCHEMAS
@@ -20,12 +20,17 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 class Tables:
-    """Named DataFrames with their declared schemas, loaded on first use."""
+    """Named DataFrames with their declared schemas, loaded on first use.
+
+    `collation` names the language whose alphabet reports sort names by, such
+    as "fr"; without it they sort by code points.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, collation: str | None = None):
         self.spark = spark
         self.path = path
+        self.collation = collation
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._small: dict[str, bool] = {}
 
@@ -43,7 +48,11 @@ class Tables:
         """A new bundle with some tables swapped for new versions."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.path, merged)
+        return Tables(self.spark, self.path, merged, self.collation)
+
+    def by_text(self, column: str) -> Column:
+        """Sort order of a text column in reports, missing values last."""
+        return F.asc_nulls_last(F.collate(column, self.collation) if self.collation else column)
 
     def once(self, name: str) -> DataFrame:
         """The table with exact repeated rows delivered twice kept once."""
@@ -79,6 +88,6 @@ def read_table(spark: SparkSession, path: str | None, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(path, f"{name}.parquet"))
 
 
-def load_tables(spark: SparkSession, path: str) -> Tables:
-    """Open the twelve transit tables under `path`."""
-    return Tables(spark, path)
+def load_tables(spark: SparkSession, path: str, collation: str | None = None) -> Tables:
+    """Open the twelve transit tables under `path`; reports sort names by `collation`."""
+    return Tables(spark, path, collation=collation)

@@ -11,6 +11,7 @@ from decimal import Decimal
 from helpers import tables
 
 from farebox.operators import audit, backoffice, billing, ingest, journeys, network
+from farebox.sources.tables import Tables
 
 D = dt.date
 T = dt.datetime
@@ -207,3 +208,11 @@ def test_overlaps_with_long_spans(spark):
              if a["traveler_id"] == b["traveler_id"] and a["id"] < b["id"]
              and a["start_time"] <= b["end_time"] and a["end_time"] >= b["start_time"]}
     assert got == brute and (1, 1, 2) in got
+
+
+def test_names_sort_by_code_points_or_by_language(spark):
+    names = ["Zoo", "Étoile", "abbesses", "Ecole", None]
+    t = tables(spark, station=[{"id": i, "name": n, "town": "Villejuif"} for i, n in enumerate(names)])
+    french = Tables(spark, None, {"station": t.station}, collation="fr")
+    assert [r["station"] for r in network.stations_in_town(t).collect()] == ["Ecole", "Zoo", "abbesses", "Étoile", None]
+    assert [r["station"] for r in network.stations_in_town(french.replace()).collect()] == ["abbesses", "Ecole", "Étoile", "Zoo", None]
