@@ -264,9 +264,9 @@ def hire_employees(t: Tables) -> WriteResult:
              .withColumn("prefix", F.substring("lastname", 1, 6))
              .withColumn("has_open", F.coalesce("has_open", F.lit(False)))
              .select("seq", "ts", "traveler_id", "prefix", "firstname", "has_open", "max_end", "old_login",
-                     "on_date", "service_name"))
-    held = (t.contract.select("login").distinct()
-            .withColumn("prefix", login_prefix(F.col("login"))).filter(F.col("prefix").isNotNull()))
+                     "on_date", "service_name")).checkpoint()
+    held = (t.contract.select("login", login_prefix(F.col("login")).alias("prefix"))
+            .join(known.select("prefix").distinct(), "prefix", "left_semi").distinct())
     folded = known.groupBy("prefix").cogroup(held.groupBy("prefix")).applyInPandas(fold_hires, HIRE_FOLD)
     folded = folded.checkpoint()
     unknown = r.filter(F.col("traveler_id").isNull()).select(
@@ -288,36 +288,32 @@ def hire_employees(t: Tables) -> WriteResult:
 def set_employee_emails(t: Tables) -> WriteResult:
     """Change employees' emails by login, keeping addresses unique among travelers.
 
-    One request can free an address that a later one takes, so requests
-    interact through shared travelers and addresses. The requests are split
-    into the connected groups of that interaction graph, and each group is
-    folded in order on its own.
+    One request can free an address that a later one takes, so travelers who
+    ask for or hold the same address interact. Each connected group of such
+    travelers is folded in order on its own; most groups are a single traveler.
     """
     from farebox.operators.graph import connected_components
 
     logins = (t.contract.groupBy("login").agg(F.count_distinct("employee_id").alias("_n"),
                                               F.min("employee_id").alias("traveler_id"))
               .filter(F.col("_n") == 1).drop("_n"))
-    r = feed(t, "employee_email").select("seq", "ts", "login", "email").join(logins, "login", "left")
-    known = r.filter(F.col("traveler_id").isNotNull()).cache()
-    trav = t.traveler.select(F.col("id").alias("traveler_id"), F.col("email").alias("stored"))
-    node_t = F.concat(F.lit("t"), F.col("traveler_id").cast("string"))
+    r = feed(t, "employee_email").select("seq", "ts", "login", "email").join(logins, "login", "left").checkpoint()
+    known = r.filter(F.col("traveler_id").isNotNull())
     asked = known.select("traveler_id", "email").filter(F.col("email").isNotNull())
-    holders = (t.traveler.select(F.col("id").alias("traveler_id"), "email")
-               .join(asked.select("email").distinct(), "email"))
+    trav = t.traveler.select(F.col("id").alias("traveler_id"), "email")
+    holders = trav.join(asked.select("email").distinct(), "email", "left_semi")
     movers = known.select("traveler_id").distinct().join(trav, "traveler_id", "left")
-    edges = (known.select(node_t.alias("src"), node_t.alias("dst"))
-             .unionByName(asked.select(node_t.alias("src"), F.concat(F.lit("e"), "email").alias("dst")))
-             .unionByName(movers.filter(F.col("stored").isNotNull())
-                          .select(node_t.alias("src"), F.concat(F.lit("e"), "stored").alias("dst")))
-             .unionByName(holders.select(node_t.alias("src"), F.concat(F.lit("e"), "email").alias("dst"))))
-    comp = (connected_components(edges).filter(F.col("node").startswith("t"))
-            .select(F.substring("node", 2, 40).cast("bigint").alias("traveler_id"), "component")).checkpoint()
-    seeds = (movers.select("traveler_id", F.col("stored").alias("email"))
-             .unionByName(holders.select("traveler_id", "email")).distinct()
-             .join(comp, "traveler_id")).checkpoint()
-    reqs = known.join(comp, "traveler_id").select("component", "seq", "ts", "traveler_id", "email").checkpoint()
-    folded = (reqs.groupBy("component").cogroup(seeds.groupBy("component"))
+    held = movers.unionByName(holders).distinct().checkpoint()
+    claims = held.filter(F.col("email").isNotNull()).unionByName(asked).distinct()
+    shared = claims.groupBy("email").agg(F.min("traveler_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    meet = claims.join(shared, "email").filter("traveler_id != first").select("traveler_id", "first").distinct()
+    groups = connected_components(meet, "traveler_id", "first").withColumnRenamed("node", "traveler_id")
+
+    def grouped(df: DataFrame) -> DataFrame:
+        return df.join(groups, "traveler_id", "left").withColumn("component", F.coalesce("component", "traveler_id"))
+
+    reqs = grouped(known).select("component", "seq", "ts", F.col("traveler_id").alias("traveler_id"), "email")
+    folded = (reqs.groupBy("component").cogroup(grouped(held).groupBy("component"))
               .applyInPandas(fold_emails, EMAIL_FOLD)).checkpoint()
     unknown = r.filter(F.col("traveler_id").isNull()).select(
         "seq", F.lit("rejected").alias("outcome"), F.lit("unknown_login").alias("reason"))
