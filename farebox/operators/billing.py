@@ -92,7 +92,7 @@ def bill_journeys(t: Tables, keys: DataFrame) -> DataFrame:
     return (t.journey.filter(asked)
              .select("id", "traveler_id", F.year("start_time").alias("year"),
                               F.month("start_time").alias("month"))
-             .join(months, ["year", "month"], "left_semi")
+             .join(F.broadcast(months), ["year", "month"], "left_semi")  # a row for each month
              .join(keys.select("traveler_id", "year", "month"), ["traveler_id", "year", "month"], "left_semi")
              .groupBy("traveler_id", "year", "month").agg(F.count_distinct("id").alias("journeys")))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import backoffice, billing, ingest
 from farebox.operators.tables import append_rows
 from farebox.plans.writes import job_store
+from farebox.session import sparing_driver
 from farebox.sources.schemas import SCHEMAS
 from farebox.sources.store import input_state
 from farebox.sources.tables import Tables, load_tables
@@ -59,7 +60,8 @@ def month_end_close(spark: SparkSession, path: str) -> DataFrame:
     """Close January 2024 and return the revenue per billing month afterwards."""
     store, inputs = job_store(spark, path, "month_end_close"), input_state(spark, path)
     if store.inputs() != inputs:
-        t, changed, outcomes = close_month(load_tables(spark, path))
-        frames = {**changed, **{f"outcomes_{k}": v for k, v in outcomes.items()}}
-        store.publish({**frames, "monthly_revenue": billing.monthly_revenue(t)}, inputs)
+        with sparing_driver(spark):
+            t, changed, outcomes = close_month(load_tables(spark, path))
+            frames = {**changed, **{f"outcomes_{k}": v for k, v in outcomes.items()}}
+            store.publish({**frames, "monthly_revenue": billing.monthly_revenue(t)}, inputs)
     return store.read("monthly_revenue").orderBy("year", "month")
