@@ -19,5 +19,5 @@ def test_jobs_send_only_small_tables_through_the_driver(spark, tmp_path):
 
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     outcomes = writes._outcomes(spark, folder, "probe", op)
-    assert "BroadcastHashJoin" not in plans[0]
+    assert "BroadcastHashJoin" not in plans[0] and "BroadcastHashJoin" not in plan_of(outcomes)
     assert outcomes.count() == 1 and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
