@@ -123,10 +123,7 @@ def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: in
         stored = fresh.select(*cols).limit(0) if state is None else (
             _latest(state.filter(F.col("tb").isin(buckets))).filter(F.col("outcome") == "applied")
             .join(start, "traveler_id").filter(F.col("id") < F.col("_from")).select(*cols))
-        held: list[DataFrame] = []
-        decided = admit_journeys(t, requests, stored, cached=held).checkpoint()
-        for df in held:
-            df.unpersist()
+        decided = admit_journeys(t, requests, stored).checkpoint()
         decided.withColumn("tb", _bucket()).repartition("tb") \
             .write.mode("overwrite").partitionBy("tb").parquet(f"{home}/state/batch={batch_id}")
 

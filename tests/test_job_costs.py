@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 
+from farebox.operators import ingest
 from farebox.operators.result import WriteResult
 from farebox.plans import writes
-from helpers import write_tables
+from helpers import tables, write_tables
 from test_plans import plan_of
 
 
@@ -21,3 +24,51 @@ def test_jobs_send_only_small_tables_through_the_driver(spark, tmp_path):
     outcomes = writes._outcomes(spark, folder, "probe", op)
     assert "BroadcastHashJoin" not in plans[0] and "BroadcastHashJoin" not in plan_of(outcomes)
     assert outcomes.count() == 1 and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in plan_of(df).splitlines() if " Exchange hashpartitioning(" in line and "journey" not in line]
+
+
+def month_end_journeys() -> list[dict]:
+    """Made-up journeys around the ends of months, some of them faulty, all in the way of others."""
+    random.seed(5)
+    out = []
+    for i in range(600):
+        start = random.choice([dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)]) + dt.timedelta(minutes=random.randrange(-900, 900))
+        length = random.choice([0, 5, 20, 20, 20, 60, 600, 1440, 1441, -10, None])
+        out.append({"id": i, "traveler_id": random.choice([1, 2, 3, 9]), "start_time": start, "start_station": random.choice([1, 1, 1, 1, 7]),
+                    "end_time": None if length is None else start + dt.timedelta(minutes=length), "end_station": 1})
+    return out
+
+
+def one_at_a_time(journeys: list[dict]) -> dict[int, str | None]:
+    held, reasons = [], {}
+    for j in sorted(journeys, key=lambda j: j["id"]):
+        start, end = j["start_time"], j["end_time"]
+        if j["traveler_id"] == 9:
+            reason = "unknown_traveler"
+        elif end and end - start > dt.timedelta(hours=24):
+            reason = "too_long"
+        elif end and any(h["traveler_id"] == j["traveler_id"] and h["start_time"] <= end and h["end_time"] >= start for h in held):
+            reason = "overlap"
+        else:
+            reason = "missing_end" if end is None else "bad_order" if end <= start else "unknown_station" if j["start_station"] == 7 else None
+        if reason is None:
+            held.append(j)
+        reasons[j["id"]] = reason
+    return reasons
+
+
+def test_admission_shuffles_the_journeys_once(spark):
+    journeys = month_end_journeys()
+    t = tables(spark, traveler=[{"id": i} for i in (1, 2, 3)], station=[{"id": 1}], journey=journeys + journeys[:50])
+    decided = ingest.admit_journeys(t, t.journey)
+    assert len([line for line in shuffles(decided) if "traveler_id" in line]) == 1
+    assert not [line for line in shuffles(decided) if "start_time" in line]
+    got = decided.select("id", "reason").collect()
+    assert len(got) == len(journeys) and {r.id: r.reason for r in got} == one_at_a_time(journeys)
+    # Those of earlier batches are in the way as well.
+    first = decided.filter("id < 300 AND outcome = 'applied'").select(*t.journey.columns)
+    later = ingest.admit_journeys(t, t.journey.filter("id >= 300"), first).select("id", "reason").collect()
+    assert {r.id: r.reason for r in later} == {i: reason for i, reason in one_at_a_time(journeys).items() if i >= 300}
