@@ -16,10 +16,10 @@ def link_trips(journeys: DataFrame, change: str = "30 minutes") -> DataFrame:
     """Whole trips from journeys of which no two of one traveler overlap.
 
     A journey that starts at most `change` after the one before it ended goes on
-    with its trip.
+    with its trip. A trip's journeys are in one task already when they are grouped.
     """
     first, last = F.struct("start_time", "id", "start_station"), F.struct("end_time", "end_station")
-    return (islands(journeys, change).groupBy("traveler_id", "_island")
+    return (islands(journeys, change).groupBy("traveler_id", "_day", "_island")
             .agg(F.min(first).alias("first"), F.max(last).alias("last"), F.count("*").alias("journeys"))
             .select(F.col("first.id").alias("first_journey"), "traveler_id", "first.start_time", "last.end_time",
                     F.col("first.start_station").alias("from_station"), F.col("last.end_station").alias("to_station"), "journeys"))

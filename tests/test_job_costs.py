@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from farebox.operators import ingest
+from farebox.operators import ingest, trips
 from farebox.operators.result import WriteResult
 from farebox.plans import writes
 from helpers import tables, write_tables
@@ -72,3 +72,15 @@ def test_admission_shuffles_the_journeys_once(spark):
     first = decided.filter("id < 300 AND outcome = 'applied'").select(*t.journey.columns)
     later = ingest.admit_journeys(t, t.journey.filter("id >= 300"), first).select("id", "reason").collect()
     assert {r.id: r.reason for r in later} == {i: reason for i, reason in one_at_a_time(journeys).items() if i >= 300}
+
+
+def test_trips_shuffle_the_journeys_once(spark):
+    at = dt.datetime(2024, 1, 31, 23)
+    # Twenty rides through the end of the month with a change of half an hour after each, then one that is a second late.
+    rides = [(at + dt.timedelta(minutes=35 * i), at + dt.timedelta(minutes=35 * i + 5)) for i in range(20)]
+    rides.append((rides[-1][1] + dt.timedelta(minutes=30, seconds=1), rides[-1][1] + dt.timedelta(minutes=40)))
+    t = tables(spark, journey=[{"id": i, "traveler_id": 1, "start_time": a, "end_time": b, "start_station": i, "end_station": i + 1}
+                               for i, (a, b) in enumerate(rides)])
+    linked = trips.link_trips(t.journey)
+    assert len(shuffles(linked)) == 1
+    assert sorted((r.first_journey, r.to_station, r.journeys) for r in linked.collect()) == [(0, 20, 20), (20, 21, 1)]
