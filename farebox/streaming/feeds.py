@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farebox.operators.audit import describe_price_changes, describe_status_changes
 from farebox.operators.backoffice import decide_price, decide_status
 from farebox.operators.ingest import admit_journeys
+from farebox.session import sparing_driver
 from farebox.sources.schemas import SCHEMAS
 from farebox.sources.store import read_if_written, scratch_path
 from farebox.sources.tables import Tables, load_tables
@@ -82,56 +83,54 @@ def stream_station_exits(spark: SparkSession, path: str, files_per_trigger: int
 
 # -- journey admission ------------------------------------------------------
 
-LOG_BUCKETS = 64
+TRAVELER_BUCKETS = 64
 
 
 def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("traveler_id"), F.lit(LOG_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64("traveler_id"), F.lit(TRAVELER_BUCKETS)).cast("int")
 
 
 def stream_ingest_journeys(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Admit journeys batch by batch with the same outcomes as the batch admission.
 
-    Each batch logs the ids it has not seen before (repeats add nothing).
-    For every traveler it touches, the requests from that traveler's
-    smallest new id onward are decided again, with the traveler's journeys
+    For every traveler with a new id, the requests from the smallest new one
+    onward are decided again, with the traveler's journeys
     accepted below that id as blockers. When ids arrive in order, only the
     new requests are decided; an id that arrives late is still placed in id
-    order. Decisions are written under the batch id, and the latest decision
+    order. Requests are written with their decisions under the batch id, and the latest decision
     per id is the current outcome; the accepted journeys are the current
-    outcomes marked applied. The log and the decisions are partitioned by a
+    outcomes marked applied. They are partitioned by a
     hash bucket of the traveler, so a batch reads only the buckets it touches.
+    The first batch has nothing to look up and goes straight to its decisions.
     """
     home = stream_home(spark, "ingest_journeys", path)
     t = load_tables(spark, path)
     cols = SCHEMAS["journey"].fieldNames()
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*cols).dropDuplicates(["id"]).withColumn("tb", _bucket()).persist()
-        buckets = [r.tb for r in batch.select("tb").distinct().collect()]
-        log = _before(spark, f"{home}/log", batch_id)
-        new = batch if log is None else batch.join(log.filter(F.col("tb").isin(buckets)).select("id"), "id", "left_anti")
-        new.repartition("tb").write.mode("overwrite").partitionBy("tb").parquet(f"{home}/log/batch={batch_id}")
-        batch.unpersist()
-        fresh = read_if_written(spark, f"{home}/log/batch={batch_id}")
-        if fresh is None:  # nothing but repeats
-            return
-        start = fresh.groupBy("traveler_id").agg(F.min("id").alias("_from"))
-        requests = (spark.read.parquet(f"{home}/log").filter(F.col("tb").isin(buckets)).select(*cols)
-                    .join(start, "traveler_id").filter(F.col("id") >= F.col("_from")).select(*cols))
+        requests, stored = batch.select(*cols), None
         state = _before(spark, f"{home}/state", batch_id)
-        stored = fresh.select(*cols).limit(0) if state is None else (
-            _latest(state.filter(F.col("tb").isin(buckets))).filter(F.col("outcome") == "applied")
-            .join(start, "traveler_id").filter(F.col("id") < F.col("_from")).select(*cols))
-        decided = admit_journeys(t, requests, stored).checkpoint()
-        decided.withColumn("tb", _bucket()).repartition("tb") \
-            .write.mode("overwrite").partitionBy("tb").parquet(f"{home}/state/batch={batch_id}")
-
-    _run(stream_table(spark, path, "journey", files_per_trigger), home, admit)
+        if state is not None:
+            requests = requests.dropDuplicates(["id"]).persist()
+            buckets = [r.tb for r in requests.select(_bucket().alias("tb")).distinct().collect()]
+            decided = _latest(state.filter(F.col("tb").isin(buckets))).persist()
+            fresh = requests.join(decided.select("id"), "id", "left_anti").persist()
+            start = fresh.groupBy("traveler_id").agg(F.min("id").alias("_from"))
+            again = decided.join(start, "traveler_id")
+            held = [requests, decided, fresh]
+            requests = fresh.unionByName(again.filter(F.col("id") > F.col("_from")).select(*cols))
+            stored = again.filter((F.col("id") < F.col("_from")) & (F.col("outcome") == "applied")).select(*cols)
+        (admit_journeys(t, requests, stored).withColumn("tb", _bucket()).repartition("tb")
+         .write.mode("overwrite").partitionBy("tb").parquet(f"{home}/state/batch={batch_id}"))
+        for df in held if state is not None else ():
+            df.unpersist()
+
+    with sparing_driver(spark):
+        _run(stream_table(spark, path, "journey", files_per_trigger), home, admit)
     state = read_if_written(spark, f"{home}/state")
     if state is None:
         return spark.createDataFrame([], "id bigint, outcome string, ok boolean, reason string")
-    return _latest(state).select("id", "outcome", "ok", "reason")
+    return _latest(state.select("id", "outcome", "ok", "reason", "batch"))
 
 
 def accepted_journeys(spark: SparkSession, path: str) -> DataFrame:
@@ -143,6 +142,9 @@ def accepted_journeys(spark: SparkSession, path: str) -> DataFrame:
 
 def _latest(state: DataFrame) -> DataFrame:
     """The row of the latest batch per id from a table of per-batch decisions."""
+    first, last = state.agg(F.min("batch"), F.max("batch")).first()
+    if first == last:  # a batch decides each id once
+        return state.drop("batch", "tb")
     fields = [c for c in state.columns if c not in ("id", "tb")]
     return (state.groupBy("id").agg(F.max_by(F.struct(*fields), "batch").alias("_r"))
             .select("id", "_r.*").drop("batch"))

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from farebox.operators import ingest, trips
 from farebox.operators.result import WriteResult
 from farebox.plans import writes
+from farebox.streaming import feeds
 from helpers import tables, write_tables
 from test_plans import plan_of
 
 
+def shuffles(df) -> list[str]:
+    return [line for line in plan_of(df).splitlines() if " Exchange hashpartitioning(" in line and "journey" not in line]
+
+
 def test_jobs_send_only_small_tables_through_the_driver(spark, tmp_path):
     folder, plans = write_tables(tmp_path, change_request=[{"seq": 1, "kind": "probe"}]), []
     rows = spark.range(100_000)  # far below the size that Spark sends to all tasks by default
@@ -26,10 +32,6 @@ def test_jobs_send_only_small_tables_through_the_driver(spark, tmp_path):
     assert outcomes.count() == 1 and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
 
 
-def shuffles(df) -> list[str]:
-    return [line for line in plan_of(df).splitlines() if " Exchange hashpartitioning(" in line and "journey" not in line]
-
-
 def month_end_journeys() -> list[dict]:
     """Made-up journeys around the ends of months, some of them faulty, all in the way of others."""
     random.seed(5)
@@ -84,3 +86,12 @@ def test_trips_shuffle_the_journeys_once(spark):
     linked = trips.link_trips(t.journey)
     assert len(shuffles(linked)) == 1
     assert sorted((r.first_journey, r.to_station, r.journeys) for r in linked.collect()) == [(0, 20, 20), (20, 21, 1)]
+
+
+def test_stream_writes_each_journey_of_its_first_batch_once(spark, tmp_path):
+    journeys = month_end_journeys()
+    folder = write_tables(tmp_path, traveler=[{"id": i} for i in (1, 2, 3)], station=[{"id": 1}], journey=journeys)
+    assert {r.id: r.reason for r in feeds.stream_ingest_journeys(spark, folder).collect()} == one_at_a_time(journeys)
+    home = feeds.stream_home(spark, "ingest_journeys", folder)
+    written = spark.read.option("recursiveFileLookup", "true").parquet(*[f"{home}/{x}" for x in os.listdir(home) if x != "checkpoint"])
+    assert written.count() == len(journeys)
