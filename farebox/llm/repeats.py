@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.text import mix, slices
@@ -80,8 +80,8 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     """The anchors of all texts: where they are, hashes of their first bytes and of all bytes a
     window with this anchor can have, and how far these reach to the left and right.
 
-    `side_left` and `side_right` are hashes of the bytes that all windows reaching
-    to the one or the other side have, null if the text ends before.
+    `sides` holds two short hashes of the bytes that all windows reaching to the left
+    or to the right have (upper and lower half), 0 if the text ends before.
     """
     room = length - GRAM
     side = room // 2
@@ -94,17 +94,17 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
             low, high = np.maximum(place - room, starts[row]), np.minimum(place + length, starts[row + 1])
             view = memoryview(data)
             context = [_context(view, *span) for span in zip(place.tolist(), low.tolist(), high.tolist())]
-            lefts = [_context(view, at, at - side, at + GRAM) if at - side >= low else None for at, low in zip(place.tolist(), low.tolist())]
-            rights = [_context(view, at, at, at + length - side) if at + length - side <= high else None for at, high in zip(place.tolist(), high.tolist())]
+            lefts = [_context(view, at, at - side, at + GRAM) >> 32 or 1 if at - side >= low else 0 for at, low in zip(place.tolist(), low.tolist())]
+            rights = [_context(view, at, at, at + length - side) & 0xFFFFFFFF or 1 if at + length - side <= high else 0 for at, high in zip(place.tolist(), high.tolist())]
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(row)), pa.array((place - starts[row]).astype(np.int32)),
                  pa.array(gram.view(np.int64)), pa.array(context, pa.int64()),
                  pa.array((place - low).astype(np.int32)), pa.array((high - place).astype(np.int32)),
-                 pa.array(lefts, pa.int64()), pa.array(rights, pa.int64())],
-                ["doc_id", "at", "gram", "context", "left", "right", "side_left", "side_right"])
+                 pa.array([(a << 32) | b for a, b in zip(lefts, rights)], pa.int64())],
+                ["doc_id", "at", "gram", "context", "left", "right", "sides"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, at int, gram long, context long, left int, right int, side_left long, side_right long")
+        find, "doc_id long, at int, gram long, context long, left int, right int, sides long")
 
 
 def _surroundings(docs: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
@@ -205,16 +205,19 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     Spans of one document may overlap. Documents without repeats are left out.
     """
     anchors = _anchors(docs.filter("doc_id IS NOT NULL"), length)
-    again = (anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-             .filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differ")))
-    found = anchors.join(again, "gram").checkpoint()
+    alike = Window.partitionBy("gram")  # one shuffle of the anchors, most of which occur once
+    found = (anchors.withColumn("n", F.count("*").over(alike)).withColumn("differ", F.min("context").over(alike) != F.max("context").over(alike))
+             .filter("n > 1").drop("n").checkpoint())
 
     # Where all surroundings are equal, everything around the anchors is
     # repeated. Bytes are compared for the others only, where one side occurs
     # again, and equal surroundings are one suffix, however often they occur.
-    sides = (found.filter("differ").groupBy("context", "side_left", "side_right")
+    # Anchors with a side in common also begin alike, so a short hash will do beside theirs.
+    left, right = F.shiftright("sides", 32), F.col("sides").bitwiseAND(0xFFFFFFFF)
+    both = F.array(F.when(left != 0, F.xxhash64("gram", left, F.lit("left"))), F.when(right != 0, F.xxhash64("gram", right, F.lit("right"))))
+    sides = (found.filter("differ").groupBy("context", "gram", "sides")
              .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "at")).alias("first"))
-             .select("first.*", "context", "copies", F.explode(F.array_compact(F.array("side_left", "side_right"))).alias("side")).checkpoint())
+             .select("first.*", "context", "copies", F.explode(F.array_compact(both)).alias("side")).checkpoint())
     alike = (sides.groupBy("side").agg(F.sum("copies").alias("n"), F.count("*").alias("suffixes"))
              .filter("n > 1").select("side", (F.col("suffixes") > CROWD).alias("crowded")))
     sides = sides.join(alike, "side")
