@@ -33,17 +33,26 @@ FEED_ORDER = (
 
 
 def close_month(t: Tables, year: int = 2024, month: int = 1,
-                as_of: str = "2024-04-01") -> tuple[Tables, dict[str, DataFrame], dict[str, DataFrame]]:
-    """Run the close; returns the new tables, the changed ones, and the outcomes per step."""
+                as_of: str = "2024-04-01", cached: list[DataFrame] | None = None) -> tuple[Tables, dict[str, DataFrame], dict[str, DataFrame]]:
+    """Run the close; returns the new tables, the changed ones, and the outcomes per step.
+
+    Intermediates that stay persisted are added to `cached`.
+    """
     changed: dict[str, DataFrame] = {}
     outcomes: dict[str, DataFrame] = {}
 
     def apply(name: str, result) -> None:
         nonlocal t
-        outcomes[name] = result.outcomes.checkpoint()
+        # The journeys are persisted already; writing them out twice more would take most of the close.
+        def keep(df: DataFrame) -> DataFrame:
+            return df if result.cached else df.checkpoint()
+
+        if cached is not None:
+            cached.extend(result.cached)
+        outcomes[name] = keep(result.outcomes)
         after = result.applied_to(t)
         for table in {*result.tables, *result.updates, *result.appends}:
-            changed[table] = (after[table] if table in SCHEMAS else result.appends.get(table, result.tables.get(table))).checkpoint()
+            changed[table] = keep(after[table] if table in SCHEMAS else result.appends.get(table, result.tables.get(table)))
         t = t.replace(**{k: v for k, v in changed.items() if k in SCHEMAS})
 
     apply("ingest_journeys", ingest.ingest_journeys(t))
@@ -61,7 +70,10 @@ def month_end_close(spark: SparkSession, path: str) -> DataFrame:
     store, inputs = job_store(spark, path, "month_end_close"), input_state(spark, path)
     if store.inputs() != inputs:
         with sparing_driver(spark):
-            t, changed, outcomes = close_month(load_tables(spark, path))
+            cached: list[DataFrame] = []
+            t, changed, outcomes = close_month(load_tables(spark, path), cached=cached)
             frames = {**changed, **{f"outcomes_{k}": v for k, v in outcomes.items()}}
             store.publish({**frames, "monthly_revenue": billing.monthly_revenue(t)}, inputs)
+            for df in cached:
+                df.unpersist()
     return store.read("monthly_revenue").orderBy("year", "month")

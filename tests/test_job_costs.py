@@ -6,9 +6,10 @@ import datetime as dt
 import os
 import random
 
+from farebox import load_tables
 from farebox.operators import ingest, trips
 from farebox.operators.result import WriteResult
-from farebox.plans import writes
+from farebox.plans import close, writes
 from farebox.streaming import feeds
 from helpers import tables, write_tables
 from test_plans import plan_of
@@ -95,3 +96,11 @@ def test_stream_writes_each_journey_of_its_first_batch_once(spark, tmp_path):
     home = feeds.stream_home(spark, "ingest_journeys", folder)
     written = spark.read.option("recursiveFileLookup", "true").parquet(*[f"{home}/{x}" for x in os.listdir(home) if x != "checkpoint"])
     assert written.count() == len(journeys)
+
+
+def test_close_keeps_the_journeys_without_writing_them_out(spark, small_dir):
+    cached = []
+    _, changed, outcomes = close.close_month(load_tables(spark, small_dir), cached=cached)
+    assert cached and all("InMemoryTableScan" in plan_of(df) for df in (changed["journey"], outcomes["ingest_journeys"]))
+    for df in cached:
+        df.unpersist()
