@@ -58,18 +58,28 @@ def finish_bills(df: DataFrame, journey_price: int = JOURNEY_PRICE) -> DataFrame
             .withColumn("amount", amount.cast(MONEY)))
 
 
+def count_journeys(t: Tables) -> DataFrame:
+    """Distinct journeys of every traveler and month, for jobs that price many bills in turn."""
+    return (t.journey.groupBy("traveler_id", F.year("start_time").alias("year"), F.month("start_time").alias("month"))
+            .agg(F.count_distinct("id").alias("journeys")))
+
+
 def price_month(t: Tables, year: int, month: int, journey_price: int = JOURNEY_PRICE,
-                travelers: DataFrame | None = None) -> DataFrame:
+                travelers: DataFrame | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Price (year, month) for every traveler, decimals kept.
 
     The journey scan is restricted to the month by a half-open time range,
-    which reaches the Parquet reader as a pushed filter.
+    which reaches the Parquet reader as a pushed filter. With `counted`, the
+    result of `count_journeys`, journeys are not read.
     """
     first, nxt = _month_bounds(year, month)
     trav = travelers if travelers is not None else t.traveler.select(F.col("id").alias("traveler_id"))
-    trips = (t.journey.filter((F.col("start_time") >= ts_lit(dt.datetime.combine(first, dt.time())))
-                              & (F.col("start_time") < ts_lit(dt.datetime.combine(nxt, dt.time()))))
-             .groupBy("traveler_id").agg(F.count_distinct("id").alias("journeys")))
+    if counted is None:
+        trips = (t.journey.filter((F.col("start_time") >= ts_lit(dt.datetime.combine(first, dt.time())))
+                                  & (F.col("start_time") < ts_lit(dt.datetime.combine(nxt, dt.time()))))
+                 .groupBy("traveler_id").agg(F.count_distinct("id").alias("journeys")))
+    else:
+        trips = counted.filter((F.col("year") == year) & (F.col("month") == month)).select("traveler_id", "journeys")
     disc = covering_contracts(t.contract, t.small("department"), date_lit(first)) \
         .select("traveler_id", "discount")
     priced = (trav.join(trips, "traveler_id", "left")
@@ -121,11 +131,12 @@ def compute_bills(t: Tables, year: int = 2024, month: int = 1,
 
 def monthly_bill_run(t: Tables, year: int = 2024, month: int = 1,
                      as_of: str | dt.date = "2024-04-01",
-                     journey_price: int = JOURNEY_PRICE) -> DataFrame:
+                     journey_price: int = JOURNEY_PRICE, counted: DataFrame | None = None) -> DataFrame:
     """New bills of a finished month for travelers not yet billed for it.
 
     Zero totals make no bill. New ids continue above the highest stored
-    bill id, in traveler id order, so a rerun computes the same bills.
+    bill id, in traveler id order, so a rerun computes the same bills. For
+    `counted` see `price_month`.
     """
     cols = ["id", "traveler_id", "year", "month", "amount", "is_paid", "discount_applied"]
     if not month_has_ended(year, month, as_of):
@@ -133,7 +144,7 @@ def monthly_bill_run(t: Tables, year: int = 2024, month: int = 1,
     billed = t.billing.filter((F.col("year") == year) & (F.col("month") == month)).select("traveler_id")
     todo = (t.traveler.select(F.col("id").alias("traveler_id")).distinct()
             .join(billed, "traveler_id", "left_anti"))
-    bills = (price_month(t, year, month, journey_price, travelers=todo)
+    bills = (price_month(t, year, month, journey_price, travelers=todo, counted=counted)
              .filter(F.col("amount") > 0)
              .select("traveler_id", F.lit(year).alias("year"), F.lit(month).alias("month"),
                      F.col("amount").cast("double").alias("amount"), F.lit(False).alias("is_paid"),

@@ -265,11 +265,13 @@ def value_then(points: DataFrame, changes: DataFrame, key: str, value: str) -> D
     return rows.select(*points.columns, F.coalesce("_in_hour", "_carry").alias(value))
 
 
-def price_payments(t: Tables, asked: DataFrame, contracts: DataFrame, prices: DataFrame, discounts: DataFrame) -> DataFrame:
+def price_payments(t: Tables, asked: DataFrame, contracts: DataFrame, prices: DataFrame, discounts: DataFrame,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Price the bill that each payment asks for, with what was in force at its moment: place, _new_amount, _new_discount.
 
     `asked` has place, ts, traveler_id, year, month and `registered`, the offers held then;
     `contracts` are contracts with the places between which they had their dates.
+    With `counted`, the result of `billing.count_journeys`, journeys are not read.
     """
     held = asked.select("place", "ts", F.inline("registered"))
     stored = t.offer.select(F.col("code").alias("offer_code"), F.col("price").alias("stored_price"))
@@ -283,7 +285,8 @@ def price_payments(t: Tables, asked: DataFrame, contracts: DataFrame, prices: Da
                 .groupBy("place", "ts").agg(F.max_by(F.struct("service_name", "stored_discount"), F.struct("date_start", "id")).alias("c"))
                 .select("place", "ts", "c.*"))
     covering = value_then(covering, discounts, "service_name", "discount").select("place", F.coalesce("discount", "stored_discount").alias("discount"))
-    priced = billing.finish_bills(asked.join(billing.bill_journeys(t, asked), ["traveler_id", "year", "month"], "left")
+    trips = billing.bill_journeys(t, asked) if counted is None else counted
+    priced = billing.finish_bills(asked.join(trips, ["traveler_id", "year", "month"], "left")
                                   .join(charges, "place", "left").join(covering, "place", "left"))
     return priced.select("place", F.col("amount").alias("_new_amount"), F.col("discount").alias("_new_discount"))
 
@@ -310,11 +313,12 @@ def _contract_periods(t: Tables, decided: DataFrame, new: DataFrame) -> DataFram
 
 # -- the whole feed ---------------------------------------------------------------
 
-def apply_request_feed(t: Tables, as_of: str | dt.date | None = "2024-04-01") -> WriteResult:
+def apply_request_feed(t: Tables, as_of: str | dt.date | None = "2024-04-01", counted: DataFrame | None = None) -> WriteResult:
     """Apply all requests in (ts, seq) order.
 
     `outcomes` also names the traveler each request concerns. Bills are made for
-    months before that of `as_of`; without it, before that of the request.
+    months before that of `as_of`; without it, before that of the request. For
+    `counted` see `price_payments`.
     """
     requests = in_sequence(t)
     t = t.replace(change_request=requests.drop("place"))
@@ -333,7 +337,7 @@ def apply_request_feed(t: Tables, as_of: str | dt.date | None = "2024-04-01") ->
     today = F.to_date("ts") if as_of is None else date_lit(as_of)
     payments = backoffice.find_bills(t, payments, today)
     priced = price_payments(t, payments.filter("_priced"), _contract_periods(t, staff.decided, new_contracts),
-                            applied(prices, "offer_price", "offer_code", "price"), applied(discounts, "service_discount", "service_name", "discount"))
+                            applied(prices, "offer_price", "offer_code", "price"), applied(discounts, "service_discount", "service_name", "discount"), counted)
     bills = backoffice.pay_bills(t, payments.join(priced, "place", "left"))
 
     def outcomes(r: DataFrame, who: Column) -> DataFrame:

@@ -28,11 +28,12 @@ class JobTables:
     In the store, `<table>.changed` has new values by key and run, `<table>.added`
     new rows; other names are rows that belong to the job alone. A bill that the
     input has by now takes the place of one the job made for the same month, and
-    other new rows whose ids the input uses by now get new ones.
+    other new rows whose ids the input uses by now get new ones. That is not looked
+    for when the job is `settled`: its last version was made from this same input.
     """
 
-    def __init__(self, store: TableStore, t: Tables):
-        self.store, self.input = store, t
+    def __init__(self, store: TableStore, t: Tables, settled: bool = False):
+        self.store, self.input, self.settled = store, t, settled
         versions = store.versions()
         self.number = versions[-1]["number"] + 1 if versions else 1
         self.merge = len(versions) >= MERGE_AFTER
@@ -61,7 +62,7 @@ class JobTables:
             if name == "billing":
                 added = added.join(table.select(*BILL_KEY), BILL_KEY, "left_anti")
             taken = added.join(table.select(key), key, "left_semi")
-            if not taken.isEmpty():
+            if not self.settled and not taken.isEmpty():
                 top = table.select(key).union(made).agg(F.max(key).alias("top"))
                 moved = assign_ids(taken.withColumnRenamed(key, "_old"), key, "_old", top).select(*table.columns)
                 added, self.merge = added.join(taken.select(key), key, "left_anti").select(*table.columns).unionByName(moved), True

@@ -12,6 +12,7 @@ from sequence_model import Company
 from farebox import load_tables
 from farebox.plans import writes
 from farebox.plans.changes import JobTables
+from farebox.sources.tables import Tables
 
 DAY = dt.date(2023, 5, 1)
 
@@ -98,7 +99,8 @@ def test_ten_price_changes_write_small_files_and_are_merged(spark, tmp_path, mon
 
 
 def test_a_stopped_replay_bills_nobody_twice(spark, small_dir, monkeypatch):
-    saved, save = [], JobTables.save
+    saved, save, read, table = [], JobTables.save, [], Tables.__getitem__
+    monkeypatch.setattr(Tables, "__getitem__", lambda self, name: read.append(name) or table(self, name))
 
     def stop_after_three(self, *args):
         if len(saved) == 3:
@@ -110,6 +112,7 @@ def test_a_stopped_replay_bills_nobody_twice(spark, small_dir, monkeypatch):
         writes.replay_quarter(spark, small_dir)
     monkeypatch.setattr(JobTables, "save", save)
     found = sorted(tuple(r)[:6] for r in writes.replay_quarter(spark, small_dir).select("traveler_id", "year", "month", "amount", "discount_applied", "is_paid").collect())
+    assert read.count("journey") == 2  # once before the stop and once after it
 
     model = Company(small_dir)
     runs = [dt.datetime(2024, m, 1) for m in (2, 3, 4)]
