@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.jobs import toxicity_model
@@ -20,6 +20,9 @@ from farebox.llm.packing import pack_documents
 from farebox.llm.repeats import remove_repeats
 from farebox.llm.toxicity import toxicity
 
+#: What a text with words matches: anything but white space.
+WORD = r"(?U)[^\s\x1c-\x1f]"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep documents with a toxicity score below one half."""
@@ -32,12 +35,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> Dat
     Rows without a doc_id come last in their group, and repeated rows are near
     duplicates of each other.
     """
-    # The row numbers have to stay the same each time they are read.
-    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", F.monotonically_increasing_id().alias("row")).checkpoint()
-    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
+    # A number made from the row itself is the same whenever it is made again, so the texts needn't be kept for it.
+    number = F.xxhash64("doc_id", "text")
+    row = number.alias("row")
+    classes = near_duplicates(docs.select(number.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    kept = rows.select("row", "doc_id").join(classes, "row").groupBy("class_id").agg(first.alias("row"))
-    return rows.join(kept, "row", "left_semi").select("document.*")
+    kept = docs.select(row, "doc_id").distinct().join(classes.distinct(), "row").groupBy("class_id").agg(first.alias("row"))
+    # Copies of a row share its number. One of them stays, or all if they have no words, as these are near duplicates of nothing.
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    wordless = ~F.coalesce(F.col("document.text").rlike(WORD), F.lit(False))
+    return (docs.select(F.struct("*").alias("document"), row).join(kept, "row", "left_semi")
+            .withColumn("copy", copy).filter((F.col("copy") == 1) | wordless).select("document.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
