@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ import feed_model as M
 
 from farebox import load_tables
 from farebox.operators import network, risk
+from farebox.operators.graph import connected_components
 
 
 def test_network_components_match_union_find(spark, small_dir):
@@ -40,6 +42,25 @@ def test_network_components_match_union_find(spark, small_dir):
     assert got == exp
 
 
+def test_edges_of_a_large_part_are_followed_once(spark, monkeypatch):
+    random.seed(4)
+    # Made up: a part in which every node has many edges, and a chain whose nodes are in no order.
+    dense = {(a, b) for a in range(1, 300) for b in random.sample(range(300), 20) if a > b} | {(a, a - 1) for a in range(1, 300)}
+    chain = random.sample(range(1000, 1040), 40)
+    edges = spark.createDataFrame([*dense, *zip(chain, chain[1:]), (5000, 5000), (5001, None)], "src long, dst long")
+    join, made = type(edges).join, []
+
+    def counted(*args, **kwargs):
+        rows = join(*args, **kwargs)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(type(edges), "join", counted)
+    got = sorted(map(tuple, connected_components(edges).collect()))
+    assert got == [(i, 0) for i in range(300)] + [(i, 1000) for i in range(1000, 1040)] + [(5000, 5000)]
+    assert len([n for n in made if n >= len(dense) / 2]) == 1 and sum(made) < 3 * len(dense)
+
+
 def test_payment_risk_auc(spark, data_dir_01):
     t = load_tables(spark, data_dir_01)
     scored = risk.payment_risk_model(t)
